@@ -152,8 +152,14 @@ class Warehouse:
         chosen = target.where(F.col(column).isin(values))
         staged = self.stage(chosen, f"{table}__compact_stage", [column])
         cols = target.columns
-        (staged.repartition(F.col(column)).select(*cols)
-         .write.option("partitionOverwriteMode", "dynamic")
-         .option("maxRecordsPerFile", 0)
-         .mode("overwrite").insertInto(self.qualified(table)))
+        conf = self.spark.conf
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = conf.get(key)
+        conf.set(key, "dynamic")
+        try:
+            (staged.repartition(F.col(column)).select(*cols)
+             .write.option("maxRecordsPerFile", 0)
+             .mode("overwrite").insertInto(self.qualified(table)))
+        finally:
+            conf.set(key, previous)
         return self.read(table)
