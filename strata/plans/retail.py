@@ -170,7 +170,7 @@ def basket_records(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
 
 def write_basket_log(records: DataFrame, path: str) -> None:
     """Append headerless CSV files, one set per ``dt`` folder."""
-    records.write.partitionBy("dt").mode("append").option("header", False).csv(path)
+    records.hint("rebalance", "dt").write.partitionBy("dt").mode("append").option("header", False).csv(path)
 
 
 def read_basket_log(spark: SparkSession, path: str, month: str | None = None) -> DataFrame:

@@ -76,16 +76,23 @@ class Warehouse:
         (empty.write.format(self.fmt).partitionBy(*partition_by)
          .mode("ignore").saveAsTable(self.qualified(table)))
 
+    @staticmethod
+    def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """Group rows by output partition before a partitioned write; AQE
+        splits a skewed partition and merges small ones (few files)."""
+        return df.hint("rebalance", *partition_by) if partition_by else df
+
     def overwrite(self, df: DataFrame, table: str,
                   partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the whole table; returns the table as stored."""
-        (df.write.format(self.fmt).partitionBy(*partition_by)
+        (self._balanced(df, partition_by).write.format(self.fmt).partitionBy(*partition_by)
          .mode("overwrite").saveAsTable(self.qualified(table)))
         return self.read(table)
 
     def append(self, df: DataFrame, table: str,
                partition_by: Sequence[str] = ()) -> None:
         """Append rows by column name, creating the table if needed."""
+        df = self._balanced(df, partition_by)
         if self.exists(table):
             cols = self.read(table).columns
             df.select(*cols).write.insertInto(self.qualified(table))
