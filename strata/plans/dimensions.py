@@ -230,3 +230,76 @@ def export_items_json_job(spark, base_dir: str) -> DataFrame:
     from strata.session import fresh_folder
     hierarchy = _published(spark, base_dir)["hierarchy"]
     return export_items_json(hierarchy, fresh_folder(spark, "items-json"))
+
+
+# ---------------------------------------------------------------------------
+# The same dimensions stated in DuckDB SQL over the raw ``catalog_pages``
+# table, used by the tests as an independent statement of the result.
+# ---------------------------------------------------------------------------
+GOODS_DIMENSION_SQL = """
+WITH e AS (
+  SELECT fetched_at, page_no, unnest(from_json(json_extract(body, '$.Data.PageData'),
+    '[{"GoodsId":"INTEGER","GoodsDisplayName":"VARCHAR","GoodsType":"INTEGER",
+       "GoodsClass":"INTEGER","GoodsStatus":"INTEGER"}]')) AS g
+  FROM catalog_pages WHERE endpoint = 'goods'
+)
+SELECT g.GoodsId AS goods_id, g.GoodsDisplayName AS goods_name, g.GoodsType AS goods_type,
+       g.GoodsClass AS goods_class, g.GoodsStatus AS goods_status
+FROM e WHERE g.GoodsId IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY g.GoodsId ORDER BY fetched_at DESC, page_no DESC) = 1
+"""
+
+ITEMS_DIMENSION_SQL = """
+WITH e AS (
+  SELECT fetched_at, page_no, unnest(from_json(json_extract(body, '$.Data.ItemPageList'),
+    '[{"ItemID":"INTEGER","ItemName":"VARCHAR","ItemCode":"VARCHAR","ItemTypeID":"INTEGER",
+       "ExpiryDays":"INTEGER","ExpiryTimeStamp":"BIGINT","ItemValue":"DECIMAL(18,2)",
+       "PlatformID":"INTEGER","IsStop":"BOOLEAN","AppID":"INTEGER","IsCommon":"BOOLEAN"}]')) AS i
+  FROM catalog_pages WHERE endpoint = 'items'
+)
+SELECT i.ItemID AS item_id, i.ItemName AS item_name, i.ItemCode AS item_code,
+       i.ItemTypeID AS item_type_id, i.ExpiryDays AS expiry_days,
+       i.ExpiryTimeStamp AS expiry_timestamp, i.ItemValue AS item_vale,
+       i.PlatformID AS platform_id, CASE WHEN i.IsStop THEN 1 ELSE 0 END AS is_stop,
+       i.AppID AS app_id, CASE WHEN i.IsCommon THEN 1 ELSE 0 END AS is_common
+FROM e WHERE i.ItemID IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY i.ItemID ORDER BY fetched_at DESC, page_no DESC) = 1
+"""
+
+ITEM_TYPES_DIMENSION_SQL = """
+WITH e AS (
+  SELECT fetched_at, page_no, unnest(from_json(json_extract(body, '$.Data'),
+    '[{"ItemTypeID":"INTEGER","TypeName":"VARCHAR","TypeLevel":"INTEGER",
+       "ParentTypeID":"INTEGER"}]')) AS t
+  FROM catalog_pages WHERE endpoint = 'item_types'
+)
+SELECT t.ItemTypeID AS item_type_id, t.TypeName AS item_type_name,
+       t.TypeLevel AS item_type_level, t.ParentTypeID AS parent_type_id
+FROM e WHERE t.ItemTypeID IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY t.ItemTypeID ORDER BY fetched_at DESC, page_no DESC) = 1
+"""
+
+ITEM_HIERARCHY_SQL = f"""
+WITH items AS ({ITEMS_DIMENSION_SQL}), types AS ({ITEM_TYPES_DIMENSION_SQL}),
+l3 AS (SELECT * FROM types WHERE item_type_level = 3),
+l2 AS (SELECT * FROM types WHERE item_type_level = 2),
+l1 AS (SELECT * FROM types WHERE item_type_level = 1),
+steps AS (
+  SELECT i.*, a3.item_type_id AS id3, a3.item_type_name AS name3,
+         coalesce(a2.item_type_id, p2.item_type_id) AS id2
+  FROM items i
+  LEFT JOIN l3 a3 ON a3.item_type_id = i.item_type_id
+  LEFT JOIN l2 a2 ON a2.item_type_id = i.item_type_id
+  LEFT JOIN l2 p2 ON p2.item_type_id = a3.parent_type_id
+)
+SELECT s.item_id, s.item_name, s.item_code, s.item_type_id, s.expiry_days,
+       s.expiry_timestamp, s.item_vale, s.platform_id, s.is_stop, s.app_id, s.is_common,
+       s.id3 AS item_type_id_level_3, s.name3 AS item_type_name_level_3,
+       s.id2 AS item_type_id_level_2, n2.item_type_name AS item_type_name_level_2,
+       coalesce(a1.item_type_id, p1.item_type_id) AS item_type_id_level_1,
+       coalesce(a1.item_type_name, p1.item_type_name) AS item_type_name_level_1
+FROM steps s
+LEFT JOIN l2 n2 ON n2.item_type_id = s.id2
+LEFT JOIN l1 a1 ON a1.item_type_id = s.item_type_id
+LEFT JOIN l1 p1 ON p1.item_type_id = n2.parent_type_id
+"""

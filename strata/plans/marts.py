@@ -527,3 +527,209 @@ def mart_consistency_audit(outputs: dict[str, MartOutput]) -> DataFrame:
     for f in frames[1:]:
         result = result.unionByName(f)
     return result
+
+
+# ---------------------------------------------------------------------------
+# The marts stated in DuckDB SQL over the raw tables for the default window
+# [20240401, 20240415), mirroring before grouping as the rules read; used by
+# the tests as an independent statement of the results.
+# ---------------------------------------------------------------------------
+def _brief_sql(detail_sql: str, columns: list[str], amounts: list[str]) -> str:
+    keys = [c for c in columns if c not in amounts and c not in ("recom_game_id",
+                                                                  "recom_game_code")]
+    out = [f"CAST(sum({c}) AS BIGINT) AS {c}" if c in amounts else c
+           for c in columns if c not in ("recom_game_id", "recom_game_code")]
+    return (f"SELECT {', '.join(out)} FROM ({detail_sql}) d "
+            f"GROUP BY {', '.join(keys)}")
+
+
+VOUCHER_SPEND_DETAIL_SQL = """
+WITH g AS (
+  SELECT game AS game_id, gamecode AS game_code, date, pkgtype AS package_type,
+         fromapp AS from_app_id, fromappcode AS from_app_code, ostype AS os_type,
+         recomgame AS recom_game_id, recomgamecode AS recom_game_code,
+         CAST(sum(num) AS BIGINT) AS giftcoupon_amount, max(dt) AS dt
+  FROM voucher_issues WHERE dt >= '20240401' AND dt < '20240415'
+  GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9
+), l AS (
+  SELECT g.*, e.enum_value AS package_type_name,
+         CASE WHEN recom_game_id IS NOT NULL THEN 3 ELSE 1 END AS recom_game_relation
+  FROM g LEFT JOIN enum_dict e ON e.enum_type = 'pkgtype' AND e.enum_key = g.package_type
+)
+SELECT game_id, game_code, date, package_type, package_type_name, from_app_id, from_app_code,
+       os_type, recom_game_id, recom_game_code, recom_game_relation, giftcoupon_amount, dt
+FROM l
+UNION ALL
+SELECT recom_game_id, recom_game_code, date, package_type, package_type_name, from_app_id,
+       from_app_code, os_type, game_id, game_code, 2, giftcoupon_amount, dt
+FROM l WHERE recom_game_relation = 3
+"""
+
+VOUCHER_SPEND_BRIEF_SQL = _brief_sql(VOUCHER_SPEND_DETAIL_SQL, VOUCHER_COLUMNS,
+                                     ["giftcoupon_amount"])
+
+SILVER_FLOW_DETAIL_SQL = """
+WITH s AS (
+  SELECT *, CASE WHEN op_type_id IN (4, 5) THEN 0 ELSE 1 END AS c,
+         CASE WHEN recom_game_id IS NOT NULL
+                OR (recom_game_code IS NOT NULL AND recom_game_code <> '') THEN 3 ELSE 1 END AS rel
+  FROM silver_ledger
+  WHERE dt >= '20240401' AND dt < '20240415' AND log_source = 'gamelog'
+    AND op_type_id IN (1, 3, 4, 5)
+), m AS (
+  SELECT game_id, game_code, date, op_id, op_name, package_type_id, from_app_id,
+         from_app_code, os_type_id, c, rel, recom_game_id, recom_game_code, silver_deposit, dt
+  FROM s
+  UNION ALL
+  SELECT recom_game_id, recom_game_code, date, op_id, op_name, package_type_id, from_app_id,
+         from_app_code, os_type_id, c, 2, game_id, game_code, silver_deposit, dt
+  FROM s WHERE rel = 3
+), g AS (
+  SELECT game_id, game_code, date, op_id, op_name, package_type_id, from_app_id,
+         from_app_code, os_type_id, c, rel, recom_game_id, recom_game_code,
+         CAST(sum(abs(silver_deposit)) AS BIGINT) AS silver_amount, max(dt) AS dt
+  FROM m GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13
+), p AS (
+  SELECT g.*, CASE WHEN os_type_id = 3 THEN 400 ELSE package_type_id END AS package_type FROM g
+)
+SELECT coalesce(p.game_id, -1) AS game_id, coalesce(p.game_code, '') AS game_code,
+       coalesce(p.date, -1) AS date, coalesce(p.op_id, -1) AS op_id,
+       coalesce(p.op_name, '') AS op_name, coalesce(p.package_type, -1) AS package_type,
+       coalesce(e.enum_value, '') AS package_type_name,
+       coalesce(p.from_app_id, -1) AS from_app_id, coalesce(p.from_app_code, '') AS from_app_code,
+       coalesce(p.os_type_id, -1) AS os_type, CAST(p.c AS VARCHAR) AS op_type_classified_name,
+       p.recom_game_id, p.recom_game_code, p.rel AS recom_game_relation, p.silver_amount, p.dt
+FROM p LEFT JOIN enum_dict e ON e.enum_type = 'pkgtype' AND e.enum_key = p.package_type
+"""
+
+SILVER_FLOW_BRIEF_SQL = _brief_sql(SILVER_FLOW_DETAIL_SQL, SILVER_COLUMNS, ["silver_amount"])
+
+COUPON_SPEND_DETAIL_SQL = """
+WITH s AS (
+  SELECT game AS game_id, gamecode AS game_code, date,
+         CASE WHEN ostype = 3 THEN 400 ELSE pkgtype END AS package_type,
+         fromapp AS from_app_id, fromappcode AS from_app_code, ostype AS os_type,
+         recomgame AS recom_game_id, recomgamecode AS recom_game_code, value,
+         CASE WHEN recomgame IS NOT NULL
+                OR (recomgamecode IS NOT NULL AND recomgamecode <> '') THEN 3 ELSE 1 END AS rel
+  FROM coupon_ops
+  WHERE dt = '202404' AND date >= 20240401 AND date < 20240415 AND optypeid = 12
+), m AS (
+  SELECT game_id, game_code, date, package_type, from_app_id, from_app_code, os_type,
+         recom_game_id, recom_game_code, rel, value FROM s
+  UNION ALL
+  SELECT recom_game_id, recom_game_code, date, package_type, from_app_id, from_app_code,
+         os_type, game_id, game_code, 2, value FROM s WHERE rel = 3
+), g AS (
+  SELECT game_id, game_code, date, package_type, from_app_id, from_app_code, os_type,
+         recom_game_id, recom_game_code, rel, CAST(sum(value) AS BIGINT) AS amount
+  FROM m GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9, 10
+)
+SELECT coalesce(g.game_id, -1) AS game_id, coalesce(g.game_code, '') AS game_code,
+       coalesce(g.date, -1) AS date, coalesce(g.package_type, -1) AS package_type_id,
+       coalesce(e.enum_value, '') AS package_type_name,
+       coalesce(g.from_app_id, -1) AS from_app_id, coalesce(g.from_app_code, '') AS from_app_code,
+       coalesce(g.os_type, -1) AS os_type, g.recom_game_id, g.recom_game_code,
+       g.rel AS recom_game_relation, CAST(g.date AS VARCHAR) AS dt, g.amount
+FROM g LEFT JOIN enum_dict e ON e.enum_type = 'pkgtype' AND e.enum_key = g.package_type
+"""
+
+COUPON_SPEND_BRIEF_SQL = _brief_sql(COUPON_SPEND_DETAIL_SQL, COUPON_COLUMNS, ["amount"])
+
+PROPS_INCOME_DETAIL_SQL = f"""
+WITH goods AS ({dimensions.GOODS_DIMENSION_SQL}),
+props AS (SELECT goods_id, goods_name FROM goods WHERE goods_class = 2),
+r AS (
+  SELECT game, gamecode, date, goods_id, goods_name, pkgtype, fromapp, fromappcode, ostype,
+         recomgame, recomgamecode,
+         CASE WHEN currencytype = 100 THEN currencynum ELSE 0 END AS cash,
+         CASE WHEN currencytype = 3 THEN currencynum ELSE 0 END AS silver
+  FROM mall_sales JOIN props ON goodsid = goods_id
+  WHERE dt >= '20240401' AND dt < '20240415' AND date >= 20240401 AND date < 20240415
+    AND currencytype IN (100, 3)
+  UNION ALL
+  SELECT game, gamecode, paydate, goods_id, goods_name, pkgtype, fromapp, fromappcode, ostype,
+         recomgame, recomgamecode, price, 0
+  FROM pay_orders JOIN props ON gamegoodsid = goods_id
+  WHERE dt = '202404' AND paydate >= 20240401 AND paydate < 20240415 AND product = 6001
+    AND (prodver IS NULL OR prodver = '')
+), g AS (
+  SELECT game AS game_id, gamecode AS game_code, date, goods_id, goods_name,
+         pkgtype AS package_type, fromapp AS from_app_id, fromappcode AS from_app_code,
+         ostype AS os_type, recomgame AS recom_game_id, recomgamecode AS recom_game_code,
+         CAST(sum(cash) AS BIGINT) AS cash_amount, CAST(sum(silver) AS BIGINT) AS silver_amount
+  FROM r GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11
+), l AS (
+  SELECT g.*, e.enum_value AS package_type_name,
+         CASE WHEN recom_game_id IS NOT NULL THEN 3 ELSE 1 END AS recom_game_relation
+  FROM g LEFT JOIN enum_dict e ON e.enum_type = 'pkgtype' AND e.enum_key = g.package_type
+)
+SELECT game_id, game_code, date, goods_id, goods_name, package_type, package_type_name,
+       from_app_id, from_app_code, os_type, recom_game_id, recom_game_code, recom_game_relation,
+       cash_amount, silver_amount, CAST(date AS VARCHAR) AS dt FROM l
+UNION ALL
+SELECT recom_game_id, recom_game_code, date, goods_id, goods_name, package_type,
+       package_type_name, from_app_id, from_app_code, os_type, game_id, game_code, 2,
+       cash_amount, silver_amount, CAST(date AS VARCHAR) FROM l WHERE recom_game_relation = 3
+"""
+
+PROPS_INCOME_BRIEF_SQL = _brief_sql(PROPS_INCOME_DETAIL_SQL, PROPS_COLUMNS,
+                                    ["cash_amount", "silver_amount"])
+
+PROPS_INCOME_SERVING_SQL = f"""
+SELECT game_id AS gameId, CASE WHEN game_code IS NULL OR game_code = '' THEN '' ELSE game_code END AS gameCode,
+       date, coalesce(goods_id, -1) AS propId,
+       CASE WHEN goods_name IS NULL OR goods_name = '' THEN '' ELSE goods_name END AS propName,
+       coalesce(package_type, -1) AS packageTypeId,
+       CASE WHEN package_type_name IS NULL OR package_type_name = '' THEN ''
+            ELSE package_type_name END AS packageTypeName,
+       coalesce(from_app_id, -1) AS fromAppId,
+       CASE WHEN from_app_code IS NULL OR from_app_code = '' THEN ' ' ELSE from_app_code END AS fromAppCode,
+       coalesce(os_type, -1) AS osType, recom_game_id AS relateGameId,
+       recom_game_code AS relateGameCode, recom_game_relation AS recommendRelation,
+       coalesce(cash_amount, 0) AS money, coalesce(silver_amount, 0) AS silvers, dt
+FROM ({PROPS_INCOME_DETAIL_SQL}) d
+"""
+
+
+def _reward_sql(item_filter: str, scale: int) -> str:
+    return f"""
+WITH h AS ({dimensions.ITEM_HIERARCHY_SQL}),
+i AS (SELECT item_id, item_name, item_vale FROM h WHERE {item_filter}),
+r AS (
+  SELECT game, gamecode, date, item, item_name, pkgtype, fromapp, fromappcode, ostype,
+         recomgame, recomgamecode, dt,
+         CASE WHEN ostype = 3 THEN 400 ELSE pkgtype END AS package_type,
+         CAST(trunc(CAST(itemnum AS DECIMAL(38, 2)) * item_vale * {scale}) AS BIGINT) AS amount
+  FROM reward_grants JOIN i ON item = item_id
+  WHERE dt >= '20240401' AND dt < '20240415'
+), g AS (
+  SELECT game, gamecode, date, item, item_name, package_type, fromapp, fromappcode, ostype,
+         recomgame, recomgamecode, CAST(sum(amount) AS BIGINT) AS item_amount, max(dt) AS dt
+  FROM r GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11
+), f AS (
+  SELECT coalesce(game, -1) AS game_id, coalesce(gamecode, '') AS game_code, date,
+         coalesce(item, -1) AS item_id, coalesce(item_name, '') AS item_name,
+         coalesce(package_type, -1) AS package_type, coalesce(e.enum_value, '') AS package_type_name,
+         coalesce(fromapp, -1) AS from_app_id, coalesce(fromappcode, '') AS from_app_code,
+         coalesce(ostype, -1) AS os_type, recomgame AS recom_game_id,
+         recomgamecode AS recom_game_code,
+         CASE WHEN recomgame IS NOT NULL THEN 3 ELSE 1 END AS recom_game_relation,
+         item_amount, dt
+  FROM g LEFT JOIN enum_dict e ON e.enum_type = 'pkgtype' AND e.enum_key = g.package_type
+)
+SELECT * FROM f
+UNION ALL
+SELECT recom_game_id, recom_game_code, date, item_id, item_name, package_type,
+       package_type_name, from_app_id, from_app_code, os_type, game_id, game_code, 2,
+       item_amount, dt FROM f WHERE recom_game_relation = 3
+"""
+
+
+CASH_REWARD_SPEND_DETAIL_SQL = _reward_sql(
+    "item_type_id_level_1 IN (400000000, 500000000)", CASH_REWARD_SCALE)
+CASH_REWARD_SPEND_BRIEF_SQL = _brief_sql(CASH_REWARD_SPEND_DETAIL_SQL, REWARD_COLUMNS,
+                                         ["item_amount"])
+COMMON_PROPS_SPEND_DETAIL_SQL = _reward_sql("is_common = 1", COMMON_PROPS_SCALE)
+COMMON_PROPS_SPEND_BRIEF_SQL = _brief_sql(COMMON_PROPS_SPEND_DETAIL_SQL, REWARD_COLUMNS,
+                                          ["item_amount"])
