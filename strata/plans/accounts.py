@@ -42,3 +42,15 @@ def uid_set_except_job(spark: SparkSession, base_dir: str, window: DayWindow = A
 def uid_set_symmetric_difference_job(spark: SparkSession, base_dir: str,
                                      window: DayWindow = APRIL) -> DataFrame:
     return rel.set_symmetric_difference(*_sides(spark, base_dir, window), "uid")
+
+
+# Account sets stated in DuckDB SQL, used by the tests.
+_A_SQL = ("SELECT DISTINCT uid FROM login_detail "
+          "WHERE dt >= '20240401' AND dt < '20240501' AND uid IS NOT NULL")
+_B_SQL = ("SELECT DISTINCT uid FROM room_activity "
+          "WHERE dt >= '20240401' AND dt < '20240501' AND uid IS NOT NULL")
+UID_SET_UNION_SQL = f"{_A_SQL} UNION {_B_SQL}"
+UID_SET_INTERSECT_SQL = f"{_A_SQL} INTERSECT {_B_SQL}"
+UID_SET_EXCEPT_SQL = f"{_A_SQL} EXCEPT {_B_SQL}"
+UID_SET_SYMMETRIC_DIFFERENCE_SQL = (f"({_A_SQL} EXCEPT {_B_SQL}) UNION "
+                                    f"({_B_SQL} EXCEPT {_A_SQL})")

@@ -400,3 +400,197 @@ def first_room_activity_job(spark: SparkSession, base_dir: str,
         result = run_incremental(candidates, "first_room_activity", ["uid", "app"], w,
                                  warehouse, store)
     return result
+
+
+# ---------------------------------------------------------------------------
+# The tables stated in DuckDB SQL over the raw tables, used by the tests as
+# an independent statement of the results.  Incremental tables are stated
+# as their end state after the first run and then the second.
+# ---------------------------------------------------------------------------
+def _q(c: str) -> str:
+    return f'"{c}"'
+
+
+_KEY_SQL = ", ".join(_q(c) for c in LOGIN_KEY)
+
+
+def _in_window_sql(col: str, w: DayWindow) -> str:
+    return f"({col} >= '{w.start}' AND {col} < '{w.end}')"
+
+
+def _candidates_sql(w: DayWindow) -> str:
+    return f"""
+  SELECT {_KEY_SQL},
+         min(CASE WHEN length(CAST("time" AS VARCHAR)) <= 6
+                  THEN CAST("date" AS VARCHAR) || lpad(CAST("time" AS VARCHAR), 6, '0') END) AS datetimes
+  FROM login_detail
+  WHERE {_in_window_sql('dt', w)} AND uid IS NOT NULL AND uid <> 0
+  GROUP BY {_KEY_SQL}"""
+
+
+def _base_sql(w: DayWindow) -> str:
+    return f"SELECT *, substr(datetimes, 1, 8) AS dt FROM ({_candidates_sql(w)}) c"
+
+
+def _matching(c: str) -> str:
+    return f"coalesce({_q(c)}, '')" if c in LOGIN_TEXT_KEY else _q(c)
+
+
+FIRST_LOGIN_BASE_SQL = f"""
+WITH a AS ({_base_sql(FIRST_RUN)}),
+rem AS (SELECT * FROM a WHERE NOT coalesce({_in_window_sql('dt', SECOND_RUN)}, false)),
+seen AS (
+  SELECT {", ".join(f"{_matching(c)} AS {_q(c)}" for c in LOGIN_KEY)},
+         min(datetimes) AS m, true AS present
+  FROM rem GROUP BY ALL
+),
+b AS ({_candidates_sql(SECOND_RUN)}),
+new AS (
+  SELECT b.* FROM b LEFT JOIN seen ON
+    {" AND ".join(f"{('coalesce(b.' + _q(c) + ", '')") if c in LOGIN_TEXT_KEY else 'b.' + _q(c)}"
+                  f" IS NOT DISTINCT FROM seen.{_q(c)}" for c in LOGIN_KEY)}
+  WHERE seen.present IS NULL OR seen.m > b.datetimes
+)
+SELECT * FROM rem
+UNION ALL
+SELECT *, substr(datetimes, 1, 8) AS dt FROM new
+"""
+
+_HISTORY_SQL = _base_sql(HISTORY_WINDOW)
+
+
+def _first_sql(rows: str, keys: list[str], attrs: list[str], require: bool) -> str:
+    """Per key: least datetimes, and attributes of a row at that instant
+    (ties by the attributes, ascending, NULLs first)."""
+    k = ", ".join(_q(c) for c in keys)
+    on = " AND ".join(f"r.{_q(c)} IS NOT DISTINCT FROM m.{_q(c)}" for c in keys)
+    on2 = " AND ".join(f"m.{_q(c)} IS NOT DISTINCT FROM p.{_q(c)}" for c in keys)
+    order = ", ".join(f"r.{_q(a)} ASC NULLS FIRST" for a in attrs)
+    where = "WHERE m.m IS NOT NULL" if require else ""
+    return f"""
+WITH r AS ({rows}),
+m AS (SELECT {k}, min(datetimes) AS m FROM r GROUP BY {k}),
+p AS (
+  SELECT {", ".join(f"r.{_q(c)}" for c in keys)}, {", ".join(f"r.{_q(a)}" for a in attrs)}
+  FROM r JOIN m ON {on} AND r.datetimes = m.m
+  QUALIFY row_number() OVER (PARTITION BY {", ".join(f"r.{_q(c)}" for c in keys)}
+                             ORDER BY {order}) = 1
+)
+SELECT m.*, {", ".join(f"p.{_q(a)}" for a in attrs)}
+FROM m LEFT JOIN p ON {on2} {where}"""
+
+
+def _date_time(m: str = "m") -> str:
+    return (f"CAST(substr({m}, 1, 8) AS INTEGER) AS \"date\", "
+            f"CAST(substr({m}, 9) AS INTEGER) AS \"time\"")
+
+
+FIRST_LOGIN_BUNDLE_DEVICE_SQL = f"""
+SELECT hardid, {_date_time()},
+       CASE WHEN hardid IS NOT NULL THEN fromappcode END AS fromappcode,
+       CASE WHEN hardid IS NOT NULL THEN channel END AS channel,
+       CASE WHEN hardid IS NOT NULL THEN "group" END AS "group",
+       CASE WHEN hardid IS NOT NULL THEN app END AS app
+FROM ({_first_sql(f"SELECT * FROM ({_HISTORY_SQL}) b WHERE app = 3003 OR pkgtype = 1000",
+                  ["hardid"], BUNDLE_ATTRS, False)}) x
+"""
+
+FIRST_LOGIN_BUNDLE_USER_SQL = f"""
+SELECT uid, {_date_time()}, fromappcode, channel, "group", app
+FROM ({_first_sql(f"SELECT * FROM ({_HISTORY_SQL}) b WHERE app = 3003 OR pkgtype = 1000",
+                  ["uid"], BUNDLE_ATTRS, True)}) x
+"""
+
+_PARTNER_GAMES = "SELECT game_id FROM game_catalog WHERE run_type = 'jointop_partner'"
+_MOBILE_APPS = "SELECT app_id FROM game_catalog WHERE run_type = 'jointop_mobile'"
+
+FIRST_LOGIN_PLATFORM_USER_SQL = f"""
+SELECT uid, CAST(substr(m, 1, 8) AS INTEGER) AS "date", "group", area_province, area_city,
+       area_district
+FROM ({_first_sql(f'''SELECT * FROM ({_HISTORY_SQL}) b WHERE "group" > 0
+                      AND "group" NOT IN {OWN_GROUPS} AND game IN ({_PARTNER_GAMES})''',
+                  ["uid"], PLATFORM_ATTRS, True)}) x
+"""
+
+
+def _window_rows_sql(w: DayWindow) -> str:
+    return (f"SELECT * FROM ({_HISTORY_SQL}) b "
+            f"WHERE {_in_window_sql('dt', w)} AND uid IS NOT NULL")
+
+
+def _partner_user_sql(w: DayWindow) -> str:
+    attrs = ", ".join(_q(a) for a in PARTNER_ATTRS)
+    order = ", ".join(f"{_q(a)} ASC NULLS FIRST" for a in PARTNER_ATTRS)
+    return f"""
+SELECT q.uid, {_date_time('q.m')},
+       {", ".join(f"CASE WHEN f.datetimes = q.m THEN f.{_q(a)} END AS {_q(a)}"
+                  for a in PARTNER_ATTRS)},
+       substr(q.m, 1, 8) AS dt
+FROM (SELECT uid, min(datetimes) AS m FROM ({_window_rows_sql(w)}) r
+      WHERE app IN ({_MOBILE_APPS}) GROUP BY uid) q
+LEFT JOIN (SELECT uid, datetimes, {attrs} FROM ({_window_rows_sql(w)}) r
+           WHERE datetimes IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY uid ORDER BY datetimes, {order}) = 1) f
+  ON q.uid = f.uid"""
+
+
+def _partner_user_app_sql(w: DayWindow) -> str:
+    inner = _first_sql(f"SELECT * FROM ({_window_rows_sql(w)}) r WHERE app IN ({_MOBILE_APPS})",
+                       ["uid", "app"], PARTNER_ATTRS, False)
+    return f"""
+SELECT uid, {_date_time()}, channel, "group", app, ostype, jointdatafrom,
+       substr(m, 1, 8) AS dt
+FROM ({inner}) x"""
+
+
+def _platform_user_game_sql(w: DayWindow) -> str:
+    rows = (f"SELECT * FROM ({_window_rows_sql(w)}) r "
+            f"WHERE game IS NOT NULL AND game IN ({_PARTNER_GAMES})")
+    return f"""
+SELECT q.uid, CAST(substr(q.m, 1, 8) AS INTEGER) AS "date",
+       CASE WHEN f.datetimes = q.m THEN f."group" END AS "group", q.game,
+       substr(q.m, 1, 8) AS dt
+FROM (SELECT uid, game, min(datetimes) AS m FROM ({rows}) r
+      GROUP BY uid, game
+      HAVING bool_or(coalesce("group" > 0 AND "group" NOT IN {OWN_GROUPS_PER_GAME}, false))
+     ) q0
+JOIN (SELECT uid, game, min(datetimes) AS m FROM ({rows}) r
+      WHERE "group" > 0 AND "group" NOT IN {OWN_GROUPS_PER_GAME} GROUP BY uid, game) q
+  ON q0.uid = q.uid AND q0.game = q.game
+LEFT JOIN (SELECT uid, game, datetimes, "group" FROM ({rows}) r
+           WHERE datetimes IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY uid, game
+                                      ORDER BY datetimes, "group" ASC NULLS FIRST) = 1) f
+  ON q.uid = f.uid AND q.game = f.game"""
+
+
+def _two_runs_sql(build, keys: list[str]) -> str:
+    on = " AND ".join(f"b.{_q(k)} IS NOT DISTINCT FROM rem.{_q(k)}" for k in keys)
+    return f"""
+WITH a AS ({build(FIRST_RUN)}),
+rem AS (SELECT * FROM a WHERE NOT coalesce({_in_window_sql('dt', SECOND_RUN)}, false)),
+b AS ({build(SECOND_RUN)})
+SELECT * FROM rem
+UNION ALL
+SELECT b.* FROM b WHERE NOT EXISTS (SELECT 1 FROM rem WHERE {on})
+"""
+
+
+FIRST_LOGIN_PARTNER_USER_SQL = _two_runs_sql(_partner_user_sql, ["uid"])
+FIRST_LOGIN_PARTNER_USER_APP_SQL = _two_runs_sql(_partner_user_app_sql, ["uid", "app"])
+FIRST_LOGIN_PLATFORM_USER_GAME_SQL = _two_runs_sql(_platform_user_game_sql, ["uid", "game"])
+
+FIRST_ROOM_ACTIVITY_SQL = f"""
+SELECT uid, app, "date", "time", "group", province, city, district, hardid, roomno, roomtype,
+       CAST("date" AS VARCHAR) AS dt
+FROM room_activity
+WHERE app IS NOT NULL AND "group" IN {ROOM_GROUPS}
+QUALIFY row_number() OVER (
+  PARTITION BY uid, app
+  ORDER BY TRY_CAST(CAST("date" AS VARCHAR) ||
+             CASE WHEN length(CAST("time" AS VARCHAR)) < 6 THEN lpad(CAST("time" AS VARCHAR), 6, '0')
+                  ELSE CAST("time" AS VARCHAR) END AS BIGINT) ASC NULLS FIRST,
+           "date" NULLS FIRST, "time" NULLS FIRST, "group" NULLS FIRST, province NULLS FIRST,
+           city NULLS FIRST, district NULLS FIRST, hardid NULLS FIRST, roomno NULLS FIRST,
+           roomtype NULLS FIRST) = 1
+"""

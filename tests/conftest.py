@@ -55,6 +55,19 @@ def duck_sf(sf_dir):
     return duck(sf_dir)
 
 
+_DUCKS: dict = {}
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def dataset(request, data_root):
+    """A test-data folder and a DuckDB connection over it: the regular
+    small scale, and the small copy with NULLs, repeats and junk rows."""
+    folder = str(data_root / request.param)
+    if folder not in _DUCKS:
+        _DUCKS[folder] = duck(folder)
+    return folder, _DUCKS[folder]
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):

@@ -26,8 +26,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_mart_matches_sql(spark, sf_dir, duck_sf, name, sql):
-    assert_same_rows(getattr(mart_jobs, name)(spark, sf_dir), duck_sf, sql)
+def test_mart_matches_sql(spark, dataset, name, sql):
+    folder, con = dataset
+    assert_same_rows(getattr(mart_jobs, name)(spark, folder), con, sql)
 
 
 def test_audit_holds(spark, sf_dir):
