@@ -120,3 +120,52 @@ def recommend_from_neighbour_job(spark: SparkSession, base_dir: str) -> DataFram
 def recommend_one_item_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return recommend_one_item(t.orders, t.lineitem)
+
+
+# ---------------------------------------------------------------------------
+# The recommenders stated in DuckDB SQL over the raw tables, used by the
+# tests as a brute-force statement of the results.
+# ---------------------------------------------------------------------------
+_SETS_SQL = """SELECT DISTINCT o_custkey AS cust, l_partkey AS part
+  FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+  WHERE o_custkey IS NOT NULL AND l_partkey IS NOT NULL"""
+
+USER_PAIR_OVERLAP_SQL = f"""
+WITH s AS ({_SETS_SQL})
+SELECT a.cust AS cust_a, b.cust AS cust_b, count(*) AS shared
+FROM s a JOIN s b ON a.part = b.part AND a.cust <> b.cust GROUP BY 1, 2
+"""
+
+RECOMMEND_FROM_NEIGHBOUR_SQL = f"""
+WITH s AS ({_SETS_SQL}),
+ov AS (SELECT a.cust AS u, b.cust AS v, count(*) AS shared
+       FROM s a JOIN s b ON a.part = b.part AND a.cust <> b.cust GROUP BY 1, 2),
+sz AS (SELECT cust, count(*) AS n FROM s GROUP BY cust),
+nb AS (SELECT ov.* FROM ov JOIN sz ON sz.cust = ov.v WHERE ov.shared < sz.n
+       QUALIFY row_number() OVER (PARTITION BY ov.u ORDER BY ov.shared DESC, ov.v) = 1)
+SELECT nb.u AS cust, nb.v AS neighbour, nb.shared, s.part
+FROM nb JOIN s ON s.cust = nb.v
+WHERE NOT EXISTS (SELECT 1 FROM s s2 WHERE s2.cust = nb.u AND s2.part = s.part)
+"""
+
+RECOMMEND_ONE_ITEM_SQL = """
+WITH bp AS (SELECT DISTINCT l_orderkey AS k, l_partkey AS part FROM lineitem
+            WHERE l_partkey IS NOT NULL),
+o AS (SELECT o_orderkey AS k, o_orderdate AS d FROM orders),
+kp AS (SELECT bp.k, bp.part, o.d FROM bp JOIN o ON bp.k = o.k),
+sh AS (SELECT b.k AS bk, e.k AS ek, count(*) AS shared
+       FROM kp b JOIN kp e ON b.part = e.part AND (
+            (e.d IS NULL AND b.d IS NOT NULL)
+         OR (e.d < b.d)
+         OR ((e.d = b.d OR (e.d IS NULL AND b.d IS NULL)) AND e.k < b.k))
+       GROUP BY 1, 2),
+sz AS (SELECT k, count(*) AS n FROM bp GROUP BY k),
+el AS (SELECT sh.* FROM sh JOIN sz ON sz.k = sh.ek WHERE sh.shared < sz.n),
+top AS (SELECT * FROM el QUALIFY shared = max(shared) OVER (PARTITION BY bk)),
+pool AS (SELECT top.bk, max(bp.part) AS part FROM top JOIN bp ON bp.k = top.ek
+         WHERE NOT EXISTS (SELECT 1 FROM bp b2 WHERE b2.k = top.bk AND b2.part = bp.part)
+         GROUP BY top.bk)
+SELECT o.k AS o_orderkey, coalesce(pool.part, 4) AS part, pool.part IS NULL AS from_default
+FROM o LEFT JOIN pool ON pool.bk = o.k
+WHERE NOT (pool.part IS NULL AND EXISTS (SELECT 1 FROM bp WHERE bp.k = o.k AND bp.part = 4))
+"""

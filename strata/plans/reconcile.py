@@ -314,3 +314,85 @@ def reconcile_manifest_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def alerts(report: DataFrame) -> DataFrame:
     """The rows of a check report that need attention."""
     return report.where(F.col("status") != F.lit("ok"))
+
+
+# ---------------------------------------------------------------------------
+# The checks stated in DuckDB SQL over the raw tables, used by the tests.
+# ---------------------------------------------------------------------------
+def _spine_sql(w: DayWindow) -> str:
+    s, e = w.start, w.end
+    return (f"SELECT strftime(d, '%Y%m%d') AS day FROM range("
+            f"DATE '{s[:4]}-{s[4:6]}-{s[6:]}', DATE '{e[:4]}-{e[4:6]}-{e[6:]}', "
+            f"INTERVAL 1 DAY) t(d)")
+
+
+def _updated_sql(table: str) -> str:
+    return (f"SELECT strftime(DATE '1970-01-01' + CAST(floor((updatets + 28800000) / 86400000.0)"
+            f" AS INTEGER), '%Y%m%d') AS day FROM {table} WHERE updatets IS NOT NULL")
+
+
+def _counted_sql(days_sql: str, w: DayWindow) -> str:
+    return (f"SELECT s.day, CAST(coalesce(c.n, 0) AS BIGINT) AS count FROM ({_spine_sql(w)}) s "
+            f"LEFT JOIN (SELECT day, count(*) AS n FROM ({days_sql}) x GROUP BY day) c "
+            f"ON s.day = c.day")
+
+
+COUNT_UPDATED_BY_DAY_SQL = _counted_sql(_updated_sql("room_activity"), COUNT_WINDOW)
+COUNT_COMBINED_UPDATED_SQL = _counted_sql(
+    f"{_updated_sql('room_activity')} UNION ALL {_updated_sql('pay_orders')}", COUNT_WINDOW)
+COUNT_BUSINESS_DATE_SQL = _counted_sql(
+    "SELECT CAST(paydate AS VARCHAR) AS day FROM pay_orders", COUNT_WINDOW)
+COUNT_SNAPSHOT_SQL = ("SELECT 'room_activity' AS dataset, '20240531' AS day, "
+                      "count(*) AS count FROM room_activity")
+UPDATE_COUNT_LEDGER_SQL = (
+    f"SELECT 'room_activity' AS dataset, day, count FROM ({COUNT_UPDATED_BY_DAY_SQL}) a "
+    f"UNION ALL SELECT 'pay_orders', day, count FROM ({COUNT_BUSINESS_DATE_SQL}) b "
+    f"UNION ALL SELECT 'room_and_pay', day, count FROM ({COUNT_COMBINED_UPDATED_SQL}) c")
+
+
+def _status_sql(wc: str, lc: str) -> str:
+    drift = f"CASE WHEN {lc} > 0 THEN abs({wc} - {lc}) / CAST({lc} AS DOUBLE) END"
+    status = (f"CASE WHEN {lc} IS NULL THEN 'missing' WHEN {lc} = 0 AND {wc} = 0 THEN 'ok' "
+              f"WHEN {lc} = 0 THEN 'drift' WHEN {drift} > 0.01 THEN 'drift' ELSE 'ok' END")
+    return f"{drift} AS drift, {status} AS status"
+
+
+def _daily_sql(table: str, dataset: str, w: DayWindow) -> str:
+    return f"""
+SELECT s.day, CAST(coalesce(wh.n, 0) AS BIGINT) AS warehouse_count,
+       CAST(l.count AS BIGINT) AS ledger_count,
+       {_status_sql('coalesce(wh.n, 0)', 'l.count')}
+FROM ({_spine_sql(w)}) s
+LEFT JOIN (SELECT dt, count(*) AS n FROM {table} GROUP BY dt) wh ON wh.dt = s.day
+LEFT JOIN (SELECT day, count FROM ({UPDATE_COUNT_LEDGER_SQL}) x
+           WHERE dataset = '{dataset}') l ON l.day = s.day"""
+
+
+def _month_sql(table: str, dataset: str, as_of: list[str]) -> str:
+    values = ", ".join(f"('{d}', '{d[:6]}')" for d in as_of)
+    return f"""
+WITH a(as_of, month) AS (VALUES {values}),
+l AS (SELECT a.as_of, a.month, sum(x.count) AS lc FROM a
+      LEFT JOIN (SELECT day, count FROM ({UPDATE_COUNT_LEDGER_SQL}) y
+                 WHERE dataset = '{dataset}') x
+        ON substr(x.day, 1, 6) = a.month AND x.day <= a.as_of
+      GROUP BY a.as_of, a.month)
+SELECT l.as_of, l.month, CAST(coalesce(wh.n, 0) AS BIGINT) AS warehouse_count,
+       CAST(l.lc AS BIGINT) AS ledger_count, {_status_sql('coalesce(wh.n, 0)', 'l.lc')}
+FROM l LEFT JOIN (SELECT dt, count(*) AS n FROM {table} GROUP BY dt) wh ON wh.dt = l.month"""
+
+
+RECONCILE_DAILY_SQL = _daily_sql("room_activity", "room_activity", DAILY_CHECK_WINDOW)
+RECONCILE_MONTH_TO_DATE_SQL = _month_sql("pay_orders", "pay_orders", MONTH_CHECK_DAYS)
+RECONCILE_DIRECT_SQL = f"""
+SELECT c.day, CAST(coalesce(wh.n, 0) AS BIGINT) AS warehouse_count, c.count AS source_count,
+       CAST(coalesce(wh.n, 0) - c.count AS BIGINT) AS difference
+FROM ({COUNT_UPDATED_BY_DAY_SQL}) c
+LEFT JOIN (SELECT dt, count(*) AS n FROM room_activity GROUP BY dt) wh ON wh.dt = c.day"""
+RECONCILE_MANIFEST_SQL = f"""
+SELECT 'room_activity' AS table_name, 'day' AS grain, day AS period, warehouse_count,
+       ledger_count, drift, status
+FROM ({_daily_sql('room_activity', 'room_activity', DayWindow('20240430', '20240501'))}) d
+UNION ALL
+SELECT 'pay_orders', 'month', month, warehouse_count, ledger_count, drift, status
+FROM ({_month_sql('pay_orders', 'pay_orders', ['20240430'])}) m"""

@@ -260,3 +260,100 @@ def basket_files_daily_sales_job(spark: SparkSession, base_dir: str) -> DataFram
     path = fresh_folder(spark, "basket-log")
     write_basket_log(basket_records(t.orders, t.lineitem), path)
     return daily_sales_from_files(read_basket_log(spark, path, BASKET_MONTH))
+
+
+# ---------------------------------------------------------------------------
+# The reports stated in DuckDB SQL over the raw tables, used by the tests.
+# ---------------------------------------------------------------------------
+NEW_USERS_REPORT_SQL = """
+SELECT CAST(ts AS DATE) AS day, count(*) AS signups, sum(count(*)) OVER () AS month_total
+FROM events
+WHERE event_type = 'signup' AND ts >= TIMESTAMP '2024-01-01' AND ts < TIMESTAMP '2024-02-01'
+GROUP BY 1
+"""
+
+DAILY_SALES_REPORT_SQL = """
+WITH b AS (SELECT o_orderkey, CAST(o_orderdate AS DATE) AS day, o_totalprice FROM orders
+           WHERE o_orderdate >= TIMESTAMP '1998-03-01' AND o_orderdate < TIMESTAMP '1998-04-01'),
+u AS (SELECT l_orderkey, count(*) AS n FROM lineitem GROUP BY l_orderkey)
+SELECT day, count(*) AS baskets, sum(o_totalprice) AS revenue,
+       CAST(coalesce(sum(u.n), 0) AS BIGINT) AS units
+FROM b LEFT JOIN u ON b.o_orderkey = u.l_orderkey GROUP BY day
+"""
+
+CATEGORY_SHARE_SQL = """
+WITH c AS (SELECT CASE WHEN c_mktsegment IN ('AUTOMOBILE', 'BUILDING') THEN c_mktsegment
+                       ELSE 'other' END AS bucket FROM customer),
+l(bucket) AS (VALUES ('AUTOMOBILE'), ('BUILDING'), ('other')),
+n AS (SELECT l.bucket, count(c.bucket) AS customers FROM l LEFT JOIN c ON l.bucket = c.bucket
+      GROUP BY l.bucket),
+t AS (SELECT sum(customers) AS total FROM n)
+SELECT bucket, customers,
+       CASE WHEN total > 0 THEN ((customers * 20000 + total) // (2 * total)) / 100.0
+            ELSE 0 END AS percent
+FROM n, t
+"""
+
+TOP_REGIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY customers DESC, n_name) AS INTEGER) AS rank,
+       n_name, customers
+FROM (SELECT n_name, count(*) AS customers FROM customer JOIN nation ON c_nationkey = n_nationkey
+      WHERE n_name IS NOT NULL AND trim(n_name) <> '' GROUP BY n_name)
+ORDER BY customers DESC, n_name LIMIT 10
+"""
+
+CONSOLIDATE_ORDER_LINES_SQL = """
+SELECT l_orderkey, l_partkey, sum(l_quantity) AS quantity, count(*) AS lines,
+       CAST(o.o_orderdate AS DATE) AS order_date
+FROM lineitem JOIN part ON l_partkey = p_partkey
+LEFT JOIN orders o ON l_orderkey = o.o_orderkey
+GROUP BY l_orderkey, l_partkey, o.o_orderdate
+"""
+
+PRICE_BASKETS_SQL = """
+SELECT l_orderkey, sum(coalesce(l_quantity * p_retailprice, 0)) AS basket_total
+FROM lineitem LEFT JOIN part ON l_partkey = p_partkey GROUP BY l_orderkey
+"""
+
+MEMBER_DISCOUNT_SQL = """
+WITH s AS (
+  SELECT o_orderkey, o_custkey, o_totalprice,
+         CASE WHEN o_custkey IS NULL THEN 1
+              ELSE row_number() OVER (PARTITION BY o_custkey
+                                      ORDER BY o_orderdate ASC NULLS FIRST, o_orderkey) END AS seq
+  FROM orders
+)
+SELECT o_orderkey, o_custkey, CAST(seq AS INTEGER) AS order_seq,
+       CASE WHEN seq = 1 THEN round(CAST(o_totalprice AS DECIMAL(18, 2)), 2)
+            ELSE round(CAST(o_totalprice AS DECIMAL(18, 2)) * 0.90, 2) END AS charged
+FROM s
+"""
+
+MEMBER_ENROLMENT_SQL = """
+WITH f AS (SELECT o_custkey, min(o_orderdate) AS first_ts FROM orders
+           WHERE o_custkey IS NOT NULL GROUP BY o_custkey),
+k AS (SELECT f.o_custkey, min(o.o_orderkey) AS first_orderkey
+      FROM f JOIN orders o ON o.o_custkey = f.o_custkey
+       AND (o.o_orderdate = f.first_ts OR f.first_ts IS NULL)
+      GROUP BY f.o_custkey)
+SELECT f.o_custkey AS c_custkey, CAST(f.first_ts AS DATE) AS enroll_date, k.first_orderkey,
+       c.c_name, c.c_nationkey
+FROM f JOIN k ON f.o_custkey = k.o_custkey LEFT JOIN customer c ON c.c_custkey = f.o_custkey
+"""
+
+BASKET_LOG_SQL = """
+SELECT l.l_orderkey, CAST(o.o_custkey AS VARCHAR) AS user_id, o.o_totalprice AS money,
+       coalesce(string_agg(CAST(l.l_partkey AS VARCHAR), '|'
+                           ORDER BY l.l_linenumber ASC NULLS FIRST, l.l_partkey)
+                FILTER (WHERE l.l_partkey IS NOT NULL), '') AS items,
+       CAST(count(l.l_partkey) AS INTEGER) AS n_items,
+       strftime(o.o_orderdate, '%Y%m%d') AS dt
+FROM lineitem l LEFT JOIN orders o ON l.l_orderkey = o.o_orderkey
+GROUP BY l.l_orderkey, o.o_custkey, o.o_totalprice, o.o_orderdate
+"""
+
+BASKET_FILES_DAILY_SALES_SQL = f"""
+SELECT dt AS day, count(*) AS baskets, sum(money) AS revenue,
+       CAST(sum(n_items) AS BIGINT) AS units
+FROM ({BASKET_LOG_SQL}) r WHERE dt LIKE '199803%' GROUP BY dt
+"""
