@@ -303,3 +303,15 @@ LEFT JOIN l2 n2 ON n2.item_type_id = s.id2
 LEFT JOIN l1 a1 ON a1.item_type_id = s.item_type_id
 LEFT JOIN l1 p1 ON p1.item_type_id = n2.parent_type_id
 """
+
+EXPORT_ITEMS_JSON_SQL = f"""
+SELECT item_id, item_name,
+       CASE is_stop WHEN 1 THEN true WHEN 0 THEN false END AS is_stop,
+       CASE is_common WHEN 1 THEN true WHEN 0 THEN false END AS is_common,
+       list_filter([item_type_name_level_1, item_type_name_level_2, item_type_name_level_3],
+                   lambda x: x IS NOT NULL) AS type_path,
+       map_from_entries(list_filter(
+         [{{'k': 'code', 'v': item_code}}, {{'k': 'platform', 'v': CAST(platform_id AS VARCHAR)}}],
+         lambda e: e.v IS NOT NULL)) AS attrs
+FROM ({ITEM_HIERARCHY_SQL}) h
+"""

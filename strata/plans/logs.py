@@ -204,3 +204,131 @@ def describe_amounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def preview_sorted_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return preview_sorted(Tables(spark, base_dir).login_detail)
+
+
+# ---------------------------------------------------------------------------
+# The jobs stated in DuckDB SQL over the raw tables, used by the tests.
+# ---------------------------------------------------------------------------
+def _object_sql(topic_name: str, extra: str = "") -> str:
+    """Payload text when it is a complete JSON object, else NULL."""
+    return (f"SELECT {extra}CASE WHEN json_valid(decode(value)) AND "
+            f"json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS t "
+            f"FROM log_messages WHERE topic = '{topic_name}'")
+
+
+def _jpath(*names: str) -> str:
+    return "$" + "".join(f'."{n}"' for n in names)
+
+
+def _int_sql(path: str, kind: str = "INTEGER") -> str:
+    return (f"CASE WHEN json_type(t, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract_string(t, '{path}') AS {kind}) END")
+
+
+def _text_sql(path: str) -> str:
+    return f"CASE WHEN json_type(t, '{path}') = 'VARCHAR' THEN json_extract_string(t, '{path}') END"
+
+
+_TELEMETRY_COLUMNS_SQL = ", ".join(
+    [f"{_int_sql(_jpath(f), 'BIGINT' if f == 'uid' else 'INTEGER')} AS {column_name(f)}"
+     for f in TELEMETRY_INT_FIELDS]
+    + [f"{_text_sql(_jpath(f))} AS {column_name(f)}" for f in TELEMETRY_TEXT_FIELDS]
+    + [f"{_text_sql(_jpath('geo', 'lat'))} AS lat", f"{_text_sql(_jpath('geo', 'lon'))} AS lon"])
+
+CLIENT_LOG_INGEST_SQL = (f"SELECT {_TELEMETRY_COLUMNS_SQL} "
+                         f"FROM ({_object_sql(TELEMETRY_TOPIC)}) m")
+
+CLIENT_LOG_ENVELOPE_INGEST_SQL = f"""
+SELECT {_text_sql(_jpath('_source', 'father-vers'))} AS father_vers,
+       {_text_sql(_jpath('_source', 'geo', 'lat'))} AS lat,
+       {_text_sql(_jpath('_source', 'geo', 'lon'))} AS lon
+FROM ({_object_sql(ENVELOPE_TOPIC)}) m"""
+
+PEOPLE_STREAM_SQL_SQL = f"""
+SELECT k AS key, {_text_sql(_jpath('name'))} AS name, {_int_sql(_jpath('age'))} AS age
+FROM ({_object_sql(PEOPLE_TOPIC, 'decode(key) AS k, ')}) m"""
+
+PEOPLE_STREAM_TO_CSV_SQL = f"""
+SELECT {_text_sql(_jpath('name'))} AS name, {_int_sql(_jpath('age'))} AS age,
+       '20240401' AS dt
+FROM ({_object_sql(PEOPLE_TOPIC)}) m"""
+
+#: Unicode White_Space, spelled out for an engine whose \\s is ASCII only.
+_WHITE_SPACE = (r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+                r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+
+_CHAT_SQL = "SELECT \"offset\", decode(value) AS t FROM log_messages WHERE topic = 'chat_lines'"
+
+RUNNING_WORD_COUNT_SQL = f"""
+SELECT w AS word, count(*) AS count
+FROM (SELECT unnest(string_split(t, ' ')) AS w FROM ({_CHAT_SQL}) c) x GROUP BY w"""
+
+NORMALIZE_CHAT_LINES_SQL = f"""
+SELECT "offset", trim(regexp_replace(lower(t), '{_WHITE_SPACE}+', ' ', 'g'), ' ') AS clean
+FROM ({_CHAT_SQL}) c"""
+
+SEARCH_CHAT_LINES_SQL = f"""
+SELECT "offset", CAST(instr(t, 'win') - 1 AS INTEGER) AS first_pos,
+       CAST((length(t) - length(replace(t, 'win', ''))) // 3 AS INTEGER) AS occurrences,
+       starts_with(t, 'win') AS starts_with, suffix(t, 'win') AS ends_with
+FROM ({_CHAT_SQL}) c"""
+
+WORD_COUNT_SQL = """
+SELECT w AS word, count(*) AS count
+FROM (SELECT unnest(string_split(text, ' ')) AS w FROM documents WHERE text IS NOT NULL) x
+GROUP BY w"""
+
+EXTRACT_PHONE_NUMBERS_SQL = """
+SELECT doc_id, CAST(generate_subscripts(m, 1) - 1 AS INTEGER) AS match_no, unnest(m) AS phone
+FROM (SELECT doc_id, regexp_extract_all(text, '1[3578][0-9]{9}') AS m
+      FROM documents WHERE text IS NOT NULL) x"""
+
+DESCRIBE_AMOUNTS_SQL = """
+SELECT 'count' AS statistic, CAST(count(currencynum) AS DOUBLE) AS value FROM mall_sales
+UNION ALL SELECT 'mean', avg(currencynum) FROM mall_sales
+UNION ALL SELECT 'stddev', stddev_samp(currencynum) FROM mall_sales
+UNION ALL SELECT 'min', CAST(min(currencynum) AS DOUBLE) FROM mall_sales
+UNION ALL SELECT 'max', CAST(max(currencynum) AS DOUBLE) FROM mall_sales"""
+
+_LOGIN_COLUMNS = ["uid", "group", "app", "fromapp", "game", "channel", "promcode", "hardid",
+                  "sys", "gamecode", "datatype", "pkgtype", "fromappcode", "ostype",
+                  "jointdatafrom", "area_province", "area_city", "area_district", "date",
+                  "time", "dt"]
+_PREVIEW_ORDER = LOGIN_ORDER_LEAD + [c for c in _LOGIN_COLUMNS if c not in LOGIN_ORDER_LEAD]
+
+PREVIEW_SORTED_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY
+           {", ".join(f'"{c}" ASC NULLS FIRST' for c in _PREVIEW_ORDER)}) AS INTEGER) AS rank,
+         {", ".join(f'"{c}"' for c in _LOGIN_COLUMNS)}
+  FROM login_detail) x
+WHERE rank <= 20"""
+
+_OFFSET_TS = '"offset", "timestamp", '
+
+_TELEMETRY_TIMES_SQL = (f"SELECT \"offset\", \"timestamp\", {_int_sql(_jpath('date'))} AS d, "
+                        f"{_int_sql(_jpath('time'))} AS tm "
+                        f"FROM ({_object_sql(TELEMETRY_TOPIC, _OFFSET_TS)}) m")
+
+CLIENT_LOG_DELIVERY_LAG_SQL = f"""
+WITH p AS ({_TELEMETRY_TIMES_SQL}),
+q AS (SELECT *, TRY(make_timestamp(d // 10000, (d // 100) % 100, d % 100,
+                                   tm // 10000, (tm // 100) % 100, tm % 100)) AS event_ts
+      FROM p WHERE d BETWEEN 10000101 AND 99991231 AND tm BETWEEN 0 AND 235959
+        AND tm % 100 < 60 AND (tm // 100) % 100 < 60)
+SELECT "offset", event_ts,
+       CAST(trunc((epoch_us("timestamp") - epoch_us(event_ts)) / 1000000.0) AS BIGINT) AS lag_seconds
+FROM q WHERE event_ts IS NOT NULL AND strftime(event_ts, '%Y%m%d') = CAST(d AS VARCHAR)"""
+
+
+def _percent_ok_sql(field: str) -> str:
+    v = _int_sql(_jpath(field), "BIGINT")
+    return f"coalesce({v} BETWEEN 0 AND 100, false)"
+
+
+VALIDATE_CLIENT_LOG_FIELDS_SQL = f"""
+SELECT "offset", parsed, parsed AND cpu AS cpu_percent_ok, parsed AND mem AS mem_percent_ok,
+       parsed AND cpu AND mem AS valid
+FROM (SELECT "offset", t IS NOT NULL AS parsed, {_percent_ok_sql('cpu-percent')} AS cpu,
+             {_percent_ok_sql('mem-percent')} AS mem
+      FROM ({_object_sql(TELEMETRY_TOPIC, '"offset", ')}) m) x"""
