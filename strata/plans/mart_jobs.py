@@ -97,8 +97,17 @@ def coupon_spend_brief(spark: SparkSession, base_dir: str,
 
 def mart_consistency_audit(spark: SparkSession, base_dir: str,
                            window: DayWindow = MART_WINDOW) -> DataFrame:
-    """Publish all six marts for the window, then audit what was stored."""
+    """Audit the six marts for the window as one plan.
+
+    Each mart's brief is rolled up from its detail inside the same plan, so
+    Spark reuses the detail's shuffle for both levels and the whole audit
+    is a single distributed job with no writes.  To audit what a run
+    published instead, pass the stored tables to
+    :func:`strata.plans.marts.mart_consistency_audit`.
+    """
     t = Tables(spark, base_dir)
-    warehouse = Warehouse(spark)
-    outputs = {name: marts.run_mart(name, t, window, warehouse) for name in marts.MARTS}
+    outputs = {}
+    for name, spec in marts.MARTS.items():
+        detail = marts.build_detail(name, t, window)
+        outputs[name] = marts.MartOutput(detail, marts.roll_up(detail, spec.amounts))
     return marts.mart_consistency_audit(outputs)

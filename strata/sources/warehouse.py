@@ -72,9 +72,12 @@ class Warehouse:
         """Create ``table`` with ``like``'s schema if it does not exist."""
         if self.exists(table):
             return
-        empty = self.spark.createDataFrame([], like.schema)
-        (empty.write.format(self.fmt).partitionBy(*partition_by)
-         .mode("ignore").saveAsTable(self.qualified(table)))
+        columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}"
+                            for f in like.schema.fields)
+        partitioned = (f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)})"
+                       if partition_by else "")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) "
+                       f"USING {self.fmt}{partitioned}")
 
     @staticmethod
     def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
