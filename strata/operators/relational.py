@@ -110,3 +110,39 @@ def set_except(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
 
 def set_symmetric_difference(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
     return membership(a, b, key).where("in_a <> in_b").select(key)
+
+
+#: Owners per member above which a member's pairs are spread over tasks.
+HOT_MEMBER_OWNERS = 20_000
+
+
+def co_members(sets: DataFrame, owner: str, member: str, carry: Sequence[str] = (),
+               hot_owners: int = HOT_MEMBER_OWNERS) -> DataFrame:
+    """Rows ``(a, b, member, a_<carry>.., b_<carry>..)`` for every two
+    different owners sharing a member: the self-join that pair overlaps are
+    counted from.
+
+    A member held by more than ``hot_owners`` owners is split into
+    ``ceil(owners / hot_owners)`` buckets: its left rows go to one bucket by
+    owner hash, its right rows are copied to every bucket.  Each task then
+    emits at most ``hot_owners`` times the member's owners pairs, and only
+    hot members pay for the copies.  The result is the same as the plain
+    self-join.
+    """
+    owners = sets.groupBy(member).agg(F.count(F.lit(1)).alias("__owners"))
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("__owners") / F.lit(hot_owners))).cast("int")
+    tagged = sets.join(owners, member).withColumn("__buckets", buckets)
+    left = tagged.select(
+        F.col(owner).alias("a"), F.col(member).alias("__m"),
+        F.pmod(F.xxhash64(F.col(owner)), F.col("__buckets").cast("long")).cast("int")
+        .alias("__salt"),
+        *[F.col(c).alias(f"a_{c}") for c in carry])
+    right = tagged.select(
+        F.col(owner).alias("b"), F.col(member).alias("__m2"),
+        F.explode(F.sequence(F.lit(0), F.col("__buckets") - 1)).alias("__salt2"),
+        *[F.col(c).alias(f"b_{c}") for c in carry])
+    joined = left.join(right, (F.col("__m") == F.col("__m2"))
+                       & (F.col("__salt") == F.col("__salt2"))
+                       & (F.col("a") != F.col("b")), "inner")
+    return joined.select("a", "b", F.col("__m").alias(member),
+                         *[f"a_{c}" for c in carry], *[f"b_{c}" for c in carry])

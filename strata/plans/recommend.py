@@ -5,8 +5,9 @@ from joining the sets with themselves on the part, then counting per owner
 pair, so the work is proportional to the co-purchase pairs the answer is
 made of.  ``(owner, part)`` is deduplicated before the self-join, so
 repeated lines and repeated purchases never multiply pairs.  A part bought
-by very many owners makes one join key very large; AQE's skew-join
-handling splits such partitions on both sides (enabled by the session).
+by very many owners is split over several tasks by
+:func:`strata.operators.relational.co_members`, so no task emits all of a
+hot part's pairs.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.relational import first_by
+from strata.operators.relational import co_members, first_by
 from strata.sources.tables import Tables
 
 #: Part recommended to a basket with no eligible earlier basket.
@@ -33,9 +34,7 @@ def customer_sets(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
 def pair_overlap(sets: DataFrame, owner: str = "cust", member: str = "part") -> DataFrame:
     """Ordered owner pairs ``(a, b)``, ``a != b``, sharing at least one
     member, with the number of shared members."""
-    a = sets.select(F.col(owner).alias("a"), F.col(member).alias("m"))
-    b = sets.select(F.col(owner).alias("b"), F.col(member).alias("m2"))
-    pairs = a.join(b, (F.col("m") == F.col("m2")) & (F.col("a") != F.col("b")), "inner")
+    pairs = co_members(sets, owner, member)
     return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
 
 
@@ -82,12 +81,12 @@ def recommend_one_item(orders: DataFrame, lineitem: DataFrame,
     keyed = bp.join(baskets, bp["k"] == baskets["o_orderkey"], "inner").select(
         "k", "part", F.col("o_orderdate").isNotNull().alias("has"),
         F.col("o_orderdate").alias("d"))
-    e = keyed.select(*[F.col(c).alias(f"e_{c}") for c in keyed.columns])
-    b = keyed.select(*[F.col(c).alias(f"b_{c}") for c in keyed.columns])
-    shared = (b.join(e, (F.col("b_part") == F.col("e_part"))
-                     & _earlier(F.col("e_has"), F.col("e_d"), F.col("e_k"),
-                                F.col("b_has"), F.col("b_d"), F.col("b_k")), "inner")
-              .groupBy("b_k", "e_k").agg(F.count(F.lit(1)).alias("shared")))
+    pairs = co_members(keyed, "k", "part", carry=("has", "d"))
+    earlier = _earlier(F.col("b_has"), F.col("b_d"), F.col("b"),
+                       F.col("a_has"), F.col("a_d"), F.col("a"))
+    shared = (pairs.where(earlier)
+              .groupBy(F.col("a").alias("b_k"), F.col("b").alias("e_k"))
+              .agg(F.count(F.lit(1)).alias("shared")))
     e_size = bp.groupBy(F.col("k").alias("e_k")).agg(F.count(F.lit(1)).alias("e_size"))
     eligible = shared.join(e_size, "e_k").where(F.col("shared") < F.col("e_size"))
     best = eligible.groupBy("b_k").agg(F.max("shared").alias("best"))

@@ -288,3 +288,13 @@ def test_set_operations(spark):
 def test_calendar_spine_empty_when_backwards(spark):
     assert dates.calendar_spine(spark, DayWindow("20240105", "20240101")).count() == 0
     assert dates.calendar_spine(spark, DayWindow("20240101", "20240105")).count() == 4
+
+
+def test_hot_member_split_gives_same_pairs(spark):
+    sets = spark.createDataFrame([(c, 1) for c in range(30)] + [(c, 2) for c in range(3)],
+                                 "cust bigint, part bigint")
+    plain = rel.co_members(sets, "cust", "part", hot_owners=10_000)
+    split = rel.co_members(sets, "cust", "part", hot_owners=4)
+    rows = sorted(map(tuple, plain.collect()))
+    assert rows == sorted(map(tuple, split.collect()))
+    assert len(rows) == 30 * 29 + 3 * 2
