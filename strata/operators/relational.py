@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Largest dictionary, in rows, that is broadcast to every executor.
@@ -146,3 +146,33 @@ def co_members(sets: DataFrame, owner: str, member: str, carry: Sequence[str] =
                        & (F.col("a") != F.col("b")), "inner")
     return joined.select("a", "b", F.col("__m").alias(member),
                          *[f"a_{c}" for c in carry], *[f"b_{c}" for c in carry])
+
+
+def number_within(df: DataFrame, key: str, order: Sequence[Column],
+                  name: str = "seq", partitions: int | None = None) -> DataFrame:
+    """``row_number()`` per ``key`` in ``order``, without putting a whole
+    key in one task.
+
+    Rows are range-partitioned on ``(key, *order)``, so a key holding a
+    third of all rows spans several partitions, and checkpointed so the
+    range boundaries stay fixed.  Each (partition, key) slice is numbered
+    on its own; the slice's offset is the size of the key's slices in
+    earlier partitions, summed over at most one row per partition.
+    ``order`` must make rows of one key distinct for the numbering to be
+    deterministic.  Rows with a NULL key are returned unnumbered.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pid = "__pid"
+    ranged = (df.where(F.col(key).isNotNull())
+              .repartitionByRange(n, F.col(key), *order)
+              .withColumn(pid, F.spark_partition_id())
+              .checkpoint(eager=True))
+    local = ranged.withColumn(name, F.row_number().over(
+        Window.partitionBy(pid, key).orderBy(*order)))
+    sizes = ranged.groupBy(pid, key).agg(F.count(F.lit(1)).alias("__slice"))
+    before = Window.partitionBy(key).orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(pid, key, F.coalesce(F.sum("__slice").over(before), F.lit(0))
+                           .alias("__offset"))
+    out = local.join(offsets, [pid, key]).withColumn(name, F.col(name) + F.col("__offset"))
+    return out.drop(pid, "__offset")

@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.operators.relational import first_by, small_side
+from strata.operators.relational import first_by, number_within, small_side
 from strata.session import fresh_folder
 from strata.sources.tables import Tables
 
@@ -120,19 +120,21 @@ MEMBER_RATE = "0.90"
 def member_discount(orders: DataFrame, rate: str = MEMBER_RATE) -> DataFrame:
     """First order of a customer at full price, later ones at ``rate``.
 
-    The sequence number needs each customer's orders in order, which is a
-    window; NULL customers are not grouped together (each is number 1).
+    Orders are numbered per customer by date (NULL first) and key with
+    :func:`strata.operators.relational.number_within`, which spreads a very
+    large customer over several tasks; an order without a customer is
+    number 1.
     """
-    w = Window.partitionBy("o_custkey").orderBy(F.col("o_orderdate").asc_nulls_first(),
-                                                F.col("o_orderkey").asc())
-    seq = F.when(F.col("o_custkey").isNull(), F.lit(1)).otherwise(F.row_number().over(w))
+    cols = orders.select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
+    order = [F.col("o_orderdate").asc_nulls_first(), F.col("o_orderkey").asc()]
+    numbered = number_within(cols, "o_custkey", order, "__seq").unionByName(
+        cols.where(F.col("o_custkey").isNull()).withColumn("__seq", F.lit(1)))
     price = F.round(F.col("o_totalprice").cast("decimal(38,10)"), 2)
     charged = F.when(F.col("__seq") == 1, price).otherwise(
         F.round(price * F.lit(rate).cast("decimal(3,2)"), 2))
-    return (orders.select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
-            .withColumn("__seq", seq)
-            .select("o_orderkey", "o_custkey", F.col("__seq").cast("int").alias("order_seq"),
-                    charged.cast("decimal(18,2)").alias("charged")))
+    return numbered.select("o_orderkey", "o_custkey",
+                           F.col("__seq").cast("int").alias("order_seq"),
+                           charged.cast("decimal(18,2)").alias("charged"))
 
 
 def member_enrolment(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -298,3 +298,11 @@ def test_hot_member_split_gives_same_pairs(spark):
     rows = sorted(map(tuple, plain.collect()))
     assert rows == sorted(map(tuple, split.collect()))
     assert len(rows) == 30 * 29 + 3 * 2
+
+
+def test_numbering_spreads_a_hot_key(spark):
+    rows = [(1, i) for i in range(500)] + [(2, i) for i in range(7)] + [(3, 0)]
+    df = spark.createDataFrame(rows, "k bigint, v bigint")
+    out = rel.number_within(df, "k", [F.col("v")], "seq", partitions=6)
+    got = {(r.k, r.v): r.seq for r in out.collect()}
+    assert all(got[(k, v)] == v + 1 for k, v in rows)
