@@ -47,3 +47,15 @@ def force_package_for_ios(os_col: str | Column, package_col: str | Column,
                           ios: int = 3, package: int = 400) -> Column:
     """The mobile bundle package applies to every iOS row."""
     return F.when(col_of(os_col) == F.lit(ios), F.lit(package)).otherwise(col_of(package_col))
+
+
+def lookup_with_default(mapping: Column, key: Column, default) -> Column:
+    """The map's value for ``key``, or ``default`` when the key is absent."""
+    return F.coalesce(F.try_element_at(mapping, key), F.lit(default))
+
+
+def compare_item_sets(a: Column, b: Column) -> dict[str, Column]:
+    """Shared items (sorted), their count, and the items only in ``b``."""
+    shared = F.array_sort(F.array_intersect(a, b))
+    return {"shared": shared, "shared_count": F.size(shared),
+            "only_in_b": F.array_sort(F.array_except(b, a))}

@@ -143,3 +143,31 @@ def padded_instant(date: str | Column, time: str | Column) -> Column:
     t = (F.col(time) if isinstance(time, str) else time).cast("string")
     t = F.when(F.length(t) < 6, F.lpad(t, 6, "0")).otherwise(t)
     return F.concat(d.cast("string"), t).try_cast("long")
+
+
+def parse_timestamp(col: str | Column, fmt: str) -> Column:
+    """Text to a timestamp in a Java date pattern; NULL when it does not
+    parse."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.try_to_timestamp(c, F.lit(fmt))
+
+
+def format_timestamp(col: str | Column, fmt: str) -> Column:
+    c = F.col(col) if isinstance(col, str) else col
+    return F.date_format(c, fmt)
+
+
+def epoch_seconds(col: str | Column) -> Column:
+    c = F.col(col) if isinstance(col, str) else col
+    return F.unix_timestamp(c)
+
+
+def from_epoch_seconds(col: str | Column) -> Column:
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_seconds(c)
+
+
+def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+    return F.timestamp_diff("SECOND", s, e)

@@ -176,3 +176,24 @@ def number_within(df: DataFrame, key: str, order: Sequence[Column],
                            .alias("__offset"))
     out = local.join(offsets, [pid, key]).withColumn(name, F.col(name) + F.col("__offset"))
     return out.drop(pid, "__offset")
+
+
+def upsert_by_key(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``updates`` replace rows of ``current`` with the same key;
+    the rest of both are kept.  A NULL key matches a NULL key."""
+    kept = null_safe_anti(current, updates, keys)
+    return kept.unionByName(updates.select(*current.columns))
+
+
+def rank_grouped(df: DataFrame, keys: Sequence[str], attrs: Sequence[str],
+                 order: str, name: str = "rank") -> DataFrame:
+    """Number each key's distinct attribute combinations by their earliest
+    ``order`` value (1 = first seen), ties broken by the attributes.
+
+    Combinations are reduced to one row each by a combined aggregate before
+    the window, so the window sorts combinations, not raw rows.
+    """
+    combos = df.groupBy(*keys, *attrs).agg(F.min(order).alias(order))
+    w = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_last(),
+                                          *[F.col(a).asc_nulls_first() for a in attrs])
+    return combos.withColumn(name, F.row_number().over(w))
