@@ -1,9 +1,9 @@
-"""Load jobs: re-runnable day-range reloads, partition compaction, typed
-loading of whitespace-separated text records and JSON line reading."""
+"""Load jobs: re-runnable day-range reloads, partition compaction and typed
+loading of whitespace-separated text records."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.dates import DayWindow
@@ -45,11 +45,3 @@ def load_people_lines(warehouse: Warehouse, lines: DataFrame, table: str,
     rows = split_record(lines, PEOPLE_FIELDS)
     return warehouse.load_static_partition(rows, table, partition_column, value)
 
-
-def read_json_lines(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """JSON lines with an inferred (or given) schema; a field missing from
-    a record is NULL.  Integers infer as 64-bit."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.json(path)

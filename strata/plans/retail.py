@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.relational import first_by, number_within, small_side
 from strata.session import fresh_folder
+from strata.sources import files
 from strata.sources.tables import Tables
 
 
@@ -172,7 +173,7 @@ def basket_records(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
 
 def write_basket_log(records: DataFrame, path: str) -> None:
     """Append headerless CSV files, one set per ``dt`` folder."""
-    records.hint("rebalance", "dt").write.partitionBy("dt").mode("append").option("header", False).csv(path)
+    files.write_daily_csv(records, path, header=False, day_column="dt")
 
 
 def read_basket_log(spark: SparkSession, path: str, month: str | None = None) -> DataFrame:
