@@ -88,16 +88,20 @@ def running_counts(stream: DataFrame) -> DataFrame:
     return chat_words(stream).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def running_word_count(stream: DataFrame, path: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Emit the complete count table on every trigger, each under
-    ``<path>/batch_id=<n>``."""
+def running_word_count(stream: DataFrame, path: str | None, checkpoint: str,
+                       trigger: dict | None = None, sink: str = "folder") -> StreamingQuery:
+    """Emit the complete count table on every trigger: to the console for a
+    terminal session (``sink="console"``), or under ``<path>/batch_id=<n>``
+    so each emission can be read back."""
+    w = (running_counts(stream).writeStream.outputMode("complete")
+         .option("checkpointLocation", checkpoint))
+    if sink == "console":
+        return run_until_caught_up(w.format("console").option("truncate", False), trigger)
+
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    w = (running_counts(stream).writeStream.outputMode("complete")
-         .option("checkpointLocation", checkpoint).foreachBatch(emit))
-    return run_until_caught_up(w, trigger)
+    return run_until_caught_up(w.foreachBatch(emit), trigger)
 
 
 def latest_emitted(spark: SparkSession, path: str) -> DataFrame:
