@@ -40,12 +40,3 @@ def typed_field(v: Column, path: str, spark_type: str) -> Column:
         return F.when(kind == F.lit("STRING"), F.try_variant_get(v, path, "string"))
     raise ValueError(f"unsupported field type {spark_type}")
 
-
-def as_text(v: Column, path: str) -> Column:
-    """The value at ``path`` as text whatever its JSON type (strings
-    unquoted, other scalars as written); JSON null and missing give NULL."""
-    raw = F.try_variant_get(v, path, "variant")
-    kind = F.schema_of_variant(raw)
-    return (F.when(kind == F.lit("STRING"), F.try_variant_get(v, path, "string"))
-            .when(kind.isNull() | (kind == F.lit("VOID")), F.lit(None).cast("string"))
-            .otherwise(F.to_json(raw)))

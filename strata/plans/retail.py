@@ -166,7 +166,7 @@ def basket_records(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     j = lines.join(o, lines["l_orderkey"] == o["o_orderkey"], "left")
     return j.select("l_orderkey", F.col("o_custkey").cast("string").alias("user_id"),
                     F.col("o_totalprice").alias("money"),
-                    F.array_join(items, "|").alias("items"),
+                    pack_items(items).alias("items"),
                     F.size("lines").cast("int").alias("n_items"),
                     F.date_format("o_orderdate", "yyyyMMdd").alias("dt"))
 
@@ -186,6 +186,7 @@ def read_basket_log(spark: SparkSession, path: str, month: str | None = None) ->
 
 
 def pack_items(items) -> F.Column:
+    """Items joined by '|' ('' for none)."""
     return F.array_join(items, "|")
 
 
