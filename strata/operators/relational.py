@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import scratch_root
+
 #: Largest dictionary, in rows, that is broadcast to every executor.
 BROADCAST_ROW_LIMIT = 200_000
 
@@ -162,6 +164,7 @@ def number_within(df: DataFrame, key: str, order: Sequence[Column],
     deterministic.  Rows with a NULL key are returned unnumbered.
     """
     spark = df.sparkSession
+    scratch_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pid = "__pid"
     ranged = (df.where(F.col(key).isNotNull())
