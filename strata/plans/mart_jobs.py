@@ -45,6 +45,23 @@ def props_income_serving(spark: SparkSession, base_dir: str,
     return docs.select(*[dst for dst, _ in marts.PROPS_SERVING])
 
 
+VOUCHER_SERVING_COLUMNS = ["gameId", "gameCode", "date", "packageTypeId", "fromAppId",
+                           "fromAppCode", "osType", "recommendRelation", "dt",
+                           "relateGameId", "relateGameCode", "packageTypeName", "count"]
+
+
+def voucher_spend_serving(spark: SparkSession, base_dir: str,
+                          window: DayWindow = MART_WINDOW) -> DataFrame:
+    """The voucher mart's detail documents for the window, read back from
+    the serving store: serving names, -1 for missing ids, '' for missing
+    text (a single space for the source app code), 0 for missing counts."""
+    t = Tables(spark, base_dir)
+    store = DocumentStore(spark)
+    marts.run_mart("voucher_spend", t, window, Warehouse(spark), store)
+    docs = store.read("voucher.detail").where(window.has_text("dt"))
+    return docs.select(*VOUCHER_SERVING_COLUMNS)
+
+
 def voucher_spend_detail(spark: SparkSession, base_dir: str,
                          window: DayWindow = MART_WINDOW) -> DataFrame:
     return _run(spark, base_dir, "voucher_spend", window).detail

@@ -733,3 +733,15 @@ CASH_REWARD_SPEND_BRIEF_SQL = _brief_sql(CASH_REWARD_SPEND_DETAIL_SQL, REWARD_CO
 COMMON_PROPS_SPEND_DETAIL_SQL = _reward_sql("is_common = 1", COMMON_PROPS_SCALE)
 COMMON_PROPS_SPEND_BRIEF_SQL = _brief_sql(COMMON_PROPS_SPEND_DETAIL_SQL, REWARD_COLUMNS,
                                           ["item_amount"])
+
+VOUCHER_SPEND_SERVING_SQL = f"""
+SELECT game_id AS gameId, CASE WHEN game_code IS NULL OR game_code = '' THEN '' ELSE game_code END AS gameCode,
+       date, coalesce(package_type, -1) AS packageTypeId, coalesce(from_app_id, -1) AS fromAppId,
+       CASE WHEN from_app_code IS NULL OR from_app_code = '' THEN ' ' ELSE from_app_code END AS fromAppCode,
+       coalesce(os_type, -1) AS osType, recom_game_relation AS recommendRelation, dt,
+       recom_game_id AS relateGameId, recom_game_code AS relateGameCode,
+       CASE WHEN package_type_name IS NULL OR package_type_name = '' THEN ''
+            ELSE package_type_name END AS packageTypeName,
+       coalesce(giftcoupon_amount, 0) AS count
+FROM ({VOUCHER_SPEND_DETAIL_SQL}) d
+"""

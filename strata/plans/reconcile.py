@@ -316,6 +316,12 @@ def alerts(report: DataFrame) -> DataFrame:
     return report.where(F.col("status") != F.lit("ok"))
 
 
+def reconcile_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The days of the daily room-entry check that are not 'ok': drift
+    above the tolerance, or no ledger count at all."""
+    return alerts(reconcile_daily_job(spark, base_dir))
+
+
 # ---------------------------------------------------------------------------
 # The checks stated in DuckDB SQL over the raw tables, used by the tests.
 # ---------------------------------------------------------------------------
@@ -384,6 +390,7 @@ FROM l LEFT JOIN (SELECT dt, count(*) AS n FROM {table} GROUP BY dt) wh ON wh.dt
 
 RECONCILE_DAILY_SQL = _daily_sql("room_activity", "room_activity", DAILY_CHECK_WINDOW)
 RECONCILE_MONTH_TO_DATE_SQL = _month_sql("pay_orders", "pay_orders", MONTH_CHECK_DAYS)
+RECONCILE_ALERTS_SQL = f"SELECT * FROM ({RECONCILE_DAILY_SQL}) r WHERE status <> 'ok'"
 RECONCILE_DIRECT_SQL = f"""
 SELECT c.day, CAST(coalesce(wh.n, 0) AS BIGINT) AS warehouse_count, c.count AS source_count,
        CAST(coalesce(wh.n, 0) - c.count AS BIGINT) AS difference

@@ -15,6 +15,7 @@ CASES = [
     (reconcile.reconcile_month_to_date_job, reconcile.RECONCILE_MONTH_TO_DATE_SQL),
     (reconcile.reconcile_direct_job, reconcile.RECONCILE_DIRECT_SQL),
     (reconcile.reconcile_manifest_job, reconcile.RECONCILE_MANIFEST_SQL),
+    (reconcile.reconcile_alerts_job, reconcile.RECONCILE_ALERTS_SQL),
     (retail.new_users_report_job, retail.NEW_USERS_REPORT_SQL),
     (retail.daily_sales_report_job, retail.DAILY_SALES_REPORT_SQL),
     (retail.category_share_job, retail.CATEGORY_SHARE_SQL),
