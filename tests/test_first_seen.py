@@ -44,3 +44,24 @@ def test_room_table_independent_of_windows(spark, sf_dir):
     one = first_seen.first_room_activity_job(spark, sf_dir, (DayWindow("20240301", "20240610"),))
     two = first_seen.first_room_activity_job(spark, sf_dir)
     assert sorted(map(repr, one.collect())) == sorted(map(repr, two.collect()))
+
+
+def test_base_day_by_day_equals_one_window(spark, sf_dir):
+    """Readers take the least instant per key; built day by day or in one
+    window, every key (NULL matching '') ends with the same least instant."""
+    from pyspark.sql import functions as F
+    t = Tables(spark, sf_dir)
+    week = DayWindow("20240310", "20240317")
+    daily, whole = Warehouse(spark), Warehouse(spark)
+    for day in week.days():
+        nxt = DayWindow(day, str(int(day) + 1))
+        by_day = first_seen.run_first_login_base(t.login_detail, nxt, daily)
+    at_once = first_seen.run_first_login_base(t.login_detail, week, whole)
+
+    def least(df):
+        key = [F.coalesce(F.col(c), F.lit("")).alias(c) if c in first_seen.LOGIN_TEXT_KEY
+               else F.col(c) for c in first_seen.LOGIN_KEY]
+        return sorted(map(repr, df.select(*key, "datetimes").groupBy(*first_seen.LOGIN_KEY)
+                          .agg(F.min("datetimes")).collect()))
+
+    assert least(by_day) == least(at_once)
