@@ -87,14 +87,15 @@ def recommend_one_item(orders: DataFrame, lineitem: DataFrame,
     shared = (pairs.where(earlier)
               .groupBy(F.col("a").alias("b_k"), F.col("b").alias("e_k"))
               .agg(F.count(F.lit(1)).alias("shared")))
-    e_size = bp.groupBy(F.col("k").alias("e_k")).agg(F.count(F.lit(1)).alias("e_size"))
-    eligible = shared.join(e_size, "e_k").where(F.col("shared") < F.col("e_size"))
-    best = eligible.groupBy("b_k").agg(F.max("shared").alias("best"))
-    top = eligible.join(best, "b_k").where(F.col("shared") == F.col("best")).select("b_k", "e_k")
-    pooled = top.join(bp.select(F.col("k").alias("e_k"), "part"), "e_k")
-    lacking = pooled.join(bp.select(F.col("k").alias("b_k"), "part"), ["b_k", "part"],
-                          "left_anti")
-    picked = lacking.groupBy("b_k").agg(F.max("part").alias("part"))
+    # An earlier basket is eligible exactly when it holds a part the basket
+    # lacks, so pairing each overlap with those parts and taking the
+    # greatest (shared, part) per basket picks the best overlap and the
+    # largest part pooled over its ties in one aggregation.
+    offered = shared.join(bp.select(F.col("k").alias("e_k"), "part"), "e_k")
+    lacking = offered.join(bp.select(F.col("k").alias("b_k"), "part"), ["b_k", "part"],
+                           "left_anti")
+    picked = (lacking.groupBy("b_k").agg(F.max(F.struct("shared", "part")).alias("best"))
+              .select("b_k", F.col("best.part").alias("part")))
     holds_default = (bp.where(F.col("part") == F.lit(default_part))
                      .select(F.col("k").alias("hk")).distinct())
     allb = baskets.select(F.col("o_orderkey"))
