@@ -745,3 +745,30 @@ SELECT game_id AS gameId, CASE WHEN game_code IS NULL OR game_code = '' THEN ''
        coalesce(giftcoupon_amount, 0) AS count
 FROM ({VOUCHER_SPEND_DETAIL_SQL}) d
 """
+
+_AUDIT_SOURCES = {
+    "props_income": (PROPS_INCOME_DETAIL_SQL, PROPS_INCOME_BRIEF_SQL),
+    "silver_flow": (SILVER_FLOW_DETAIL_SQL, SILVER_FLOW_BRIEF_SQL),
+    "cash_reward_spend": (CASH_REWARD_SPEND_DETAIL_SQL, CASH_REWARD_SPEND_BRIEF_SQL),
+    "common_props_spend": (COMMON_PROPS_SPEND_DETAIL_SQL, COMMON_PROPS_SPEND_BRIEF_SQL),
+    "coupon_spend": (COUPON_SPEND_DETAIL_SQL, COUPON_SPEND_BRIEF_SQL),
+    "voucher_spend": (VOUCHER_SPEND_DETAIL_SQL, VOUCHER_SPEND_BRIEF_SQL),
+}
+
+
+def _audit_sql(mart: str, measure: str) -> str:
+    detail, brief = _AUDIT_SOURCES[mart]
+    d = f"({detail})"
+    return f"""
+SELECT '{mart}' AS mart, '{measure}' AS measure, 'mirror' AS "check",
+       CAST(coalesce((SELECT sum({measure}) FROM {d} x WHERE recom_game_relation = 2), 0) AS BIGINT) AS left_value,
+       CAST(coalesce((SELECT sum({measure}) FROM {d} x WHERE recom_game_relation = 3), 0) AS BIGINT) AS right_value
+UNION ALL
+SELECT '{mart}', '{measure}', 'brief',
+       CAST(coalesce((SELECT sum({measure}) FROM ({brief}) y), 0) AS BIGINT),
+       CAST(coalesce((SELECT sum({measure}) FROM {d} x), 0) AS BIGINT)"""
+
+
+MART_CONSISTENCY_AUDIT_SQL = (
+    "SELECT *, left_value = right_value AS holds FROM ("
+    + " UNION ALL ".join(f"({_audit_sql(m, x)})" for m, x in AUDIT_MEASURES) + ") a")

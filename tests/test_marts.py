@@ -23,6 +23,7 @@ CASES = [
     ("cash_reward_spend_brief", marts.CASH_REWARD_SPEND_BRIEF_SQL),
     ("common_props_spend_detail", marts.COMMON_PROPS_SPEND_DETAIL_SQL),
     ("common_props_spend_brief", marts.COMMON_PROPS_SPEND_BRIEF_SQL),
+    ("mart_consistency_audit", marts.MART_CONSISTENCY_AUDIT_SQL),
 ]
 
 
