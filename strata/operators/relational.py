@@ -78,7 +78,7 @@ def mirror_referrals(df: DataFrame, relation: str = "recom_game_relation",
 
 def null_safe_anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``left`` whose key is absent from ``right``; NULL matches NULL."""
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys]).distinct()
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys])
     cond = [left[k].eqNullSafe(r[f"__r_{k}"]) for k in keys]
     return left.join(r, on=cond, how="left_anti")
 
