@@ -16,11 +16,17 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "strata") -> SparkSession:
-    """A session configured the way the jobs expect: AQE on, UI off."""
+                  app_name: str = "strata", driver_memory: str = "8g") -> SparkSession:
+    """A session configured the way the jobs expect: AQE on, UI off.
+
+    ``driver_memory`` matters in local mode, where the driver JVM also runs
+    every task; JVM log lines go to stderr so stdout carries only results.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
+        .config("spark.driver.extraJavaOptions", "-Xlog:disable -Xlog:all=warning:stderr")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
