@@ -65,6 +65,8 @@ def people_sql(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parque
 
 
 PEOPLE_CSV_SCHEMA = "name string, age int, dt string"
+#: Written for NULL so that an empty name reads back as '' rather than NULL.
+CSV_NULL = "\\N"
 
 
 def people_to_csv(stream: DataFrame, path: str, checkpoint: str, day: str = PEOPLE_DAY,
@@ -73,10 +75,17 @@ def people_to_csv(stream: DataFrame, path: str, checkpoint: str, day: str = PEOP
     rows = (logs.decode_people(topic_of(stream, logs.PEOPLE_TOPIC))
             .select("name", "age", F.lit(day).alias("dt")))
     w = (rows.writeStream.format("csv").partitionBy("dt").option("path", path)
+         .option("nullValue", CSV_NULL)
          .option("checkpointLocation", checkpoint).outputMode("append"))
     return run_until_caught_up(w, trigger)
 
 
+def read_people_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Person records landed by :func:`people_to_csv`, ``dt`` from the folder."""
+    return (spark.read.schema(PEOPLE_CSV_SCHEMA).option("basePath", path)
+            .option("nullValue", CSV_NULL).csv(path))
+
+
 def chat_words(stream: DataFrame) -> DataFrame:
     lines = topic_of(stream, logs.CHAT_TOPIC).select(F.col("value").cast("string").alias("line"))
     return lines.select(F.explode(split_on_space(F.col("line"))).alias("word"))
@@ -167,8 +176,7 @@ def people_stream_sql_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def people_stream_to_csv_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = fresh_folder(spark, "people-csv")
     people_to_csv(_stream(spark, base_dir), f"{root}/out", f"{root}/checkpoint")
-    return (spark.read.schema(PEOPLE_CSV_SCHEMA).option("basePath", f"{root}/out")
-            .csv(f"{root}/out"))
+    return read_people_csv(spark, f"{root}/out")
 
 
 def running_word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -53,3 +53,17 @@ def test_running_counts_across_batches(spark, tmp_path):
     jobs.running_word_count_table(landed_stream(spark, src, max_files_per_trigger=1), out, ck)
     got = {r.word: r["count"] for r in spark.read.parquet(out).collect()}
     assert got == {"a": 3, "b": 1, "c": 1, "": 1}
+
+
+def test_person_csv_keeps_empty_names_apart_from_missing(spark, tmp_path):
+    import datetime as dt
+    # made-up person records for the test
+    values = ['{"name": "", "age": 1}', '{"age": 2}', '{"name": "a,\\"b\\"", "age": 3}']
+    rows = [("people", 0, i, dt.datetime(2024, 3, 1), None, bytearray(v.encode()))
+            for i, v in enumerate(values)]
+    src = str(tmp_path / "bus")
+    spark.createDataFrame(rows, BUS_SCHEMA).coalesce(1).write.parquet(src)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.people_to_csv(landed_stream(spark, src), out, ck)
+    got = sorted((r.age, r.name, r.dt) for r in jobs.read_people_csv(spark, out).collect())
+    assert got == [(1, "", "20240401"), (2, None, "20240401"), (3, 'a,"b"', "20240401")]
