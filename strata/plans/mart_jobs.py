@@ -62,6 +62,40 @@ def voucher_spend_serving(spark: SparkSession, base_dir: str,
     return docs.select(*VOUCHER_SERVING_COLUMNS)
 
 
+def _serving_documents(spark: SparkSession, base_dir: str, name: str,
+                       window: DayWindow) -> DataFrame:
+    """Publish mart ``name`` for the window and read its detail documents
+    back from the serving store."""
+    spec = marts.MARTS[name]
+    store = DocumentStore(spark)
+    marts.run_mart(name, Tables(spark, base_dir), window, Warehouse(spark), store)
+    return store.read(f"{spec.collection}.detail").where(window.has_text("dt"))
+
+
+def silver_flow_serving(spark: SparkSession, base_dir: str,
+                        window: DayWindow = MART_WINDOW) -> DataFrame:
+    """Silver mart detail documents (collection ``silver``)."""
+    return _serving_documents(spark, base_dir, "silver_flow", window)
+
+
+def coupon_spend_serving(spark: SparkSession, base_dir: str,
+                         window: DayWindow = MART_WINDOW) -> DataFrame:
+    """Coupon mart detail documents (collection ``coupon``)."""
+    return _serving_documents(spark, base_dir, "coupon_spend", window)
+
+
+def cash_reward_spend_serving(spark: SparkSession, base_dir: str,
+                              window: DayWindow = MART_WINDOW) -> DataFrame:
+    """Cash reward mart detail documents (collection ``rmb``)."""
+    return _serving_documents(spark, base_dir, "cash_reward_spend", window)
+
+
+def common_props_spend_serving(spark: SparkSession, base_dir: str,
+                               window: DayWindow = MART_WINDOW) -> DataFrame:
+    """Common prop mart detail documents (collection ``common_prop_cost``)."""
+    return _serving_documents(spark, base_dir, "common_props_spend", window)
+
+
 def voucher_spend_detail(spark: SparkSession, base_dir: str,
                          window: DayWindow = MART_WINDOW) -> DataFrame:
     return _run(spark, base_dir, "voucher_spend", window).detail

@@ -396,7 +396,10 @@ MARTS = {
                             _generic_serving({"silvers": "silver_amount"},
                                              [("operateId", "op_id"),
                                               ("type", "op_type_classified_name"),
-                                              ("operateName", "op_name")])),
+                                              ("operateName", "op_name")]),
+                            _generic_serving({"silvers": "silver_amount"},
+                                             [("operateId", "op_id"),
+                                              ("type", "op_type_classified_name")])),
     "cash_reward_spend": MartSpec("cash_reward_spend", "rmb", ["item_amount"],
                                   _generic_serving({"value": "item_amount"},
                                                    [("itemId", "item_id"),
@@ -771,3 +774,31 @@ SELECT '{mart}', '{measure}', 'brief',
 MART_CONSISTENCY_AUDIT_SQL = (
     "SELECT *, left_value = right_value AS holds FROM ("
     + " UNION ALL ".join(f"({_audit_sql(m, x)})" for m, x in AUDIT_MEASURES) + ") a")
+
+
+def _serving_sql(detail_sql: str, package: str, extra: str, amount: str) -> str:
+    return f"""
+SELECT game_id AS gameId, coalesce(game_code, '') AS gameCode, date,
+       coalesce({package}, -1) AS packageTypeId, coalesce(from_app_id, -1) AS fromAppId,
+       CASE WHEN from_app_code IS NULL OR from_app_code = '' THEN ' ' ELSE from_app_code END AS fromAppCode,
+       coalesce(os_type, -1) AS osType, recom_game_relation AS recommendRelation, dt,
+       recom_game_id AS relateGameId, recom_game_code AS relateGameCode{extra},
+       {amount}
+FROM ({detail_sql}) d
+"""
+
+
+SILVER_FLOW_SERVING_SQL = _serving_sql(
+    SILVER_FLOW_DETAIL_SQL, "package_type",
+    ", coalesce(op_id, -1) AS operateId, op_type_classified_name AS type",
+    "coalesce(silver_amount, 0) AS silvers")
+COUPON_SPEND_SERVING_SQL = _serving_sql(
+    COUPON_SPEND_DETAIL_SQL, "package_type_id", "", "coalesce(amount, 0) AS value")
+_ITEM_SERVING = (", coalesce(item_id, -1) AS itemId, coalesce(item_name, '') AS itemName, "
+                 "coalesce(package_type_name, '') AS packageTypeName")
+CASH_REWARD_SPEND_SERVING_SQL = _serving_sql(
+    CASH_REWARD_SPEND_DETAIL_SQL, "package_type", _ITEM_SERVING,
+    "coalesce(item_amount, 0) AS value")
+COMMON_PROPS_SPEND_SERVING_SQL = _serving_sql(
+    COMMON_PROPS_SPEND_DETAIL_SQL, "package_type", _ITEM_SERVING,
+    "coalesce(item_amount, 0) AS silvers")

@@ -19,6 +19,10 @@ CASES = [
     ("props_income_brief", marts.PROPS_INCOME_BRIEF_SQL),
     ("props_income_serving", marts.PROPS_INCOME_SERVING_SQL),
     ("voucher_spend_serving", marts.VOUCHER_SPEND_SERVING_SQL),
+    ("silver_flow_serving", marts.SILVER_FLOW_SERVING_SQL),
+    ("coupon_spend_serving", marts.COUPON_SPEND_SERVING_SQL),
+    ("cash_reward_spend_serving", marts.CASH_REWARD_SPEND_SERVING_SQL),
+    ("common_props_spend_serving", marts.COMMON_PROPS_SPEND_SERVING_SQL),
     ("cash_reward_spend_detail", marts.CASH_REWARD_SPEND_DETAIL_SQL),
     ("cash_reward_spend_brief", marts.CASH_REWARD_SPEND_BRIEF_SQL),
     ("common_props_spend_detail", marts.COMMON_PROPS_SPEND_DETAIL_SQL),
