@@ -80,3 +80,28 @@ def test_timestamp_conversions(spark):
         dates.parse_timestamp(F.lit("2024-03-01 10:00:00"), "yyyy-MM-dd HH:mm:ss"),
         dates.parse_timestamp("t", "yyyy-MM-dd HH:mm:ss")).alias("e")).first()
     assert r2.e == 5
+
+
+def test_static_partition_insert_touches_only_its_partition(spark):
+    from strata.plans import loads
+    from strata.sources.warehouse import Warehouse
+    wh = Warehouse(spark)
+    old = spark.createDataFrame([("Ann", 40, "20240331")], "name string, age int, date string")
+    wh.overwrite(old, "people_lines", ["date"])
+    # made-up text records for the test
+    lines = spark.createDataFrame([("  Bo   7 ",), ("Cy x",), ("Di",)], "line string")
+    out = loads.load_people_lines(wh, lines, "people_lines", "date", "20240401")
+    got = sorted((r.date, r.name, r.age) for r in out.collect())
+    assert got == [("20240331", "Ann", 40), ("20240401", "Bo", 7), ("20240401", "Cy", None),
+                   ("20240401", "Di", None)]
+
+
+def test_store_window_replacement_covers_numeric_days(spark):
+    from strata.functions.dates import DayWindow
+    from strata.sources.documents import DocumentStore
+    store = DocumentStore(spark)
+    first = spark.createDataFrame([(1, 20240401), (2, 20240420)], "id int, dt int")
+    store.replace_range(first, "c.detail", DayWindow("20240401", "20240421"))
+    again = spark.createDataFrame([(3, "20240401")], "id int, dt string")
+    out = store.replace_range(again, "c.detail", DayWindow("20240401", "20240402"))
+    assert sorted((r.id, r.dt) for r in out.collect()) == [(2, "20240420"), (3, "20240401")]
