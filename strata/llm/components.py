@@ -1,0 +1,42 @@
+"""Connected components of a graph of ids, without leaving Spark."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from strata.session import fresh_folder
+
+
+def connected(edges: DataFrame, most_rounds: int = 60) -> DataFrame:
+    """``id, root`` for each id in ``edges`` (``a``, ``b``), where ``root`` is
+    the smallest id of its component.
+
+    In each round every id takes the smallest root among its neighbours' and
+    then its root's root, so long chains shrink quickly.  The rounds' results
+    are written to the shared folder, and rounds end when no root changes.
+    """
+    spark = edges.sparkSession
+
+    def stored(df: DataFrame) -> DataFrame:
+        folder = fresh_folder(spark, "components")
+        df.write.parquet(folder)
+        return spark.read.parquet(folder)
+
+    both = stored(edges.where("a <> b").select("a", "b").union(
+        edges.where("a <> b").select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    roots = stored(both.groupBy(F.col("a").alias("id")).agg(
+        F.least(F.min("b"), F.first("a")).alias("root")))
+    for _ in range(most_rounds):
+        near = (both.join(roots, F.col("b") == F.col("id")).groupBy(F.col("a").alias("near"))
+                .agg(F.min("root").alias("least")))
+        taken = roots.join(near, F.col("id") == F.col("near")).select(
+            "id", "root", F.least("root", "least").alias("next"))
+        above = roots.select(F.col("id").alias("up"), F.col("root").alias("top"))
+        moved = stored(taken.join(above, F.col("next") == F.col("up"), "left").select(
+            "id", F.least("next", "top").alias("root"), (F.least("next", "top") != F.col("root"))
+            .alias("changed")))
+        roots = moved.select("id", "root")
+        if moved.where("changed").isEmpty():
+            return roots
+    raise RuntimeError(f"components did not settle in {most_rounds} rounds")

@@ -1,0 +1,46 @@
+"""Joins on keys of which one may hold a large part of all rows, and a
+fixed-size filter that keeps long texts out of shuffles."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Slots of 64 bits in an id filter: 4 MB when all are in use.
+FILTER_SLOTS = 1 << 18
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` to a ``summary`` that has one row for each ``key``.
+
+    A summary made by grouping is already partitioned by the key, and Spark
+    then can't split the partition of a hot key.  Deriving the key anew makes
+    both sides exchange their rows for the join, which lets adaptive execution
+    split the side that is skewed.
+    """
+    kind = dict(summary.dtypes)[key]
+    fresh = (F.concat(F.col(key), F.lit("").cast(kind)) if kind in ("string", "binary")
+             else F.col(key).bitwiseXOR(F.lit(0).cast(kind)))
+    right = summary.select(fresh.alias("__key"), *[c for c in summary.columns if c != key])
+    return rows.join(right, F.col(key) == F.col("__key"), how).drop("__key")
+
+
+def _slot_and_bit(key: Column) -> tuple[Column, Column]:
+    h = F.xxhash64(key)
+    return (F.pmod(h, F.lit(FILTER_SLOTS)).cast("int"),
+            F.pmod(F.shiftright(h, 32), F.lit(64)).cast("int"))
+
+
+def likely_in(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``ids``, and perhaps a few others.
+
+    The ids are folded into at most ``FILTER_SLOTS`` words of 64 bits, whatever
+    their number, so the broadcast is bounded.  Use it before an exact join
+    when the rows carry texts: rows without a partner then aren't shuffled.
+    """
+    slot, bit = _slot_and_bit(F.col(key))
+    words = ids.select(slot.alias("__slot"), bit.alias("__bit")).groupBy("__slot").agg(
+        F.bit_or(F.expr("shiftleft(1L, __bit)")).alias("__word"))
+    slot, bit = _slot_and_bit(rows[key])
+    held = rows.join(F.broadcast(words), slot == F.col("__slot"), "inner")
+    return held.where(F.getbit("__word", bit) == 1).drop("__slot", "__word")
