@@ -5,6 +5,15 @@ from __future__ import annotations
 import numpy as np
 
 
+def _joined(a: np.ndarray, b: np.ndarray, symbols: int, times: int) -> np.ndarray:
+    """Pairs of symbols as numbers in the same order, which can be multiplied by
+    ``times`` without overflow."""
+    pairs = a * symbols + b
+    if symbols * symbols * times < 1 << 63:
+        return pairs
+    return np.unique(pairs, return_inverse=True)[1]
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Starts of the suffixes of ``text`` (integers from 1 on) in sorted order.
 
@@ -21,8 +30,9 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     ones = np.arange(1, n + (n % 3 == 1), 3)
     twos = np.arange(2, n, 3)
     sample = np.concatenate([ones, twos])
-    _, pair = np.unique(s[sample] * (int(s.max()) + 1) + s[sample + 1], return_inverse=True)
-    kinds, names = np.unique(pair * (int(s.max()) + 1) + s[sample + 2], return_inverse=True)
+    symbols = int(s.max()) + 1
+    names = _joined(s[sample], s[sample + 1], symbols, symbols)
+    kinds, names = np.unique(names * symbols + s[sample + 2], return_inverse=True)
     if len(kinds) < len(sample):
         order = sample[suffix_array(names + 1)]
     else:
@@ -36,9 +46,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     one, two = order[order % 3 == 1], order[order % 3 == 2]
     # the sorted suffixes of each kind are also sorted by the keys compared here
     before = np.searchsorted(s[one] * base + rank[one + 1], s[zeros] * base + rank[zeros + 1])
-    _, heads = np.unique(np.concatenate([s[two] * (int(s.max()) + 1) + s[two + 1],
-                                         s[zeros] * (int(s.max()) + 1) + s[zeros + 1]]),
-                         return_inverse=True)
+    both = np.concatenate([two, zeros])
+    heads = _joined(s[both], s[both + 1], symbols, base)
     before += np.searchsorted(heads[:len(two)] * base + rank[two + 2],
                               heads[len(two):] * base + rank[zeros + 2])
     out = np.empty(n, np.int64)
