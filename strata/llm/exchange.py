@@ -60,6 +60,6 @@ def in_buckets(docs: DataFrame, buckets: int) -> DataFrame:
         .alias("bucket"), "id", "text")
 
 
-def bucket_count(docs: DataFrame, for_each: int = 8) -> int:
+def bucket_count(docs: DataFrame, for_each: int) -> int:
     """An odd number of buckets, ``for_each`` for every shuffle partition."""
     return for_each * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1

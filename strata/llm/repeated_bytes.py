@@ -198,7 +198,7 @@ def without_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     lose what any of them has to lose.
     """
     spark = docs.sparkSession
-    buckets = bucket_count(docs)
+    buckets = bucket_count(docs, 8)
     texts = in_buckets(docs, buckets)
     marked = (texts.select("id", "text")
               .mapInArrow(_spread(buckets, length),

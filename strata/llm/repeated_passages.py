@@ -11,6 +11,11 @@ the words themselves.
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
+from collections import Counter
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -118,31 +123,46 @@ def _passages(n: int):
 
 
 class PassageAutomaton:
-    """Finds every window of ``n`` words of the passages given to it."""
+    """Finds every window of ``n`` words of the passages given to it.
+
+    Each word becomes two characters, one from either of two alphabets.  Nodes
+    then have few children, among which the automaton searches one by one, and
+    matches can't begin within a word.
+    """
+
+    UNKNOWN = "\0\0"
 
     def __init__(self, passages: list[tuple[int, bytes]], n: int):
         import ahocorasick
-        self.n = n
-        self.numbers: dict[bytes, int] = {}
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        self.size = 2 * n
         # the earliest document comes last, and its id stays
-        for owner, passage in sorted(passages, reverse=True):
-            word = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in passage.split()]
-            for k in range(len(word) - n + 1):
-                self.automaton.add_word(tuple(word[k:k + n]), owner)
+        split = [(owner, p.split()) for owner, p in sorted(passages, reverse=True)]
+        counts = Counter(chain.from_iterable(p for _, p in split))
+        base = math.isqrt(len(counts)) + 1
+        self.codes = {w: chr(256 + k // base) + chr(257 + base + k % base)
+                      for k, (w, _) in enumerate(counts.most_common())}
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        owners = sorted({owner for owner, _ in split})
+        number = {owner: k for k, owner in enumerate(owners)}
+        self.owners = owners
+        for owner, p in split:
+            code, k = "".join(map(self.codes.__getitem__, p)), number[owner]
+            for at in range(0, len(code) - self.size + 1, 2):
+                self.automaton.add_word(code[at:at + self.size], k)
         self.automaton.make_automaton()
 
     def covered(self, doc_id: int, text_words: list[bytes]) -> list[tuple[int, int]]:
         """Word ranges that a window of an earlier document covers."""
         spans: list[tuple[int, int]] = []
-        get = self.numbers.get
-        for end, owner in self.automaton.iter(tuple([get(w, 0) for w in text_words])):
-            if owner < doc_id:
-                start = end + 1 - self.n
+        get, unknown = self.codes.get, self.UNKNOWN
+        earlier = bisect_left(self.owners, doc_id)
+        for end, owner in self.automaton.iter("".join([get(w, unknown) for w in text_words])):
+            if owner < earlier:
+                start, end = (end + 1 - self.size) // 2, (end + 1) // 2
                 if spans and start <= spans[-1][1]:
-                    spans[-1] = (spans[-1][0], end + 1)
+                    spans[-1] = (spans[-1][0], end)
                 else:
-                    spans.append((start, end + 1))
+                    spans.append((start, end))
         return spans
 
 
@@ -176,10 +196,10 @@ def without_repeated_passages(docs: DataFrame, n: int = WINDOW) -> DataFrame:
     on the input.  A NULL text has no words, a NULL ``doc_id`` comes after all
     others, and rows with the same ``doc_id`` don't remove each other's words.
     """
-    buckets = bucket_count(docs)
+    buckets, shards = bucket_count(docs, 4), bucket_count(docs, 1)
     texts = in_buckets(docs, buckets)
     wanted = (texts.select("id", "text")
-              .mapInArrow(_spread_windows(buckets, n), "shard int, keys binary, ids binary")
+              .mapInArrow(_spread_windows(shards, n), "shard int, keys binary, ids binary")
               .groupBy("shard").applyInArrow(
                   _recurring(buckets), "bucket int, owners binary, keys binary, dests binary"))
     passages = wanted.groupBy("bucket").cogroup(texts.groupBy("bucket")).applyInArrow(
