@@ -78,10 +78,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], size: float,
             sums = fitted.groupBy(trait).agg(F.sum("weight").alias("sum"))
             factors = sums.join(shares, trait).select(
                 trait, (F.col("share") * F.lit(size) / F.col("sum")).alias("factor"))
-            fitted = fitted.join(factors, trait).withColumn(
+            fitted = _stored(fitted.join(factors, trait).withColumn(
                 "weight", F.least(F.col("weight") * F.col("factor"), F.col("tokens"))
-            ).drop("factor")
-        fitted = _stored(fitted)
+            ).drop("factor"))
         change = F.max(F.abs(F.col("weight") - F.col("before")) / F.col("tokens"))
         if (fitted.agg(change).first()[0] or 0.0) <= tolerance:
             break

@@ -22,7 +22,7 @@ from strata.sources.tables import read_table
 SIZES = (4, 5, 6)
 BUCKETS = 1 << 20
 #: Labelled texts that a classifier is fitted on at most.
-TRAINING_TEXTS = 6000
+TRAINING_TEXTS = 5000
 #: Features with the largest log-count ratios that the regression gets.
 FEATURES = 40_000
 SLICE = 1 << 19
@@ -76,21 +76,23 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, features: int = FEATURES,
     """
     toxic = np.asarray(toxic, np.float64)
     prior = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    flat = np.concatenate([*texts, np.zeros(0, np.int64)]).astype(np.int64)
-    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    if not len(flat) or toxic.min() == toxic.max():
+    if toxic.min() == toxic.max() or not any(len(t) for t in texts):
         return Classifier(np.zeros(0, np.int64), np.zeros(0), float(np.log(prior / (1 - prior))))
-    with_it = np.bincount(flat, toxic[row], BUCKETS)
-    without = np.bincount(flat, minlength=BUCKETS) - with_it
-    ratio = (np.log((with_it + 1) / (toxic.sum() + 2))
-             - np.log((without + 1) / ((1 - toxic).sum() + 2)))
-    ratio[with_it + without < 3] = 0
+    # one text at a time, as all features of all texts would take much memory
+    held = np.zeros((2, BUCKETS), np.int32)
+    for text, label in zip(texts, toxic.astype(int), strict=True):
+        held[label, text] += 1
+    ratio = (np.log((held[1] + 1) / (toxic.sum() + 2))
+             - np.log((held[0] + 1) / ((1 - toxic).sum() + 2)))
+    ratio[held.sum(0) < 3] = 0
     chosen = np.argsort(-np.abs(ratio), kind="stable")[:features]
     chosen = np.sort(chosen[ratio[chosen] != 0])
-    place = np.full(BUCKETS, -1)
+    if not len(chosen):
+        return Classifier(chosen, np.zeros(0), float(np.log(prior / (1 - prior))))
+    place = np.full(BUCKETS, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
-    keep = place[flat] >= 0
-    col, row = place[flat[keep]], row[keep]
+    found = [place[t][place[t] >= 0] for t in texts]
+    col, row = np.concatenate(found), np.repeat(np.arange(len(texts)), [len(f) for f in found])
     x = ratio[chosen][col]
     x /= np.sqrt(max(1.0, np.bincount(row, x * x, len(texts)).mean()))
     weights, bias = np.zeros(len(chosen)), 0.0
