@@ -16,9 +16,16 @@ _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse_object(text: Column) -> Column:
-    """VARIANT of a complete JSON object, else NULL."""
+    """VARIANT of a complete JSON object, else NULL.
+
+    The parser stops after the first value, so text that follows an object
+    would go unnoticed.  It does not inside brackets, and a text that closes
+    them itself fails inside braces.
+    """
     v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    whole = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    return F.when(F.schema_of_variant(v).startswith("OBJECT") & whole, v)
 
 
 def json_path(*names: str) -> str:

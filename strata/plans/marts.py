@@ -347,8 +347,14 @@ def props_income_serving(detail: DataFrame) -> DataFrame:
                      "cash_amount": 0, "silver_amount": 0})
 
 
-def _generic_serving(amounts: dict[str, str], extra: list[tuple[str, str]] = ()):
-    """Serving projection for the other marts (names per collection)."""
+def _generic_serving(amounts: dict[str, str], extra: list[tuple[str, str]] = (),
+                     defaults: bool = False, missing_code: str | None = None):
+    """Serving projection of a mart under its collection's names.
+
+    The income and voucher collections fill missing fields with ``defaults``.
+    The others publish values as they are, but for a NULL source-app code that
+    becomes ``missing_code`` where one is given.
+    """
     def project(df: DataFrame) -> DataFrame:
         base = [("gameId", "game_id"), ("gameCode", "game_code"), ("date", "date"),
                 ("packageTypeId", "package_type_id" if "package_type_id" in df.columns
@@ -359,12 +365,15 @@ def _generic_serving(amounts: dict[str, str], extra: list[tuple[str, str]] = ())
             base += [("relateGameId", "recom_game_id"), ("relateGameCode", "recom_game_code")]
         base += [(dst, src) for dst, src in extra if src in df.columns]
         base += [(dst, src) for dst, src in amounts.items()]
-        text = {c: "" for c in ("game_code", "package_type_name", "item_name", "op_name")
+        if not defaults:
+            return _serving(df, base, {}, {} if missing_code is None
+                            else {"from_app_code": missing_code})
+        text = {c: "" for c in ("game_code", "package_type_name", "goods_name")
                 if c in df.columns}
         if "from_app_code" in df.columns:
             text["from_app_code"] = " "
-        ids = {c: -1 for c in ("package_type", "package_type_id", "from_app_id", "os_type",
-                               "item_id", "op_id") if c in df.columns}
+        ids = {c: -1 for c in ("package_type", "from_app_id", "os_type", "goods_id")
+               if c in df.columns}
         ids.update({src: 0 for src in amounts.values()})
         return _serving(df, base, text, ids)
     return project
@@ -387,11 +396,13 @@ MARTS = {
                              ["cash_amount", "silver_amount"],
                              _generic_serving({"money": "cash_amount", "silvers": "silver_amount"},
                                               [("propId", "goods_id"), ("propName", "goods_name"),
-                                               ("packageTypeName", "package_type_name")]),
+                                               ("packageTypeName", "package_type_name")],
+                                              defaults=True),
                              props_income_serving),
     "voucher_spend": MartSpec("voucher_spend", "voucher", ["giftcoupon_amount"],
                               _generic_serving({"count": "giftcoupon_amount"},
-                                               [("packageTypeName", "package_type_name")])),
+                                               [("packageTypeName", "package_type_name")],
+                                               defaults=True)),
     "silver_flow": MartSpec("silver_flow", "silver", ["silver_amount"],
                             _generic_serving({"silvers": "silver_amount"},
                                              [("operateId", "op_id"),
@@ -404,13 +415,15 @@ MARTS = {
                                   _generic_serving({"value": "item_amount"},
                                                    [("itemId", "item_id"),
                                                     ("itemName", "item_name"),
-                                                    ("packageTypeName", "package_type_name")])),
+                                                    ("packageTypeName", "package_type_name")],
+                                                   missing_code="")),
     "common_props_spend": MartSpec("common_props_spend", "common_prop_cost", ["item_amount"],
                                    _generic_serving({"silvers": "item_amount"},
                                                     [("itemId", "item_id"),
                                                      ("itemName", "item_name"),
                                                      ("packageTypeName",
-                                                      "package_type_name")])),
+                                                      "package_type_name")],
+                                                    missing_code="")),
     "coupon_spend": MartSpec("coupon_spend", "coupon", ["amount"],
                              _generic_serving({"value": "amount"})),
 }
@@ -776,29 +789,27 @@ MART_CONSISTENCY_AUDIT_SQL = (
     + " UNION ALL ".join(f"({_audit_sql(m, x)})" for m, x in AUDIT_MEASURES) + ") a")
 
 
-def _serving_sql(detail_sql: str, package: str, extra: str, amount: str) -> str:
+def _serving_sql(detail_sql: str, package: str, extra: str, amount: str,
+                 code: str = "from_app_code") -> str:
     return f"""
-SELECT game_id AS gameId, coalesce(game_code, '') AS gameCode, date,
-       coalesce({package}, -1) AS packageTypeId, coalesce(from_app_id, -1) AS fromAppId,
-       CASE WHEN from_app_code IS NULL OR from_app_code = '' THEN ' ' ELSE from_app_code END AS fromAppCode,
-       coalesce(os_type, -1) AS osType, recom_game_relation AS recommendRelation, dt,
-       recom_game_id AS relateGameId, recom_game_code AS relateGameCode{extra},
-       {amount}
+SELECT game_id AS gameId, game_code AS gameCode, date, {package} AS packageTypeId,
+       from_app_id AS fromAppId, {code} AS fromAppCode, os_type AS osType,
+       recom_game_relation AS recommendRelation, dt,
+       recom_game_id AS relateGameId, recom_game_code AS relateGameCode{extra}, {amount}
 FROM ({detail_sql}) d
 """
 
 
 SILVER_FLOW_SERVING_SQL = _serving_sql(
     SILVER_FLOW_DETAIL_SQL, "package_type",
-    ", coalesce(op_id, -1) AS operateId, op_type_classified_name AS type",
-    "coalesce(silver_amount, 0) AS silvers")
+    ", op_id AS operateId, op_type_classified_name AS type", "silver_amount AS silvers")
 COUPON_SPEND_SERVING_SQL = _serving_sql(
-    COUPON_SPEND_DETAIL_SQL, "package_type_id", "", "coalesce(amount, 0) AS value")
-_ITEM_SERVING = (", coalesce(item_id, -1) AS itemId, coalesce(item_name, '') AS itemName, "
-                 "coalesce(package_type_name, '') AS packageTypeName")
+    COUPON_SPEND_DETAIL_SQL, "package_type_id", "", "amount AS value")
+_ITEM_SERVING = (", item_id AS itemId, item_name AS itemName, "
+                 "package_type_name AS packageTypeName")
 CASH_REWARD_SPEND_SERVING_SQL = _serving_sql(
     CASH_REWARD_SPEND_DETAIL_SQL, "package_type", _ITEM_SERVING,
-    "coalesce(item_amount, 0) AS value")
+    "item_amount AS value", "coalesce(from_app_code, '')")
 COMMON_PROPS_SPEND_SERVING_SQL = _serving_sql(
     COMMON_PROPS_SPEND_DETAIL_SQL, "package_type", _ITEM_SERVING,
-    "coalesce(item_amount, 0) AS silvers")
+    "item_amount AS silvers", "coalesce(from_app_code, '')")

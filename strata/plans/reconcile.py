@@ -67,9 +67,12 @@ def count_combined_updated(spark: SparkSession, sources: list[DataFrame],
 def count_business_date(spark: SparkSession, docs: DataFrame, window: DayWindow,
                         date_col: str) -> DataFrame:
     """Documents whose integer business date (yyyyMMdd) is each day."""
-    days = (docs.where(window.has_int(date_col))
-            .select(F.to_date(F.col(date_col).cast("string"), "yyyyMMdd").alias("day")))
-    return _count_by_day(days, calendar_spine(spark, window))
+    counts = (docs.where(window.has_int(date_col)).groupBy(F.col(date_col).alias("number"))
+              .agg(F.count(F.lit(1)).alias("count")))
+    days = calendar_spine(spark, window).select(day_text("day").alias("day"))
+    # compared as numbers: an impossible date such as 20240431 equals no day
+    return days.join(counts, F.col("day").cast("int") == F.col("number"), "left").select(
+        "day", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 
 def count_snapshot(docs: DataFrame, dataset: str, day: str) -> DataFrame:

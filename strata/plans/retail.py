@@ -96,11 +96,15 @@ def top_regions(customers: DataFrame, nations: DataFrame, k: int = 10) -> DataFr
 
 def consolidate_order_lines(lineitem: DataFrame, parts: DataFrame,
                             orders: DataFrame) -> DataFrame:
-    """Known-product lines summed per order and product, dated by order."""
-    known = lineitem.join(parts.select("p_partkey"),
-                          lineitem["l_partkey"] == F.col("p_partkey"), "left_semi")
-    agg = known.groupBy("l_orderkey", "l_partkey").agg(
+    """Known-product lines summed per order and product, dated by order.
+
+    Lines are summed first: the exchange for the orders join then follows the
+    product join, so a product with very many lines can be split over tasks.
+    """
+    sums = lineitem.groupBy("l_orderkey", "l_partkey").agg(
         F.sum("l_quantity").alias("quantity"), F.count(F.lit(1)).alias("lines"))
+    agg = sums.join(parts.select("p_partkey"),
+                    sums["l_partkey"] == F.col("p_partkey"), "left_semi")
     dates = orders.select("o_orderkey", F.to_date("o_orderdate").alias("order_date"))
     return (agg.join(dates, agg["l_orderkey"] == dates["o_orderkey"], "left")
             .select("l_orderkey", "l_partkey", "quantity", "lines", "order_date"))
@@ -118,6 +122,20 @@ def price_baskets(lineitem: DataFrame, parts: DataFrame) -> DataFrame:
 MEMBER_RATE = "0.90"
 
 
+def exact_cents(price: F.Column) -> F.Column:
+    """A price rounded half up to cents from the exact value of its double.
+
+    2.675 is stored as slightly less and gives 2.67.  The part after the point
+    is an exact multiple of 2 to the power -52, so whole numbers decide.
+    """
+    size = F.abs(price)
+    scale = 1 << 52
+    part = ((size - F.floor(size)) * F.lit(float(scale))).cast("long")
+    cents = (F.floor(size).cast("decimal(20,0)") * 100
+             + F.shiftright(part * 200 + F.lit(scale), 53))  # divides by 2 * scale
+    return (F.when(price < 0, -cents).otherwise(cents) / 100).cast("decimal(20,2)")
+
+
 def member_discount(orders: DataFrame, rate: str = MEMBER_RATE) -> DataFrame:
     """First order of a customer at full price, later ones at ``rate``.
 
@@ -130,7 +148,7 @@ def member_discount(orders: DataFrame, rate: str = MEMBER_RATE) -> DataFrame:
     order = [F.col("o_orderdate").asc_nulls_first(), F.col("o_orderkey").asc()]
     numbered = number_within(cols, "o_custkey", order, "__seq").unionByName(
         cols.where(F.col("o_custkey").isNull()).withColumn("__seq", F.lit(1)))
-    price = F.round(F.col("o_totalprice").cast("decimal(38,10)"), 2)
+    price = exact_cents(F.col("o_totalprice"))
     charged = F.when(F.col("__seq") == 1, price).otherwise(
         F.round(price * F.lit(rate).cast("decimal(3,2)"), 2))
     return numbered.select("o_orderkey", "o_custkey",
@@ -178,10 +196,11 @@ def write_basket_log(records: DataFrame, path: str) -> None:
 
 def read_basket_log(spark: SparkSession, path: str, month: str | None = None) -> DataFrame:
     """Read basket files back, each record dated by its folder.  With
-    ``month`` only that month's folders are listed.  Items are never NULL,
+    ``month`` only that month's folders are read.  Items are never NULL,
     so an empty field reads back as ''."""
-    reader = spark.read.schema(BASKET_SCHEMA).option("header", False).option("basePath", path)
-    df = reader.csv(f"{path}/dt={month}*" if month else path)
+    df = spark.read.schema(BASKET_SCHEMA).option("header", False).csv(path)
+    if month:
+        df = df.where(F.col("dt").startswith(month))
     return df.withColumn("items", F.coalesce(F.col("items"), F.lit("")))
 
 

@@ -123,13 +123,15 @@ class Warehouse:
                                 window: DayWindow, column: str = "dt") -> DataFrame:
         """Re-runnable window load into a day-partitioned table.
 
-        Drops every day of the window, whether or not new rows arrive for it,
-        then appends ``df`` by ``column``.  Rows dated outside the window are
+        Computes the new rows first, so a load that fails leaves the old ones.
+        Then drops every day of the window, whether or not new rows arrive for
+        it, and appends ``df`` by ``column``.  Rows dated outside the window are
         appended into their own partitions.  Returns the table.
         """
         self.create_empty(table, df, [column])
+        staged = self.stage(df, f"{table}__incoming")
         self.drop_partitions(table, column, window.days())
-        self.append(df, table, [column])
+        self.append(staged, table, [column])
         return self.read(table)
 
     def load_static_partition(self, df: DataFrame, table: str, column: str,
