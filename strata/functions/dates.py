@@ -108,6 +108,25 @@ def local_day_of_epoch_ms(col: str | Column, offset: str = "+08:00") -> Column:
     return F.date_from_unix_date(F.floor(shifted / F.lit(86_400_000)).cast("int"))
 
 
+def epoch_bounds(window: DayWindow, offset: str = "+08:00") -> tuple[int, int]:
+    """The window's first epoch millisecond and the first one after it, at a
+    fixed UTC offset; plain numbers, so a filter on them reaches the scan."""
+    midnight = [(_parse_day(day) - _dt.date(1970, 1, 1)).days * 86_400_000
+                for day in (window.start, window.end)]
+    return midnight[0] - parse_offset_ms(offset), midnight[1] - parse_offset_ms(offset)
+
+
+def wall_clock(date: Column, time: Column) -> Column:
+    """``yyyyMMdd`` and ``HHmmss`` (leading zeros lost) as a timestamp without
+    zone; NULL unless both name a real calendar instant."""
+    instant = F.try_make_timestamp_ntz(
+        (date / 10000).cast("int"), ((date / 100).cast("int") % 100), date % 100,
+        (time / 10000).cast("int"), ((time / 100).cast("int") % 100),
+        (time % 100).cast("decimal(16,6)"))
+    return F.when(date.between(10000101, 99991231) & time.between(0, 235959)
+                  & (time % 100 < 60), instant)
+
+
 def pack_instant(date: str | Column, time: str | Column) -> Column:
     """``yyyyMMdd`` and ``HHmmss`` (leading zeros lost) packed into the
     sortable number ``yyyyMMddHHmmss``; NULL when time has more than six

@@ -15,22 +15,6 @@ from pyspark.sql import functions as F
 
 from strata.session import scratch_root
 
-#: Largest dictionary, in rows, that is broadcast to every executor.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast-hint ``df`` only after checking it is a bounded dictionary.
-
-    Counting a dictionary is one cheap job; above the bound the side is
-    returned unhinted and the join falls back to a shuffle (AQE may still
-    convert it at run time from measured sizes).
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
              values: Sequence[str], name: str = "first",
              where: Column | None = None) -> DataFrame:
@@ -114,8 +98,8 @@ def set_symmetric_difference(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
     return membership(a, b, key).where("in_a <> in_b").select(key)
 
 
-#: Owners per member above which a member's pairs are spread over tasks.
-HOT_MEMBER_OWNERS = 20_000
+#: Owners of one member that a task takes on either side of the pair join.
+HOT_MEMBER_OWNERS = 2_000
 
 
 def co_members(sets: DataFrame, owner: str, member: str, carry: Sequence[str] = (),
@@ -124,27 +108,27 @@ def co_members(sets: DataFrame, owner: str, member: str, carry: Sequence[str] =
     different owners sharing a member: the self-join that pair overlaps are
     counted from.
 
-    A member held by more than ``hot_owners`` owners is split into
-    ``ceil(owners / hot_owners)`` buckets: its left rows go to one bucket by
-    owner hash, its right rows are copied to every bucket.  Each task then
-    emits at most ``hot_owners`` times the member's owners pairs, and only
-    hot members pay for the copies.  The result is the same as the plain
+    A member's pairs form a square of left by right owners.  Both sides are
+    cut into ``ceil(owners / hot_owners)`` parts by owner hash and each cell of
+    the resulting grid is joined on its own, so a cell holds about
+    ``hot_owners`` rows of either side however many owners the member has.
+    Every pair meets in exactly one cell: the result is that of the plain
     self-join.
     """
     owners = sets.groupBy(member).agg(F.count(F.lit(1)).alias("__owners"))
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("__owners") / F.lit(hot_owners))).cast("int")
-    tagged = sets.join(owners, member).withColumn("__buckets", buckets)
-    left = tagged.select(
-        F.col(owner).alias("a"), F.col(member).alias("__m"),
-        F.pmod(F.xxhash64(F.col(owner)), F.col("__buckets").cast("long")).cast("int")
-        .alias("__salt"),
-        *[F.col(c).alias(f"a_{c}") for c in carry])
-    right = tagged.select(
-        F.col(owner).alias("b"), F.col(member).alias("__m2"),
-        F.explode(F.sequence(F.lit(0), F.col("__buckets") - 1)).alias("__salt2"),
-        *[F.col(c).alias(f"b_{c}") for c in carry])
+    parts = F.greatest(F.lit(1), F.ceil(F.col("__owners") / F.lit(hot_owners))).cast("long")
+    tagged = sets.join(owners, member).withColumn("__parts", parts)
+    own = F.pmod(F.xxhash64(F.col(owner)), F.col("__parts"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("__parts") - 1))
+    left = tagged.select(F.col(owner).alias("a"), F.col(member).alias("__m"),
+                         own.alias("__row"), every.alias("__column"),
+                         *[F.col(c).alias(f"a_{c}") for c in carry])
+    right = tagged.select(F.col(owner).alias("b"), F.col(member).alias("__m2"),
+                          every.alias("__row2"), own.alias("__column2"),
+                          *[F.col(c).alias(f"b_{c}") for c in carry])
     joined = left.join(right, (F.col("__m") == F.col("__m2"))
-                       & (F.col("__salt") == F.col("__salt2"))
+                       & (F.col("__row") == F.col("__row2"))
+                       & (F.col("__column") == F.col("__column2"))
                        & (F.col("a") != F.col("b")), "inner")
     return joined.select("a", "b", F.col("__m").alias(member),
                          *[f"a_{c}" for c in carry], *[f"b_{c}" for c in carry])

@@ -1,4 +1,5 @@
-"""Account sets across the login log and the room log.
+"""Account reports: sets across the login log and the room log, games taken up
+and given up, retention of new accounts, and the way to the first room.
 
 The four set operations share one plan: tag each side's distinct non-NULL
 uids, union, and aggregate per uid (one shuffle, map-side combined, so the
@@ -7,14 +8,18 @@ hot load-test account costs nothing extra).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.dates import DayWindow
+from strata.functions.columns import compare_item_sets
+from strata.functions.dates import DayWindow, elapsed_seconds, wall_clock
 from strata.operators import relational as rel
 from strata.sources.tables import Tables
 
+MARCH = DayWindow("20240301", "20240401")
 APRIL = DayWindow("20240401", "20240501")
+#: Days after its first one on which an account's return is looked at.
+RETENTION_DAYS = 30
 
 
 def window_uids(df: DataFrame, window: DayWindow) -> DataFrame:
@@ -44,7 +49,79 @@ def uid_set_symmetric_difference_job(spark: SparkSession, base_dir: str,
     return rel.set_symmetric_difference(*_sides(spark, base_dir, window), "uid")
 
 
-# Account sets stated in DuckDB SQL, used by the tests.
+def real_accounts(df: DataFrame) -> DataFrame:
+    """Rows of a real account: an id of 0 stands for none."""
+    return df.where(F.col("uid") != 0)
+
+
+def account_game_changes(logins: DataFrame, before: DayWindow = MARCH,
+                         after: DayWindow = APRIL) -> DataFrame:
+    """Per account, the games of both windows, of the later one only and of the
+    earlier one only, each sorted.  The sets are combined before the shuffle,
+    so an account costs as much as it has games, not logins."""
+    def games(window: DayWindow) -> F.Column:
+        return F.collect_set(F.when(window.has_int("date"), F.col("game")))
+
+    played = (real_accounts(logins)
+              .where(F.col("game").isNotNull()
+                     & (before.has_int("date") | after.has_int("date")))
+              .groupBy("uid").agg(games(before).alias("old"), games(after).alias("new")))
+    later = compare_item_sets(F.col("old"), F.col("new"))
+    earlier = compare_item_sets(F.col("new"), F.col("old"))
+    return played.select("uid", later["shared"].alias("kept"), later["only_in_b"].alias("gained"),
+                         earlier["only_in_b"].alias("lost"))
+
+
+def new_account_retention(logins: DataFrame, days: int = RETENTION_DAYS) -> DataFrame:
+    """Per day of first logins and per following day, how many of its accounts
+    came back on exactly that day.  Pairs beyond the last day of the log are
+    left out; days on which nobody came back are kept."""
+    day = wall_clock(F.col("date"), F.lit(0)).cast("date")
+    active = (real_accounts(logins).select("uid", day.alias("day")).where("day IS NOT NULL")
+              .groupBy("uid").agg(F.collect_set("day").alias("days"))
+              .select("days", F.array_min("days").alias("first")))
+    cohorts = active.groupBy("first").agg(F.count(F.lit(1)).alias("new_accounts"),
+                                          F.max(F.array_max("days")).alias("last"))
+    # one row for each calendar day: a single partition holds them
+    end = F.max("last").over(Window.partitionBy())
+    grid = (cohorts.withColumn("end", end)
+            .withColumn("day_no", F.explode(F.sequence(F.lit(1), F.lit(days))))
+            .where(F.date_add("first", F.col("day_no")) <= F.col("end")))
+    returned = (active.select("first", F.explode("days").alias("day"))
+                .select("first", F.date_diff("day", "first").alias("day_no"))
+                .where(F.col("day_no").between(1, days))
+                .groupBy("first", "day_no").agg(F.count(F.lit(1)).alias("returned")))
+    back = F.coalesce("returned", F.lit(0)).cast("long")
+    return grid.join(returned, ["first", "day_no"], "left").select(
+        F.date_format("first", "yyyyMMdd").cast("int").alias("first_day"), "day_no",
+        "new_accounts", back.alias("returned"), (back / F.col("new_accounts")).alias("rate"))
+
+
+def room_activation_lag(logins: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Per account that ever logged in, its first login, its first entry into a
+    play-together room (NULL if none) and the seconds between them."""
+    def first(df: DataFrame, name: str) -> DataFrame:
+        return (real_accounts(df).select("uid", wall_clock(F.col("date"), F.col("time")).alias("at"))
+                .where("at IS NOT NULL").groupBy("uid").agg(F.min("at").alias(name)))
+
+    return (first(logins, "first_login").join(first(rooms, "first_room"), "uid", "left")
+            .withColumn("lag_seconds", elapsed_seconds("first_login", "first_room").cast("long")))
+
+
+def account_game_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return account_game_changes(Tables(spark, base_dir).login_detail)
+
+
+def new_account_retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return new_account_retention(Tables(spark, base_dir).login_detail)
+
+
+def room_activation_lag_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return room_activation_lag(t.login_detail, t.room_activity)
+
+
+# The reports stated in DuckDB SQL, used by the tests.
 _A_SQL = ("SELECT DISTINCT uid FROM login_detail "
           "WHERE dt >= '20240401' AND dt < '20240501' AND uid IS NOT NULL")
 _B_SQL = ("SELECT DISTINCT uid FROM room_activity "
@@ -54,3 +131,41 @@ UID_SET_INTERSECT_SQL = f"{_A_SQL} INTERSECT {_B_SQL}"
 UID_SET_EXCEPT_SQL = f"{_A_SQL} EXCEPT {_B_SQL}"
 UID_SET_SYMMETRIC_DIFFERENCE_SQL = (f"({_A_SQL} EXCEPT {_B_SQL}) UNION "
                                     f"({_B_SQL} EXCEPT {_A_SQL})")
+
+ACCOUNT_GAME_CHANGES_SQL = """
+WITH l AS (SELECT DISTINCT uid, game, "date" < 20240401 AS old FROM login_detail
+           WHERE uid <> 0 AND game IS NOT NULL AND "date" >= 20240301 AND "date" < 20240501),
+g AS (SELECT uid, game, bool_or(old) AS o, bool_or(NOT old) AS n FROM l GROUP BY ALL)
+SELECT uid, coalesce(list(game ORDER BY game) FILTER (o AND n), []) AS kept,
+       coalesce(list(game ORDER BY game) FILTER (n AND NOT o), []) AS gained,
+       coalesce(list(game ORDER BY game) FILTER (o AND NOT n), []) AS lost
+FROM g GROUP BY uid
+"""
+
+NEW_ACCOUNT_RETENTION_SQL = """
+WITH l AS (SELECT DISTINCT uid, CAST(try_strptime(CAST("date" AS VARCHAR), '%Y%m%d') AS DATE) AS d
+           FROM login_detail WHERE uid <> 0 AND "date" BETWEEN 10000101 AND 99991231),
+a AS (SELECT uid, min(d) AS f FROM l WHERE d IS NOT NULL GROUP BY uid),
+c AS (SELECT f, count(*) AS n FROM a GROUP BY f),
+g AS (SELECT f, n, CAST(k AS INTEGER) AS k FROM c, range(1, 31) r(k)
+      WHERE f + CAST(k AS INTEGER) <= (SELECT max(d) FROM l))
+SELECT CAST(strftime(g.f, '%Y%m%d') AS INTEGER) AS first_day, g.k AS day_no, g.n AS new_accounts,
+       count(l.uid) AS returned, count(l.uid) / CAST(g.n AS DOUBLE) AS rate
+FROM g LEFT JOIN a ON a.f = g.f LEFT JOIN l ON l.uid = a.uid AND l.d = g.f + g.k
+GROUP BY g.f, g.k, g.n
+"""
+
+
+def _first_instant_sql(table: str) -> str:
+    return f"""SELECT uid, min(try_strptime(CAST("date" AS VARCHAR) || lpad(CAST("time" AS VARCHAR), 6, '0'),
+                       '%Y%m%d%H%M%S')) AS instant
+FROM {table} WHERE uid <> 0 AND "date" BETWEEN 10000101 AND 99991231
+  AND "time" BETWEEN 0 AND 235959 GROUP BY uid HAVING instant IS NOT NULL"""
+
+
+ROOM_ACTIVATION_LAG_SQL = f"""
+SELECT l.uid, l.instant AS first_login, r.instant AS first_room,
+       date_diff('second', l.instant, r.instant) AS lag_seconds
+FROM ({_first_instant_sql("login_detail")}) l
+LEFT JOIN ({_first_instant_sql("room_activity")}) r ON r.uid = l.uid
+"""

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.relational import small_side
 from strata.sources.warehouse import Warehouse
 
 GOODS_PAGE = ("Code int, Data struct<TotalPages: int, PageData: array<struct<"
@@ -150,7 +149,7 @@ HIERARCHY_COLUMNS = ITEM_COLUMNS + [
 def item_hierarchy(items: DataFrame, types: DataFrame) -> DataFrame:
     """Items with their type resolved at levels 3, 2 and 1; an item typed
     at level 2 has NULL level 3, an unknown type leaves all six NULL."""
-    paths = small_side(type_paths(types))
+    paths = type_paths(types)
     j = items.join(paths, items["item_type_id"] == paths["path_type_id"], "left")
     return j.select(*HIERARCHY_COLUMNS)
 

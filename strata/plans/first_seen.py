@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import (DayWindow, instant_date, instant_text,
                                     instant_time, pack_instant, padded_instant)
-from strata.operators.relational import first_by, null_safe_anti, small_side
+from strata.operators.relational import first_by, null_safe_anti, rank_grouped
 from strata.sources.documents import DocumentStore
 from strata.sources.tables import Tables
 from strata.sources.warehouse import Warehouse
@@ -152,6 +152,14 @@ def first_login_bundle_device(base: DataFrame) -> DataFrame:
         *[F.when(known, F.col(f"first.{a}")).alias(a) for a in BUNDLE_ATTRS])
 
 
+def device_attribute_history(base: DataFrame) -> DataFrame:
+    """Every combination of source code, channel, group and app under which a
+    device came to the bundle app or collection package, numbered by first
+    appearance."""
+    ranked = rank_grouped(_bundle_rows(base), ["hardid"], BUNDLE_ATTRS, "datetimes", "seq")
+    return ranked.select("hardid", "seq", *BUNDLE_ATTRS, F.col("datetimes").alias("first_seen"))
+
+
 def first_login_bundle_user(base: DataFrame) -> DataFrame:
     """Per account, the first login to the bundle app or collection package."""
     firsts = first_by(_bundle_rows(base), ["uid"], ["instant"], BUNDLE_ATTRS,
@@ -163,11 +171,10 @@ def first_login_bundle_user(base: DataFrame) -> DataFrame:
 
 
 def _game_class(games: DataFrame, run_type: str, column: str) -> DataFrame:
-    """Distinct ids of one run type, as a bounded broadcast side."""
-    ids = (games.where(F.col("run_type") == F.lit(run_type))
-           .select(F.col(column).alias("__class_id")).where("__class_id IS NOT NULL")
-           .distinct())
-    return small_side(ids)
+    """Distinct ids of one run type."""
+    return (games.where(F.col("run_type") == F.lit(run_type))
+            .select(F.col(column).alias("__class_id")).where("__class_id IS NOT NULL")
+            .distinct())
 
 
 def _flag_class(df: DataFrame, games: DataFrame, run_type: str, game_column: str,
@@ -336,6 +343,11 @@ def first_login_bundle_device_job(spark: SparkSession, base_dir: str) -> DataFra
                     Warehouse(spark), DocumentStore(spark))
 
 
+def device_attribute_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, base = _history(spark, base_dir)
+    return device_attribute_history(base)
+
+
 def first_login_bundle_user_job(spark: SparkSession, base_dir: str) -> DataFrame:
     _, base = _history(spark, base_dir)
     return run_full(first_login_bundle_user(base), "first_login_bundle_user",
@@ -495,6 +507,16 @@ FROM ({_first_sql(f"SELECT * FROM ({_HISTORY_SQL}) b WHERE app = 3003 OR pkgtype
                   ["hardid"], BUNDLE_ATTRS, False)}) x
 """
 
+DEVICE_ATTRIBUTE_HISTORY_SQL = f"""
+WITH c AS (SELECT hardid, fromappcode, channel, "group", app, min(datetimes) AS first_seen
+           FROM ({_HISTORY_SQL}) b WHERE app = 3003 OR pkgtype = 1000 GROUP BY ALL)
+SELECT hardid, row_number() OVER (
+         PARTITION BY hardid ORDER BY first_seen NULLS LAST, fromappcode NULLS FIRST,
+         channel NULLS FIRST, "group" NULLS FIRST, app NULLS FIRST) AS seq,
+       fromappcode, channel, "group", app, first_seen
+FROM c
+"""
+
 FIRST_LOGIN_BUNDLE_USER_SQL = f"""
 SELECT uid, {_date_time()}, fromappcode, channel, "group", app
 FROM ({_first_sql(f"SELECT * FROM ({_HISTORY_SQL}) b WHERE app = 3003 OR pkgtype = 1000",

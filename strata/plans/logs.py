@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import text as tx
+from strata.functions.dates import wall_clock
 from strata.functions.jsonfields import json_path, parse_object, typed_field
 from strata.session import fresh_folder
 from strata.sources.tables import Tables
@@ -73,20 +74,29 @@ def delivery_lag(messages: DataFrame) -> DataFrame:
     """Seconds from the client event (payload date and time, wall clock) to
     the message's bus timestamp, for messages with a valid event instant."""
     d = decode_telemetry(topic(messages, TELEMETRY_TOPIC), keep=("offset", "timestamp"))
-    date, time = F.col("date"), F.col("time")
-    ts = F.try_make_timestamp_ntz(
-        (date / 10000).cast("int"), ((date / 100).cast("int") % 100), date % 100,
-        (time / 10000).cast("int"), ((time / 100).cast("int") % 100),
-        (time % 100).cast("decimal(16,6)"))
-    ok = (date.isNotNull() & time.isNotNull() & (date >= 10000101) & (date <= 99991231)
-          & (time >= 0) & (time <= 235959) & (time % 100 < 60))
-    out = d.select("offset", "timestamp", F.when(ok, ts).alias("event_ts"))
+    out = d.select("offset", "timestamp",
+                   wall_clock(F.col("date"), F.col("time")).alias("event_ts"))
     lag = F.timestamp_diff("SECOND", F.col("event_ts"),
                            F.col("timestamp").cast("timestamp_ntz"))
     return out.where(F.col("event_ts").isNotNull()).select(
         "offset", "event_ts", lag.cast("long").alias("lag_seconds"))
 
 
+def crash_rates(messages: DataFrame) -> DataFrame:
+    """Per client hour and operating system, telemetry messages and how many
+    of them report a crash; messages without a valid event instant are left
+    out, redelivered ones count again.  Works on a table and on a stream."""
+    date, time = F.col("date"), F.col("time")
+    whole_hour = time - time % 10000
+    events = (decode_telemetry(topic(messages, TELEMETRY_TOPIC))
+              .where(wall_clock(date, time).isNotNull())
+              .select(wall_clock(date, whole_hour).alias("hour"), "os_factory",
+                      F.coalesce(F.col("event") == "crash", F.lit(False)).alias("crashed")))
+    counted = events.groupBy("hour", "os_factory").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if("crashed").alias("crashes"))
+    return counted.withColumn("crash_rate", F.col("crashes") / F.col("messages"))
+
+
 def percent_ok(field: str) -> F.Column:
     value = typed_field(F.col("__v"), json_path(field), "bigint")
     return F.coalesce(value.between(0, 100), F.lit(False))
@@ -332,3 +342,14 @@ SELECT "offset", parsed, parsed AND cpu AS cpu_percent_ok, parsed AND mem AS mem
 FROM (SELECT "offset", t IS NOT NULL AS parsed, {_percent_ok_sql('cpu-percent')} AS cpu,
              {_percent_ok_sql('mem-percent')} AS mem
       FROM ({_object_sql(TELEMETRY_TOPIC, '"offset", ')}) m) x"""
+
+CLIENT_CRASH_RATE_SQL = f"""
+WITH m AS (SELECT try_strptime(lpad(CAST("date" AS VARCHAR), 8, '0')
+                               || lpad(CAST("time" AS VARCHAR), 6, '0'), '%Y%m%d%H%M%S') AS ts,
+                  os_factory, event
+           FROM ({CLIENT_LOG_INGEST_SQL}) t WHERE "date" >= 10000101 AND "time" BETWEEN 0 AND 235959)
+SELECT date_trunc('hour', ts) AS hour, os_factory, count(*) AS messages,
+       count(*) FILTER (event = 'crash') AS crashes,
+       count(*) FILTER (event = 'crash') / CAST(count(*) AS DOUBLE) AS crash_rate
+FROM m WHERE ts IS NOT NULL GROUP BY ALL
+"""

@@ -162,3 +162,12 @@ def mart_consistency_audit(spark: SparkSession, base_dir: str,
         detail = marts.build_detail(name, t, window)
         outputs[name] = marts.MartOutput(detail, marts.roll_up(detail, spec.amounts))
     return marts.mart_consistency_audit(outputs)
+
+
+def game_daily_balance(spark: SparkSession, base_dir: str,
+                       window: DayWindow = MART_WINDOW) -> DataFrame:
+    """Prop income and giveaways per game and day, from five marts in one plan."""
+    t = Tables(spark, base_dir)
+    names = {mart for mart, _ in marts.BALANCE_AMOUNTS.values()}
+    return marts.game_daily_balance({n: marts.build_detail(n, t, window) for n in names},
+                                    t.game_catalog)

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import fill_blanks, fill_nulls, force_package_for_ios, not_blank
 from strata.functions.dates import DayWindow
-from strata.operators.relational import mirror_referrals, small_side
+from strata.operators.relational import mirror_referrals
 from strata.plans import dimensions
 from strata.sources.documents import DocumentStore
 from strata.sources.warehouse import Warehouse
@@ -79,7 +79,7 @@ def package_labels(enums: DataFrame) -> DataFrame:
 def with_package_name(df: DataFrame, enums: DataFrame, package_col: str,
                       default: str | None = None) -> DataFrame:
     """Left lookup of the package label; unmatched rows keep ``default``."""
-    labels = small_side(package_labels(enums))
+    labels = package_labels(enums)
     out = df.join(labels, df[package_col] == labels["__pkg_key"], "left").drop("__pkg_key")
     if default is not None:
         out = out.withColumn("package_type_name",
@@ -152,7 +152,7 @@ def props_income_sources(sales: DataFrame, payments: DataFrame, goods: DataFrame
                          window: DayWindow) -> DataFrame:
     """Mall sales and direct payments of props, pre-summed per key and
     ``dt``; the rows the job stages before building the mart."""
-    props = small_side(props_goods(goods))
+    props = props_goods(goods)
     s = (sales.where(window.has_text("dt") & window.has_int("date")
                      & F.col("currencytype").isin(CASH_CURRENCY, SILVER_CURRENCY))
          .join(props, F.col("goodsid") == props["goods_id"], "inner")
@@ -244,7 +244,7 @@ REWARD_COLUMNS = ["game_id", "game_code", "date", "item_id", "item_name", "packa
 
 def _reward_spend(rewards: DataFrame, items: DataFrame, enums: DataFrame,
                   window: DayWindow, scale: int) -> DataFrame:
-    catalog = small_side(items.select("item_id", "item_name", "item_vale"))
+    catalog = items.select("item_id", "item_name", "item_vale")
     src = (rewards.where(window.has_text("dt"))
            .join(catalog, F.col("item") == catalog["item_id"], "inner")
            .withColumn("package_type", force_package_for_ios("ostype", "pkgtype"))
@@ -544,6 +544,37 @@ def mart_consistency_audit(outputs: dict[str, MartOutput]) -> DataFrame:
     return result
 
 
+#: The balance sheet's columns: which mart's amount each one adds up.
+BALANCE_AMOUNTS = {
+    "income_cash": ("props_income", "cash_amount"),
+    "income_silver": ("props_income", "silver_amount"),
+    "reward_cash": ("cash_reward_spend", "item_amount"),
+    "reward_silver": ("common_props_spend", "item_amount"),
+    "coupon_value": ("coupon_spend", "amount"),
+    "vouchers": ("voucher_spend", "giftcoupon_amount"),
+}
+UNKNOWN_GAME = -1
+
+
+def game_daily_balance(levels: dict[str, DataFrame], games: DataFrame) -> DataFrame:
+    """Each game's daily prop income beside what it gave away, from the marts'
+    rows (``levels``, by mart name).  Mirrored rows credit the referring game
+    and are left out, so every event counts once, for the game played."""
+    rows = None
+    for mart in dict.fromkeys(m for m, _ in BALANCE_AMOUNTS.values()):
+        amounts = [(F.col(measure) if source == mart else F.lit(0)).cast("long").alias(name)
+                   for name, (source, measure) in BALANCE_AMOUNTS.items()]
+        part = levels[mart].where(F.col(RELATION).isin(1, 3)).select(
+            F.coalesce("game_id", F.lit(UNKNOWN_GAME)).alias("game_id"), "date", *amounts)
+        rows = part if rows is None else rows.unionByName(part)
+    sums = rows.groupBy("game_id", "date").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in BALANCE_AMOUNTS])
+    names = games.groupBy("game_id").agg(F.max("game_name").alias("game_name"))
+    return sums.join(names, "game_id", "left").select(
+        "game_id", F.coalesce("game_name", F.lit("")).alias("game_name"), "date",
+        *BALANCE_AMOUNTS)
+
+
 # ---------------------------------------------------------------------------
 # The marts stated in DuckDB SQL over the raw tables for the default window
 # [20240401, 20240415), mirroring before grouping as the rules read; used by
@@ -813,3 +844,19 @@ CASH_REWARD_SPEND_SERVING_SQL = _serving_sql(
 COMMON_PROPS_SPEND_SERVING_SQL = _serving_sql(
     COMMON_PROPS_SPEND_DETAIL_SQL, "package_type", _ITEM_SERVING,
     "item_amount AS silvers", "coalesce(from_app_code, '')")
+
+
+def _balance_sql() -> str:
+    """Each amount from its mart's brief level, as one long list to be pivoted."""
+    parts = " UNION ALL ".join(
+        f"SELECT coalesce(game_id, -1) AS game_id, \"date\", '{name}' AS what, {measure} AS v "
+        f"FROM ({_AUDIT_SOURCES[mart][1]}) b WHERE recom_game_relation IN (1, 3)"
+        for name, (mart, measure) in BALANCE_AMOUNTS.items())
+    sums = ", ".join(f"CAST(coalesce(sum(v) FILTER (what = '{name}'), 0) AS BIGINT) AS {name}"
+                     for name in BALANCE_AMOUNTS)
+    return (f"SELECT game_id, coalesce((SELECT max(game_name) FROM game_catalog g "
+            f"WHERE g.game_id = p.game_id), '') AS game_name, \"date\", {sums} "
+            f"FROM ({parts}) p GROUP BY game_id, \"date\"")
+
+
+GAME_DAILY_BALANCE_SQL = _balance_sql()

@@ -78,24 +78,25 @@ def recommend_one_item(orders: DataFrame, lineitem: DataFrame,
     bp = (lineitem.where(F.col("l_partkey").isNotNull())
           .select(F.col("l_orderkey").alias("k"), F.col("l_partkey").alias("part"))
           .distinct())
-    keyed = bp.join(baskets, bp["k"] == baskets["o_orderkey"], "inner").select(
-        "k", "part", F.col("o_orderdate").isNotNull().alias("has"),
+    sizes = bp.groupBy("k").agg(F.count(F.lit(1)).alias("size"))
+    dated = baskets.join(sizes, baskets["o_orderkey"] == sizes["k"], "inner").select(
+        "k", "size", F.col("o_orderdate").isNotNull().alias("has"),
         F.col("o_orderdate").alias("d"))
-    pairs = co_members(keyed, "k", "part", carry=("has", "d"))
+    pairs = co_members(bp.join(dated, "k"), "k", "part", carry=("has", "d", "size"))
     earlier = _earlier(F.col("b_has"), F.col("b_d"), F.col("b"),
                        F.col("a_has"), F.col("a_d"), F.col("a"))
     shared = (pairs.where(earlier)
               .groupBy(F.col("a").alias("b_k"), F.col("b").alias("e_k"))
-              .agg(F.count(F.lit(1)).alias("shared")))
+              .agg(F.count(F.lit(1)).alias("shared"), F.max("b_size").alias("e_size")))
     # An earlier basket is eligible exactly when it holds a part the basket
-    # lacks, so pairing each overlap with those parts and taking the
-    # greatest (shared, part) per basket picks the best overlap and the
-    # largest part pooled over its ties in one aggregation.
-    offered = shared.join(bp.select(F.col("k").alias("e_k"), "part"), "e_k")
+    # lacks.  Only the overlaps tied for the best are expanded into parts.
+    eligible = shared.where(F.col("shared") < F.col("e_size")).select("b_k", "e_k", "shared")
+    best = eligible.groupBy("b_k").agg(F.max("shared").alias("shared"))
+    offered = (eligible.join(best, ["b_k", "shared"], "left_semi")
+               .join(bp.select(F.col("k").alias("e_k"), "part"), "e_k"))
     lacking = offered.join(bp.select(F.col("k").alias("b_k"), "part"), ["b_k", "part"],
                            "left_anti")
-    picked = (lacking.groupBy("b_k").agg(F.max(F.struct("shared", "part")).alias("best"))
-              .select("b_k", F.col("best.part").alias("part")))
+    picked = lacking.groupBy("b_k").agg(F.max("part").alias("part"))
     holds_default = (bp.where(F.col("part") == F.lit(default_part))
                      .select(F.col("k").alias("hk")).distinct())
     allb = baskets.select(F.col("o_orderkey"))

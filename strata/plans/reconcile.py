@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.dates import DayWindow, calendar_spine, day_text, local_day_of_epoch_ms
+from strata.functions.dates import (DayWindow, calendar_spine, day_text, epoch_bounds,
+                                    local_day_of_epoch_ms)
 from strata.sources.tables import Tables
 from strata.sources.warehouse import Warehouse
 
@@ -39,10 +40,11 @@ def _count_by_day(days: DataFrame, spine: DataFrame) -> DataFrame:
                       F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
 
 
-def updated_days(docs: DataFrame, stamp: str = "updatets",
+def updated_days(docs: DataFrame, window: DayWindow, stamp: str = "updatets",
                  offset: str = SOURCE_OFFSET) -> DataFrame:
-    """One ``day`` per document with a non-NULL update stamp."""
-    return (docs.where(F.col(stamp).isNotNull())
+    """One ``day`` per document updated within the window."""
+    first, end = epoch_bounds(window, offset)
+    return (docs.where((F.col(stamp) >= first) & (F.col(stamp) < end))
             .select(local_day_of_epoch_ms(stamp, offset).alias("day")))
 
 
@@ -50,7 +52,7 @@ def count_updated_by_day(spark: SparkSession, docs: DataFrame, window: DayWindow
                          stamp: str = "updatets", offset: str = SOURCE_OFFSET) -> DataFrame:
     """Documents updated on each day of the window (0 on quiet days)."""
     spine = calendar_spine(spark, window)
-    return _count_by_day(updated_days(docs, stamp, offset), spine)
+    return _count_by_day(updated_days(docs, window, stamp, offset), spine)
 
 
 def count_combined_updated(spark: SparkSession, sources: list[DataFrame],
@@ -59,7 +61,7 @@ def count_combined_updated(spark: SparkSession, sources: list[DataFrame],
     """Update counts of several collections added up as one dataset."""
     days = None
     for docs in sources:
-        d = updated_days(docs, stamp, offset)
+        d = updated_days(docs, window, stamp, offset)
         days = d if days is None else days.unionByName(d)
     return _count_by_day(days, calendar_spine(spark, window))
 
@@ -90,15 +92,24 @@ LEDGER_TABLE = "count_ledger"
 def ledger_counts(spark: SparkSession, t: Tables, window: DayWindow) -> DataFrame:
     """Counts for every dataset and day of the window, by each dataset's
     rule: room entries by update stamp, payments by business date, and the
-    two together by update stamp."""
-    def tag(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.lit(name).alias("dataset"), "day", "count")
-
-    return (tag(count_updated_by_day(spark, t.room_activity, window), "room_activity")
-            .unionByName(tag(count_business_date(spark, t.pay_orders, window, "paydate"),
-                             "pay_orders"))
-            .unionByName(tag(count_combined_updated(spark, [t.room_activity, t.pay_orders],
-                                                    window), "room_and_pay")))
+    two together by update stamp.  Each source's stamps are counted once, and
+    the counts go to every dataset that the source is part of."""
+    def updated(docs: DataFrame, *datasets: str) -> DataFrame:
+        counts = updated_days(docs, window).groupBy("day").agg(F.count(F.lit(1)).alias("count"))
+        return counts.select(F.explode(F.array(*map(F.lit, datasets))).alias("dataset"),
+                             "day", "count")
+
+    counts = (updated(t.room_activity, "room_activity", "room_and_pay")
+              .unionByName(updated(t.pay_orders, "room_and_pay"))
+              .groupBy("dataset", "day").agg(F.sum("count").alias("count")))
+    days = calendar_spine(spark, window).select(
+        F.explode(F.array(F.lit("room_activity"), F.lit("room_and_pay"))).alias("dataset"), "day")
+    by_stamp = days.join(counts, ["dataset", "day"], "left").select(
+        "dataset", day_text("day").alias("day"),
+        F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+    by_date = count_business_date(spark, t.pay_orders, window, "paydate")
+    return by_stamp.unionByName(by_date.select(F.lit("pay_orders").alias("dataset"), "day",
+                                               "count"))
 
 
 def upsert_ledger(updates: DataFrame, warehouse: Warehouse,
@@ -288,14 +299,23 @@ def update_count_ledger_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_ledger(spark, Tables(spark, base_dir), Warehouse(spark))
 
 
-def reconcile_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    ledger = build_ledger(spark, t, Warehouse(spark))
-    report = reconcile_daily(spark, t.room_activity, ledger, "room_activity",
-                             DAILY_CHECK_WINDOW)
+ALERTS_TABLE = "reconcile_alerts"
+
+
+def run_daily_check(spark: SparkSession, t: Tables, warehouse: Warehouse) -> DataFrame:
+    """The daily room-entry check; its days that are not 'ok' are also stored
+    as the alerts table, which an operator is paged from."""
+    ledger = build_ledger(spark, t, warehouse)
+    report = warehouse.stage(reconcile_daily(spark, t.room_activity, ledger, "room_activity",
+                                             DAILY_CHECK_WINDOW), "daily_check")
+    warehouse.overwrite(alerts(report), ALERTS_TABLE)
     return report
 
 
+def reconcile_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_daily_check(spark, Tables(spark, base_dir), Warehouse(spark))
+
+
 def reconcile_month_to_date_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     ledger = build_ledger(spark, t, Warehouse(spark))
@@ -322,7 +342,9 @@ def alerts(report: DataFrame) -> DataFrame:
 def reconcile_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The days of the daily room-entry check that are not 'ok': drift
     above the tolerance, or no ledger count at all."""
-    return alerts(reconcile_daily_job(spark, base_dir))
+    warehouse = Warehouse(spark)
+    run_daily_check(spark, Tables(spark, base_dir), warehouse)
+    return warehouse.read(ALERTS_TABLE)
 
 
 # ---------------------------------------------------------------------------

@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.operators.relational import first_by, number_within, small_side
+from strata.operators.relational import first_by, number_within
 from strata.session import fresh_folder
 from strata.sources import files
 from strata.sources.tables import Tables
@@ -83,10 +83,10 @@ def category_share(customers: DataFrame, column: str = "c_mktsegment",
 def top_regions(customers: DataFrame, nations: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` nations with most customers, blank names left out; ties by
     name.  ``orderBy().limit()`` plans as a per-partition top-k."""
-    names = small_side(nations.where(
+    names = nations.where(
         F.col("n_name").isNotNull()
-        & (F.regexp_replace("n_name", r"(?U)^\s+|\s+$", "") != F.lit("")))
-        .select("n_nationkey", "n_name"))
+        & (F.regexp_replace("n_name", r"(?U)^\s+|\s+$", "") != F.lit(""))
+    ).select("n_nationkey", "n_name")
     counts = (customers.join(names, customers["c_nationkey"] == names["n_nationkey"], "inner")
               .groupBy("n_name").agg(F.count(F.lit(1)).alias("customers")))
     top = counts.orderBy(F.col("customers").desc(), F.col("n_name").asc()).limit(k)

@@ -65,25 +65,32 @@ def people_sql(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parque
 
 
 PEOPLE_CSV_SCHEMA = "name string, age int, dt string"
-#: Written for NULL so that an empty name reads back as '' rather than NULL.
+#: Written for a missing name.  Names that start with a backslash get another
+#: one in front, so none can be taken for the marker.
 CSV_NULL = "\\N"
+#: Quotes are doubled, so a backslash is an ordinary character, and outer white
+#: space is kept.
+CSV_FORMAT = {"nullValue": CSV_NULL, "escape": '"', "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False}
 
 
 def people_to_csv(stream: DataFrame, path: str, checkpoint: str, day: str = PEOPLE_DAY,
                   trigger: dict | None = None) -> StreamingQuery:
     """Land decoded person records as CSV under the fixed ``dt=<day>`` folder."""
     rows = (logs.decode_people(topic_of(stream, logs.PEOPLE_TOPIC))
-            .select("name", "age", F.lit(day).alias("dt")))
+            .select(F.when(F.col("name").startswith("\\"), F.concat(F.lit("\\"), "name"))
+                    .otherwise(F.col("name")).alias("name"), "age", F.lit(day).alias("dt")))
     w = (rows.writeStream.format("csv").partitionBy("dt").option("path", path)
-         .option("nullValue", CSV_NULL)
-         .option("checkpointLocation", checkpoint).outputMode("append"))
+         .options(**CSV_FORMAT).option("checkpointLocation", checkpoint).outputMode("append"))
     return run_until_caught_up(w, trigger)
 
 
 def read_people_csv(spark: SparkSession, path: str) -> DataFrame:
     """Person records landed by :func:`people_to_csv`, ``dt`` from the folder."""
-    return (spark.read.schema(PEOPLE_CSV_SCHEMA).option("basePath", path)
-            .option("nullValue", CSV_NULL).csv(path))
+    rows = (spark.read.schema(PEOPLE_CSV_SCHEMA).option("basePath", path)
+            .options(multiLine=True, **CSV_FORMAT).csv(path))
+    return rows.withColumn("name", F.when(F.col("name").startswith("\\"),
+                                          F.substr("name", F.lit(2))).otherwise(F.col("name")))
 
 
 def chat_words(stream: DataFrame) -> DataFrame:
@@ -102,23 +109,39 @@ def running_word_count(stream: DataFrame, path: str | None, checkpoint: str,
     """Emit the complete count table on every trigger: to the console for a
     terminal session (``sink="console"``), or under ``<path>/batch_id=<n>``
     so each emission can be read back."""
-    w = (running_counts(stream).writeStream.outputMode("complete")
-         .option("checkpointLocation", checkpoint))
     if sink == "console":
-        return run_until_caught_up(w.format("console").option("truncate", False), trigger)
+        w = (running_counts(stream).writeStream.outputMode("complete").format("console")
+             .option("checkpointLocation", checkpoint).option("truncate", False))
+        return run_until_caught_up(w, trigger)
+    return _emit_complete(running_counts(stream), path, checkpoint, trigger)
+
 
+def _emit_complete(counts: DataFrame, path: str, checkpoint: str,
+                   trigger: dict | None) -> StreamingQuery:
+    """Write the complete result under ``<path>/batch_id=<n>`` at every
+    trigger; a repeated batch replaces its own folder."""
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    return run_until_caught_up(w.foreachBatch(emit), trigger)
+    w = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+         .foreachBatch(emit))
+    return run_until_caught_up(w, trigger)
+
+
+def crash_rate_watch(stream: DataFrame, path: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Keep crash rates per client hour and operating system.  Every trigger
+    writes them all, so late messages correct hours already reported.  The
+    state is one row for each hour and system and is never evicted, because
+    no message may be dropped for lateness."""
+    return _emit_complete(logs.crash_rates(stream), path, checkpoint, trigger)
 
 
 def latest_emitted(spark: SparkSession, path: str) -> DataFrame:
-    """The count table of the last trigger written by ``running_word_count``."""
+    """The complete table that a running count wrote at its last trigger."""
     emitted = spark.read.parquet(path)
     last = emitted.agg(F.max("batch_id").alias("b"))
-    return emitted.join(last, emitted["batch_id"] == last["b"], "left_semi").select("word",
-                                                                                  "count")
+    return emitted.join(last, emitted["batch_id"] == last["b"], "left_semi").drop("batch_id")
 
 
 def running_word_count_table(stream: DataFrame, table_path: str, checkpoint: str,
@@ -135,13 +158,13 @@ def running_word_count_table(stream: DataFrame, table_path: str, checkpoint: str
 
 def micro_batch_word_count(stream: DataFrame, path: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Counts within each micro-batch only (no state), appended with the
-    batch id; a one-second processing-time trigger in service."""
+    """Counts within each micro-batch only (no state), under
+    ``<path>/batch_id=<n>``; a batch repeated after a failure replaces its own
+    folder.  A one-second processing-time trigger in service."""
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         words = batch.select(F.explode(split_on_space(F.col("line"))).alias("word"))
         (words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-         .select(F.lit(batch_id).cast("long").alias("batch_id"), "word", "count")
-         .write.mode("append").parquet(path))
+         .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
 
     lines = topic_of(stream, logs.CHAT_TOPIC).select(F.col("value").cast("string").alias("line"))
     w = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count_batch)
@@ -193,5 +216,14 @@ def running_word_count_table_job(spark: SparkSession, base_dir: str) -> DataFram
 
 def micro_batch_word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = fresh_folder(spark, "batch-words")
-    micro_batch_word_count(_stream(spark, base_dir), f"{root}/out", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out")
+    stream = landed_stream(spark, Tables(spark, base_dir).path("log_messages"),
+                           max_files_per_trigger=1)
+    micro_batch_word_count(stream, f"{root}/out", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/out").select(F.col("batch_id").cast("long"), "word",
+                                                    "count")
+
+
+def client_crash_rate_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = fresh_folder(spark, "crash-rate")
+    crash_rate_watch(_stream(spark, base_dir), f"{root}/out", f"{root}/checkpoint")
+    return latest_emitted(spark, f"{root}/out")

@@ -3,6 +3,7 @@ carry over, and running counts equal the batch word count."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.sources.tables import Tables
@@ -55,15 +56,62 @@ def test_running_counts_across_batches(spark, tmp_path):
     assert got == {"a": 3, "b": 1, "c": 1, "": 1}
 
 
-def test_person_csv_keeps_empty_names_apart_from_missing(spark, tmp_path):
+def _land_people(spark, folder, people, offset=0):
     import datetime as dt
+    import json
+    rows = [("people", 0, offset + i, dt.datetime(2024, 3, 1), None,
+             bytearray(json.dumps(p).encode())) for i, p in enumerate(people)]
+    spark.createDataFrame(rows, BUS_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_person_csv_keeps_names_exactly(spark, tmp_path):
     # made-up person records for the test
-    values = ['{"name": "", "age": 1}', '{"age": 2}', '{"name": "a,\\"b\\"", "age": 3}']
-    rows = [("people", 0, i, dt.datetime(2024, 3, 1), None, bytearray(v.encode()))
-            for i, v in enumerate(values)]
-    src = str(tmp_path / "bus")
-    spark.createDataFrame(rows, BUS_SCHEMA).coalesce(1).write.parquet(src)
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    names = ["", None, 'a,"b"', " al ", "two\nlines", "\\N", "\\\\N", "tail\\", '"', "\tx\t",
+             "a\rb", "a\r\nb"]
+    src, out, ck = (str(tmp_path / name) for name in ("bus", "out", "ck"))
+    _land_people(spark, src, [{"name": n, "age": i} for i, n in enumerate(names)])
     jobs.people_to_csv(landed_stream(spark, src), out, ck)
     got = sorted((r.age, r.name, r.dt) for r in jobs.read_people_csv(spark, out).collect())
-    assert got == [(1, "", "20240401"), (2, None, "20240401"), (3, 'a,"b"', "20240401")]
+    assert got == [(i, n, "20240401") for i, n in enumerate(names)]
+
+
+@pytest.mark.parametrize("job,read", [
+    (jobs.people_to_csv, jobs.read_people_csv),
+    (jobs.people_sql, lambda spark, path: spark.read.parquet(path)),
+])
+def test_restart_takes_only_new_people(spark, tmp_path, job, read):
+    src, out, ck = (str(tmp_path / name) for name in ("bus", "out", "ck"))
+    # made-up person records for the test
+    _land_people(spark, src, [{"name": "a", "age": 1}])
+    job(landed_stream(spark, src), out, ck)
+    _land_people(spark, src, [{"name": "b", "age": 2}], offset=1)
+    job(landed_stream(spark, src), out, ck)
+    assert sorted((r.name, r.age) for r in read(spark, out).collect()) == [("a", 1), ("b", 2)]
+
+
+def test_restarted_counts_go_on(spark, tmp_path):
+    src, out, per_batch = (str(tmp_path / name) for name in ("bus", "out", "per_batch"))
+    for lines in (["a b"], ["a"]):
+        _land_chat(spark, src, [lines])
+        jobs.running_word_count(landed_stream(spark, src), out, f"{out}-ck")
+        jobs.micro_batch_word_count(landed_stream(spark, src), per_batch, f"{per_batch}-ck")
+    total = {r.word: r["count"] for r in jobs.latest_emitted(spark, out).collect()}
+    assert total == {"a": 2, "b": 1}
+    assert spark.read.parquet(per_batch).count() == 3
+
+
+def test_repeated_batch_is_counted_once(spark, tmp_path):
+    """A stop between a batch's output and its commit makes the stream run that
+    batch again."""
+    import os
+    src, out, ck = (str(tmp_path / name) for name in ("bus", "out", "ck"))
+    _land_chat(spark, src, [["a b"], ["a"]])
+
+    def run():
+        jobs.micro_batch_word_count(landed_stream(spark, src, max_files_per_trigger=1), out, ck)
+        return sorted((r.batch_id, r.word, r["count"]) for r in spark.read.parquet(out).collect())
+
+    before = run()
+    for name in ("1", ".1.crc"):
+        os.remove(f"{ck}/commits/{name}")
+    assert run() == before
