@@ -14,6 +14,19 @@ def _joined(a: np.ndarray, b: np.ndarray, symbols: int, times: int) -> np.ndarra
     return np.unique(pairs, return_inverse=True)[1]
 
 
+def _named(keys: np.ndarray) -> tuple[int, np.ndarray]:
+    """How many different ``keys`` there are, and the rank of each one's value."""
+    most = int(keys.max()) + 1
+    if most > 16 * len(keys):
+        kinds, names = np.unique(keys, return_inverse=True)
+        return len(kinds), names
+    # few possible values: counting them off takes no sorting
+    present = np.zeros(most, bool)
+    present[keys] = True
+    ranks = np.cumsum(present, dtype=np.int32)
+    return int(ranks[-1]), ranks[keys].astype(np.int64) - 1
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Starts of the suffixes of ``text`` (integers from 1 on) in sorted order.
 
@@ -32,17 +45,18 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     sample = np.concatenate([ones, twos])
     symbols = int(s.max()) + 1
     names = _joined(s[sample], s[sample + 1], symbols, symbols)
-    kinds, names = np.unique(names * symbols + s[sample + 2], return_inverse=True)
-    if len(kinds) < len(sample):
+    kinds, names = _named(names * symbols + s[sample + 2])
+    if kinds < len(sample):
         order = sample[suffix_array(names + 1)]
     else:
-        order = sample[np.argsort(names)]
+        order = np.empty_like(sample)
+        order[names] = sample
     rank = np.zeros(n + 4, np.int64)
     rank[order] = np.arange(1, len(order) + 1)
     order = order[order < n]
     base = len(sample) + 2
     zeros = np.arange(0, n, 3)
-    zeros = zeros[np.argsort(s[zeros] * base + rank[zeros + 1], kind="stable")]
+    zeros = zeros[np.argsort(s[zeros] * base + rank[zeros + 1])]
     one, two = order[order % 3 == 1], order[order % 3 == 2]
     # the sorted suffixes of each kind are also sorted by the keys compared here
     before = np.searchsorted(s[one] * base + rank[one + 1], s[zeros] * base + rank[zeros + 1])
