@@ -27,8 +27,10 @@ from strata.sources.tables import read_table
 
 WINDOW = 13
 SLICE = 1 << 22
-KEYS = {"keys": "<u4", "ids": "<i8"}
-WANTED = {"owners": "<i8", "keys": "<u4", "dests": "<i4"}
+#: Windows travel as whole 64-bit hashes: of windows that share one, only the
+#: earliest document is asked for its text.
+KEYS = {"keys": "<u8", "ids": "<i8"}
+WANTED = {"owners": "<i8", "keys": "<u8", "dests": "<i4"}
 
 
 def _windows(buf: np.ndarray, offsets: np.ndarray, n: int):
@@ -39,14 +41,14 @@ def _windows(buf: np.ndarray, offsets: np.ndarray, n: int):
 
 def _spread_windows(shards: int, n: int):
     def spread(batches):
-        """Send a short hash of every window, and its document, to the hash's shard."""
+        """Send the hash of every window, and its document, to the hash's shard."""
         for batch in batches:
             ids = batch.column("id").to_numpy()
             for lo, hi, buf, offsets in text_slices(batch, limit=SLICE):
                 _, _, first, hashes, at = _windows(buf, offsets, n)
                 row = np.searchsorted(first, at, "right") - 1
                 shard = ((hashes >> np.uint64(32)) % np.uint64(shards)).astype(np.int32)
-                yield from packed(shard, {"keys": hashes.astype("<u4"),
+                yield from packed(shard, {"keys": hashes.astype("<u8"),
                                           "ids": ids[lo:hi][row]}, "shard").to_batches()
     return spread
 
@@ -98,8 +100,7 @@ def _passages(n: int):
                 if ids[lo] == NO_ID:
                     b = len(want["owners"])
                 keys, dests = want["keys"][a:b], want["dests"][a:b]
-                short = hashes.astype("<u4")
-                left, right = np.searchsorted(keys, short), np.searchsorted(keys, short, "right")
+                left, right = np.searchsorted(keys, hashes), np.searchsorted(keys, hashes, "right")
                 count = right - left
                 place = np.repeat(at, count)
                 pick = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
