@@ -2,8 +2,9 @@
 
 The tokens of each cell (one value for each trait) are raked: iterative
 proportional fitting scales them to one trait's targets after the other until
-all hold.  A document then stays with the probability that its cell's weight
-calls for.  Everything is built from DataFrame operations; the cells are a
+all hold.  Values too scarce for their targets stay whole, and the others share
+what they lack.  A document then stays with the probability that its cell's
+weight calls for.  Everything is built from DataFrame operations; the cells are a
 table that Spark keeps distributed, however many there are.
 """
 
@@ -52,15 +53,40 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def largest_mix(cells: DataFrame, targets: dict[str, DataFrame]) -> float:
-    """Tokens of the largest mix for which no value of a trait needs more
-    tokens than it has."""
-    most = float("inf")
-    for trait, shares in targets.items():
-        sums = cells.groupBy(trait).agg(F.sum("tokens").alias("sum"))
-        limit = sums.join(shares, trait).agg(F.min(F.col("sum") / F.col("share"))).first()[0]
-        most = min(most, limit if limit is not None else 0.0)
-    return most
+def _level(held: DataFrame, size: float) -> float:
+    """The tokens for a share of 1 at which the values give ``size`` in all,
+    those that have fewer than their share giving what they have."""
+    level = size
+    while True:
+        scarce = F.col("sum") <= F.col("share") * F.lit(level)
+        whole, rest = held.agg(F.sum(F.when(scarce, F.col("sum")).otherwise(0)),
+                               F.sum(F.when(scarce, 0.0).otherwise(F.col("share")))).first()
+        higher = (size - whole) / rest if rest else level
+        if higher <= level * (1 + 1e-9):
+            return level
+        level = higher
+
+
+def reachable_targets(cells: DataFrame, targets: dict[str, DataFrame]
+                      ) -> tuple[dict[str, DataFrame], float]:
+    """The shares that the values can have without repeating a document, and
+    the tokens of the mix.
+
+    A value with more than its target share of all tokens is cut to about that
+    many; a scarcer one stays whole, and the others take over what it lacks, in
+    proportion to their targets.  So a rare value, however far from its target,
+    costs the others next to nothing.
+    """
+    total = float(cells.agg(F.sum("tokens")).first()[0] or 0)
+    held = {trait: _stored(cells.groupBy(trait).agg(F.sum("tokens").alias("sum"))
+                           .join(shares, trait)) for trait, shares in targets.items()}
+    within = F.sum(F.least(F.col("sum"), F.col("share") * F.lit(total)))
+    size = min(sums.agg(within).first()[0] or 0.0 for sums in held.values())
+    if not size:
+        return targets, size
+    return {trait: sums.select(trait, (F.least(
+        F.col("sum"), F.col("share") * F.lit(_level(sums, size))) / F.lit(size)).alias("share"))
+        for trait, sums in held.items()}, size
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], size: float,
@@ -100,15 +126,16 @@ def mix(docs: DataFrame, power: float = SMOOTHING, seed: int = 0) -> DataFrame:
     """``docs`` with ``__probability`` and ``__kept``.
 
     ``docs`` has ``doc_id, text, source, lang``; a NULL trait is a value of its
-    own.  The mix is as large as the targets allow without repeating a document.
+    own.  No document is repeated; see :func:`reachable_targets` for what that
+    means for scarce values.
     Whether a document stays depends on its ``doc_id``, its probability and
     ``seed`` alone, so a rerun chooses the same ones.
     """
     rows = with_traits(docs)
     keys = [f"__{t}" for t in TRAITS]
     cells = _stored(rows.groupBy(*keys).agg(F.sum("__tokens").alias("tokens")))
-    targets = {k: _stored(smoothed_targets(cells, k, power)) for k in keys}
-    odds = rake(cells, targets, largest_mix(cells, targets)).select(
+    targets, size = reachable_targets(cells, {k: smoothed_targets(cells, k, power) for k in keys})
+    odds = rake(cells, targets, size).select(
         *keys, (F.col("weight") / F.col("tokens")).alias("__probability"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
     return rows.join(odds, keys).withColumn("__kept", draw < F.col("__probability")).select(
