@@ -10,6 +10,8 @@ table that Spark keeps distributed, however many there are.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,20 @@ def smoothed_targets(cells: DataFrame, trait: str, power: float = SMOOTHING) ->
         trait, (F.col("raised") / F.col("all")).alias("share"))
 
 
+def given_targets(cells: DataFrame, trait: str, weights: dict[str, float]) -> DataFrame:
+    """Target ``share`` of each value of a trait from the ``weights`` of some.
+
+    The others get none.  Weights need not add up to 1; those of values that no
+    document has don't count.
+    """
+    listed = cells.sparkSession.createDataFrame(
+        [(v, float(w)) for v, w in weights.items()], f"{trait} string, weight double")
+    found = cells.select(trait).distinct().join(listed, trait, "left").select(
+        trait, F.coalesce("weight", F.lit(0.0)).alias("weight"))
+    return found.crossJoin(F.broadcast(found.agg(F.sum("weight").alias("all")))).select(
+        trait, F.coalesce(F.try_divide("weight", "all"), F.lit(0.0)).alias("share"))
+
+
 def _stored(df: DataFrame) -> DataFrame:
     folder = fresh_folder(df.sparkSession, "mixing")
     df.write.parquet(folder)
@@ -67,21 +83,24 @@ def _level(held: DataFrame, size: float) -> float:
         level = higher
 
 
-def reachable_targets(cells: DataFrame, targets: dict[str, DataFrame]
-                      ) -> tuple[dict[str, DataFrame], float]:
+def reachable_targets(cells: DataFrame, targets: dict[str, DataFrame],
+                      exact: Collection[str] = ()) -> tuple[dict[str, DataFrame], float]:
     """The shares that the values can have without repeating a document, and
     the tokens of the mix.
 
     A value with more than its target share of all tokens is cut to about that
     many; a scarcer one stays whole, and the others take over what it lacks, in
     proportion to their targets.  So a rare value, however far from its target,
-    costs the others next to nothing.
+    costs the others next to nothing.  The targets of the traits in ``exact``
+    are met instead, so the scarcest of their values sets the size.
     """
     total = float(cells.agg(F.sum("tokens")).first()[0] or 0)
     held = {trait: _stored(cells.groupBy(trait).agg(F.sum("tokens").alias("sum"))
                            .join(shares, trait)) for trait, shares in targets.items()}
     within = F.sum(F.least(F.col("sum"), F.col("share") * F.lit(total)))
-    size = min(sums.agg(within).first()[0] or 0.0 for sums in held.values())
+    scarcest = F.min(F.try_divide("sum", "share"))
+    size = min(sums.agg(scarcest if trait in exact else within).first()[0] or 0.0
+               for trait, sums in held.items())
     if not size:
         return targets, size
     return {trait: sums.select(trait, (F.least(
@@ -103,7 +122,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], size: float,
         for trait, shares in targets.items():
             sums = fitted.groupBy(trait).agg(F.sum("weight").alias("sum"))
             factors = sums.join(shares, trait).select(
-                trait, (F.col("share") * F.lit(size) / F.col("sum")).alias("factor"))
+                trait, F.coalesce(F.try_divide(F.col("share") * F.lit(size), F.col("sum")),
+                                  F.lit(0.0)).alias("factor"))
             fitted = _stored(fitted.join(factors, trait).withColumn(
                 "weight", F.least(F.col("weight") * F.col("factor"), F.col("tokens"))
             ).drop("factor"))
@@ -122,19 +142,27 @@ def with_traits(docs: DataFrame) -> DataFrame:
                              "__tokens": token_estimate(F.col("text"))})
 
 
-def mix(docs: DataFrame, power: float = SMOOTHING, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, power: float = SMOOTHING, seed: int = 0,
+        weights: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """``docs`` with ``__probability`` and ``__kept``.
 
     ``docs`` has ``doc_id, text, source, lang``; a NULL trait is a value of its
     own.  No document is repeated; see :func:`reachable_targets` for what that
-    means for scarce values.
+    means for scarce values.  ``weights`` sets the targets of some of ``TRAITS``,
+    as in ``{"source": {"books": 2, "web": 3}}``; these are met as they are, and
+    values without a weight are left out.  Other traits get smoothed targets.
     Whether a document stays depends on its ``doc_id``, its probability and
     ``seed`` alone, so a rerun chooses the same ones.
     """
     rows = with_traits(docs)
     keys = [f"__{t}" for t in TRAITS]
     cells = _stored(rows.groupBy(*keys).agg(F.sum("__tokens").alias("tokens")))
-    targets, size = reachable_targets(cells, {k: smoothed_targets(cells, k, power) for k in keys})
+    given = {f"__{t}": w for t, w in (weights or {}).items()}
+    if unknown := given.keys() - set(keys):
+        raise ValueError(f"no such traits: {sorted(k[2:] for k in unknown)}")
+    targets, size = reachable_targets(cells, {
+        k: given_targets(cells, k, given[k]) if k in given else smoothed_targets(cells, k, power)
+        for k in keys}, given)
     odds = rake(cells, targets, size).select(
         *keys, (F.col("weight") / F.col("tokens")).alias("__probability"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
@@ -142,9 +170,10 @@ def mix(docs: DataFrame, power: float = SMOOTHING, seed: int = 0) -> DataFrame:
         *docs.columns, *keys, "__tokens", "__probability", "__kept")
 
 
-def sample_to_targets(docs: DataFrame, power: float = SMOOTHING) -> DataFrame:
+def sample_to_targets(docs: DataFrame, power: float = SMOOTHING,
+                      weights: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """The documents that :func:`mix` keeps, with their own columns."""
-    return mix(docs, power).where("__kept").select(*docs.columns)
+    return mix(docs, power, weights=weights).where("__kept").select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
