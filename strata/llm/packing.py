@@ -11,6 +11,7 @@ patterns, whose sizes don't depend on the data, pass through the driver.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from dataclasses import dataclass
 
@@ -30,21 +31,27 @@ GRAIN = 8
 GAP = 2e-3
 END_ID = 0
 RANKS = "byte_bpe_50k.tiktoken"
+#: The same vocabulary with the added tokens, which stand for themselves in a text.
+TOKENIZER = "byte_bpe_50k.json"
 SPLIT = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
 BATCH_BYTES = 1 << 22
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
-def load_encoder(folder: str, ranks: str = RANKS):
-    """The byte-level BPE whose vocabulary ``ranks`` lists.
+def load_encoder(folder: str, ranks: str = RANKS, tokenizer: str = TOKENIZER):
+    """The byte-level BPE whose vocabulary ``ranks`` lists, with the added
+    tokens of ``tokenizer``.
 
-    It gives the ids of ``byte_bpe_50k.json``, several times faster.
+    It gives the ids that the ``tokenizers`` package gives with that file,
+    several times faster, if special tokens in a text are allowed.
     """
     import tiktoken
+    with open(os.path.join(folder, tokenizer), encoding="utf-8") as f:
+        added = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
     with open(os.path.join(folder, ranks), "rb") as f:
         pairs = (line.split() for line in f)
-        return tiktoken.Encoding("bpe", pat_str=SPLIT, special_tokens={},
+        return tiktoken.Encoding("bpe", pat_str=SPLIT, special_tokens=added,
                                  mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
 
 
@@ -64,7 +71,7 @@ def tokenised_pieces(docs: DataFrame, folder: str, length: int = LENGTH) -> Data
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", disallowed_special=()),
+                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"),
                                 END_ID).astype("<u4")
                 for k in range(0, len(ids), length):
                     piece = ids[k:k + length].tobytes()
