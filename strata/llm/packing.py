@@ -4,7 +4,8 @@ A document's tokens are cut into full sequences and a rest.  How the rests
 share sequences is a cutting-stock problem, solved on the histogram of their
 lengths: a linear program over patterns of lengths, whose columns are priced by
 a knapsack.  The patterns, rounded to whole numbers, are then given to the
-documents by their rank within each length.  Only the histogram and the
+documents by their rank within each length.  Short rests are first bundled, so
+that rounding their lengths wastes nothing.  Only the histogram and the
 patterns, whose sizes don't depend on the data, pass through the driver.
 """
 
@@ -158,6 +159,25 @@ def cutting_patterns(demand: np.ndarray, room: int, most_columns: int = 20_000
     return [(t, f) for (t, _), f in zip(chosen, full, strict=True)]
 
 
+def sized_items(counts: dict[int, int], length: int, grain: int
+                ) -> tuple[np.ndarray, list[tuple[int, int, int, int, int, int]]]:
+    """How many items of each size, in grains, ``counts`` rests of each length make.
+
+    Short rests of one length go together in bundles of ``grain``, which fill
+    whole grains exactly; every other rest is an item, rounded up.  The rows say
+    which ranks of a length make items: ``length, from_rank, to_rank``, the
+    rests in an item, its size, and the first item's number within that size.
+    """
+    histogram, rows = np.zeros(length // grain + 1, np.int64), []
+    for n, count in sorted(counts.items()):
+        bundled = count - count % grain if n <= length // grain // 2 else 0
+        for start, end, rests, size in ((0, bundled, grain, n), (bundled, count, 1, -(-n // grain))):
+            if end > start:
+                rows.append((n, start, end, rests, size, int(histogram[size])))
+                histogram[size] += (end - start) // rests
+    return histogram, rows
+
+
 @dataclass
 class Packing:
     """``pieces`` has the token ids; ``places`` says where each piece lies:
@@ -185,11 +205,9 @@ def pack(docs: DataFrame, folder: str | None = None, length: int = LENGTH,
      .withColumn("piece", F.monotonically_increasing_id())
      .write.option("compression", "zstd").parquet(stored))
     pieces = spark.read.parquet(stored)
-    size = F.ceil(F.col("length") / F.lit(grain)).cast("int")
-    rests = pieces.where(F.col("length") < length).select("piece", "length", size.alias("size"))
-    histogram = np.zeros(length // grain + 1, np.int64)
-    for row in rests.groupBy("size").count().collect():
-        histogram[row["size"]] = row["count"]
+    rests = pieces.where(F.col("length") < length).select("piece", "length")
+    histogram, items = sized_items(
+        {r["length"]: r["count"] for r in rests.groupBy("length").count().collect()}, length, grain)
 
     # for each size, which of its ranks go to which pattern
     rows, first, taken = [], 0, np.zeros(len(histogram), np.int64)
@@ -201,9 +219,15 @@ def pack(docs: DataFrame, folder: str | None = None, length: int = LENGTH,
         first += times
     shares = spark.createDataFrame(
         rows, "for_size int, from_rank bigint, to_rank bigint, times bigint, first bigint")
-    ranked = number_within(rests, "size", [F.desc("length"), F.asc("piece")], "rank")
-    at = F.col("rank") - 1
-    # at most one row for each two sizes, so this side is small whatever the data is
+    made = spark.createDataFrame(items, "of_length int, from_rest bigint, to_rest bigint, "
+                                        "rests int, size int, first_item bigint")
+    rest, at = F.col("rank") - 1, F.col("item")
+    # the numbers of lengths and sizes bound both small sides, whatever the data is
+    ranked = number_within(rests, "length", [F.asc("piece")], "rank").join(
+        F.broadcast(made), (F.col("length") == F.col("of_length"))
+        & (rest >= F.col("from_rest")) & (rest < F.col("to_rest"))).select(
+        "piece", "length", "size", (F.col("first_item") + F.floor(
+            (rest - F.col("from_rest")) / F.col("rests"))).alias("item"))
     placed = ranked.join(F.broadcast(shares), (F.col("size") == F.col("for_size"))
                          & (at >= F.col("from_rank")) & (at < F.col("to_rank"))).select(
         "piece", "length", "size",
