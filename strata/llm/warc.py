@@ -1,8 +1,8 @@
 """Web archives: writing pages as WARC records and reading archives back,
 damaged ones included.
 
-An archive is a sequence of records, each compressed as a gzip member of its
-own or stored as it is.  The reader checks every record.  Where a check fails,
+An archive is a sequence of records, stored as they are or compressed, each as a
+gzip member of its own or several in one.  The reader checks every record.  Where a check fails,
 it searches for the next place that holds a valid member or version line, goes
 on from there, and reports the bytes between as a quarantined gap.
 """
@@ -144,35 +144,45 @@ def _inflate(data: memoryview, at: int) -> tuple[bytes, int]:
     return b"".join(out), pos - len(z.unused_data)
 
 
-def _read_at(data: bytes, at: int) -> tuple[dict, int]:
+def _read_at(data: bytes, at: int) -> tuple[list[dict], int]:
+    """The records of the member or plain record at ``at``, and where it ends."""
     if data[at:at + 3] != MEMBER:
-        return _parse_record(data, at)
+        record, end = _parse_record(data, at)
+        return [record], end
     content, end = _inflate(memoryview(data), at)
     while True:
         try:
             record, used = _parse_record(content, 0)
-        except Damaged:
+        except Damaged as e:
             # a long record goes on in the next member, which has no version line
-            if data[end:end + 3] != MEMBER or len(content) % MEMBER_BYTES:
-                raise
-            more, end = _inflate(memoryview(data), end)
-            content += more
-            continue
-        if used != len(content):
-            raise Damaged("bytes after the record")
-        return record, end
+            if data[end:end + 3] == MEMBER and len(content) % MEMBER_BYTES == 0:
+                more, end = _inflate(memoryview(data), end)
+                content += more
+                continue
+            used, problem = 0, e
+        if used == len(content):
+            return [record], end
+        # a member can hold several records, up to a whole archive
+        if content[:3] == MEMBER:
+            raise problem
+        rows = [{k: v for k, v in row.items() if k not in ("offset", "length")}
+                for row in salvage(content)]
+        if all("problem" in row for row in rows):
+            raise Damaged(rows[0]["problem"] if rows else "no header")
+        return rows, end
 
 
 def salvage(data: bytes) -> Iterator[dict]:
     """Every valid record of an archive, and a row for each gap.
 
     Rows have ``offset`` and ``length`` in the archive.  A gap has the first
-    failed check as its ``problem``; a record has none.
+    failed check as its ``problem``; a record has none.  Records and gaps within
+    one gzip member all have the member's place.
     """
     at, gap, problem = 0, None, None
     while at < len(data):
         try:
-            record, end = _read_at(data, at)
+            records, end = _read_at(data, at)
         except Damaged as e:
             if gap is None:
                 gap, problem = at, str(e)
@@ -182,7 +192,8 @@ def salvage(data: bytes) -> Iterator[dict]:
         if gap is not None:
             yield {"offset": gap, "length": at - gap, "problem": problem}
             gap = None
-        yield {"offset": at, "length": end - at, **record}
+        for record in records:
+            yield {"offset": at, "length": end - at, **record}
         at = end
     if gap is not None:
         yield {"offset": gap, "length": len(data) - gap, "problem": problem}
@@ -192,7 +203,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Records and gaps of all archives in a folder, one row each.
 
     Archives are read in parallel, each by one task, which holds the archive
-    (2 GB at most) and a batch of its records in memory.  An empty archive
+    (2 GB at most), a batch of its records and all of one gzip member in memory.  An empty archive
     gives no row.  See :func:`salvage`.
     """
     names = [c.split()[0] for c in RECORDS.split(", ")]
