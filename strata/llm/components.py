@@ -5,38 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.keys import join_summary
 from strata.session import fresh_folder
 
 
-def connected(edges: DataFrame, most_rounds: int = 60) -> DataFrame:
+def connected(edges: DataFrame) -> DataFrame:
     """``id, root`` for each id in ``edges`` (``a``, ``b``), where ``root`` is
     the smallest id of its component.
 
-    In each round every id takes the smallest root among its neighbours' and
-    then its root's root, so long chains shrink quickly.  The rounds' results
-    are written to the shared folder, and rounds end when no root changes.
+    Large-star and small-star steps take turns: first every id links its greater
+    neighbours to the least one, then its lesser neighbours and itself.  The links
+    of a component end as a star around its root, after a number of rounds that
+    grows with the logarithm of its size, whatever the order of its ids.  A round's
+    links are written to the shared folder, and rounds end when no link changes.
     """
     spark = edges.sparkSession
 
     def stored(df: DataFrame) -> DataFrame:
         folder = fresh_folder(spark, "components")
-        df.write.parquet(folder)
+        df.distinct().write.parquet(folder)
         return spark.read.parquet(folder)
 
-    both = stored(edges.where("a <> b").select("a", "b").union(
-        edges.where("a <> b").select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    roots = stored(both.groupBy(F.col("a").alias("id")).agg(
-        F.least(F.min("b"), F.first("a")).alias("root")))
-    for _ in range(most_rounds):
-        near = (both.join(roots, F.col("b") == F.col("id")).groupBy(F.col("a").alias("near"))
-                .agg(F.min("root").alias("least")))
-        taken = roots.join(near, F.col("id") == F.col("near")).select(
-            "id", "root", F.least("root", "least").alias("next"))
-        above = roots.select(F.col("id").alias("up"), F.col("root").alias("top"))
-        moved = stored(taken.join(above, F.col("next") == F.col("up"), "left").select(
-            "id", F.least("next", "top").alias("root"), (F.least("next", "top") != F.col("root"))
-            .alias("changed")))
-        roots = moved.select("id", "root")
-        if moved.where("changed").isEmpty():
-            return roots
-    raise RuntimeError(f"components did not settle in {most_rounds} rounds")
+    def state(df: DataFrame):
+        code = F.xxhash64("high", "low").cast("decimal(38,0)")
+        return df.agg(F.count(F.lit(1)), F.sum(code)).first()
+
+    links = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("high"),
+                                                F.least("a", "b").alias("low")))
+    before, now = None, state(links)
+    while now != before:
+        both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+        least = both.groupBy("high").agg(F.least(F.min("low"), F.first("high")).alias("least"))
+        large = stored(join_summary(both.where("low > high"), least, "high", "inner").select(
+            F.col("low").alias("high"), F.col("least").alias("low")))
+        least = large.groupBy("high").agg(F.min("low").alias("least"))
+        small = join_summary(large, least, "high", "inner").where("low <> least").select(
+            F.col("low").alias("high"), F.col("least").alias("low"))
+        links = stored(small.unionByName(least.withColumnRenamed("least", "low")))
+        before, now = now, state(links)
+    return links.select(F.col("high").alias("id"), F.col("low").alias("root")).unionByName(
+        links.select(F.col("low").alias("id"), F.col("low").alias("root")).distinct())

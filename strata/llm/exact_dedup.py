@@ -256,9 +256,21 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text an earlier ``doc_id`` has."""
-    groups = exact_groups(docs).where("NOT kept").select(F.col("doc_id").alias("__copy"))
-    return docs.join(groups, docs["doc_id"] == F.col("__copy"), "left_anti")
+    """``docs`` with one row for each text, that with the smallest ``doc_id``.
+
+    Rows are told apart by id and text, so an id that repeats with another text
+    loses neither; of equal rows with one id, one stays.
+    """
+    groups = exact_groups(docs)
+    gone = groups.where("NOT kept").select(F.col("doc_id").alias("__copy"), F.unhex("text_sha256")
+                                           .alias("__digest"))
+    digest = F.unhex(F.sha2(normalised(docs["text"]), 256))
+    kept = docs.join(gone, (digest == F.col("__digest")) & docs["doc_id"].eqNullSafe(F.col("__copy")),
+                     "left_anti")
+    if groups.where("kept").groupBy("text_sha256").count().where("count > 1").isEmpty():
+        return kept
+    one = F.unhex(F.sha2(normalised(F.col("text")), 256))
+    return kept.withColumn("__digest", one).dropDuplicates(["__digest"]).drop("__digest")
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -87,9 +87,7 @@ def signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
                         h ^= h >> np.uint64(32)
                         least = np.minimum.reduceat(h * seed, cut)
                         out[:, k // rows] = mix(out[:, k // rows] + least)
-                    digest = [np.add.reduceat(mix(grams + np.uint64(s)), cut) for s in (1, 2)]
-                else:
-                    digest = [np.zeros(0, np.uint64)] * 2
+                digest = _digests(grams, cut)
                 ids = batch.column("doc_id").slice(lo, hi - lo)
                 flat = pa.array(out.view(np.int64).ravel())
                 yield pa.RecordBatch.from_arrays(
@@ -173,18 +171,27 @@ def _verify(threshold: float):
     return verify
 
 
+def _digests(grams: np.ndarray, cut: np.ndarray) -> list[np.ndarray]:
+    """Two sums that stand for each of the sets that begin at ``cut``; none may be empty."""
+    return [np.add.reduceat(mix(grams + np.uint64(s)), cut) if len(cut) else np.zeros(0, np.uint64)
+            for s in (1, 2)]
+
+
 def _gram_sets(docs: DataFrame) -> DataFrame:
-    """``class_id`` and the n-gram set of each text."""
+    """``class_id``, the set's digest and the n-gram set of each text with words."""
     def extract(batches):
         for batch in batches:
             for lo, hi, buf, offsets in text_slices(batch):
                 grams, first = shingles(buf, offsets)
+                full = np.flatnonzero(np.diff(first))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(lo, hi - lo),
-                     pa.array([grams[a:b].tobytes() for a, b in
-                               zip(first, first[1:], strict=False)], pa.binary())],
-                    ["class_id", "grams"])
-    return docs.select("doc_id", "text").mapInArrow(extract, "class_id bigint, grams binary")
+                    [batch.column("doc_id").slice(lo, hi - lo).take(pa.array(full)),
+                     *[pa.array(d.view(np.int64)) for d in _digests(grams, first[full])],
+                     pa.array([grams[first[r]:first[r + 1]].tobytes() for r in full], pa.binary())],
+                    ["class_id", "low", "high", "grams"])
+    return docs.select("doc_id", "text").mapInArrow(
+        extract, "class_id bigint, low bigint, high bigint, grams binary").withColumn(
+        "digest", F.concat_ws(":", "low", "high")).drop("low", "high")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD,
@@ -197,7 +204,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD,
     class, named by its smallest ``doc_id``.  ``copy_of`` is the smallest
     ``doc_id`` with the same set.  Words are separated by white space and
     compared unchanged.  A NULL text or one without words has no links, and a
-    NULL ``doc_id`` neither.  Rows that repeat a ``doc_id`` count as copies.
+    NULL ``doc_id`` neither.  Rows that repeat a ``doc_id`` count as copies; if their
+    texts differ, one of these is compared and the others have no links.
     """
     spark = docs.sparkSession
     bands, rows = banding(threshold, recall)
@@ -209,7 +217,12 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD,
 
     signed = stored(signatures(docs, bands, rows).withColumn(
         "digest", F.concat_ws(":", "low", "high")).drop("low", "high"), "signatures")
-    classes = stored(signed.groupBy("digest").agg(
+    # an id that repeats with several texts takes part with one of them
+    several = signed.groupBy(F.col("doc_id").alias("id")).agg(
+        F.min("digest").alias("one"), F.max("digest").alias("other")).where("one <> other")
+    single = signed if several.isEmpty() else signed.join(
+        several, F.col("doc_id") == F.col("id"), "left").where("one IS NULL OR digest = one")
+    classes = stored(single.groupBy("digest").agg(
         F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("copies"),
         F.first("bands").alias("bands")), "classes")
 
@@ -227,13 +240,14 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD,
                   .select("class_id", "band", "hash", "blocks"), "buckets")
 
     texts = likely_in(docs.select("doc_id", "text"), held.select(F.col("class_id")
-                      .alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
+                      .alias("doc_id")), "doc_id")
     shared = held.groupBy("class_id").agg(F.map_from_entries(F.collect_list(
         F.struct("band", "hash"))).alias("by_band"))
-    members = shared.join(classes.select("class_id", "copies"), "class_id").select(
-        "class_id", "copies", F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.coalesce(
+    members = shared.join(classes.select("class_id", "copies", "digest"), "class_id").select(
+        "class_id", "copies", "digest", F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.coalesce(
             F.try_element_at("by_band", b), F.lit(0).cast("long"))).alias("shared"))
-    sets = members.join(_gram_sets(texts), "class_id")
+    sets = members.join(_gram_sets(texts).dropDuplicates(["class_id", "digest"]),
+                        ["class_id", "digest"]).drop("digest")
     block = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
     placed = (held.withColumn("block", block)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -251,8 +265,10 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD,
              .join(roots, F.col("copy_of") == F.col("id"), "left")
              .select("digest", "copy_of", F.coalesce("root", "copy_of").alias("class_id"),
                      (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
-    linked = join_summary(signed.select("doc_id", "digest"), named, "digest", "inner").select(
-        "doc_id", "class_id", "n_links", "copy_of")
+    linked = join_summary(signed.select("doc_id", "digest"), named, "digest").select(
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
+        F.coalesce("copy_of", "doc_id").alias("copy_of"))
     alone = docs.select("doc_id").join(signed.select(F.col("doc_id").alias("s")).distinct(),
                                        F.col("doc_id") == F.col("s"), "left_anti")
     return linked.unionByName(alone.select(
@@ -261,9 +277,12 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD,
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with one document of each class, that with the smallest id."""
-    extra = near_duplicates(docs, threshold).where("doc_id <> class_id").select(
-        F.col("doc_id").alias("__extra"))
+    """``docs`` with one document of each class, that with the smallest id.
+
+    An id that repeats is dropped only if all its rows are copies of others.
+    """
+    extra = near_duplicates(docs, threshold).groupBy(F.col("doc_id").alias("__extra")).agg(
+        F.min(F.col("doc_id") != F.col("class_id")).alias("__all")).where("__all")
     return docs.join(extra, docs["doc_id"] == F.col("__extra"), "left_anti")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from strata.llm.arrays import text_slices
+from strata.session import fresh_folder
 from strata.sources.tables import read_table
 
 SIZES = (4, 5, 6)
@@ -67,86 +68,110 @@ class Classifier:
     bias: float
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, features: int = FEATURES,
-        strength: float = 0.1, steps: int = 500, weight: float = 6.0) -> Classifier:
-    """Fit on each text's features and its label (0 or 1).
+def log_count_ratios(held: np.ndarray, texts: np.ndarray, features: int = FEATURES
+                     ) -> tuple[np.ndarray, np.ndarray]:
+    """The features that tell most, and their log-count ratios.
 
-    A toxic text counts ``weight`` times, as there are few of them.
-    With labels of one kind only, every text gets that label's prior.
+    ``held`` has in how many clean and toxic texts each feature occurs, ``texts``
+    how many there are.  Features of fewer than three texts don't count.
     """
-    toxic = np.asarray(toxic, np.float64)
-    prior = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    if toxic.min() == toxic.max() or not any(len(t) for t in texts):
-        return Classifier(np.zeros(0, np.int64), np.zeros(0), float(np.log(prior / (1 - prior))))
-    # one text at a time, as all features of all texts would take much memory
-    held = np.zeros((2, BUCKETS), np.int32)
-    for text, label in zip(texts, toxic.astype(int), strict=True):
-        held[label, text] += 1
-    ratio = (np.log((held[1] + 1) / (toxic.sum() + 2))
-             - np.log((held[0] + 1) / ((1 - toxic).sum() + 2)))
+    ratio = np.log((held[1] + 1) / (texts[1] + 2)) - np.log((held[0] + 1) / (texts[0] + 2))
     ratio[held.sum(0) < 3] = 0
     chosen = np.argsort(-np.abs(ratio), kind="stable")[:features]
     chosen = np.sort(chosen[ratio[chosen] != 0])
-    if not len(chosen):
-        return Classifier(chosen, np.zeros(0), float(np.log(prior / (1 - prior))))
-    place = np.full(BUCKETS, -1, np.int32)
-    place[chosen] = np.arange(len(chosen))
-    found = [place[t][place[t] >= 0] for t in texts]
-    col, row = np.concatenate(found), np.repeat(np.arange(len(texts)), [len(f) for f in found])
-    x = ratio[chosen][col]
-    x /= np.sqrt(max(1.0, np.bincount(row, x * x, len(texts)).mean()))
-    weights, bias = np.zeros(len(chosen)), 0.0
-    speed, push = np.zeros(len(chosen) + 1), 0.9
+    return chosen, ratio[chosen]
+
+
+def fit(texts: list[np.ndarray], toxic: np.ndarray, features: np.ndarray, ratio: np.ndarray,
+        strength: float = 0.1, steps: int = 500, weight: float = 6.0) -> Classifier:
+    """Fit on each text's label (0 or 1) and the places of its features in ``features``.
+
+    A toxic text counts ``weight`` times, as there are few of them.
+    With labels of one kind only, every text gets that label's prior, and without
+    labels a low one.
+    """
+    toxic = np.asarray(toxic if len(toxic) else [0], np.float64)
+    if not len(features) or toxic.min() == toxic.max():
+        prior = (toxic.sum() + 0.5) / (len(toxic) + 1)
+        return Classifier(np.zeros(0, np.int64), np.zeros(0), float(np.log(prior / (1 - prior))))
+    col, row = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    x = ratio[col]
+    scale = 1 / np.sqrt(max(1.0, np.bincount(row, x * x, len(texts)).mean()))
+    x *= scale
+    weights, bias = np.zeros(len(features)), 0.0
+    speed, push = np.zeros(len(features) + 1), 0.9
     rate = 1.0 / max(1.0, np.bincount(row, x * x, len(texts)).max()) * 4
     importance = np.where(toxic == 1, weight, 1.0)
     for _ in range(steps):
         ahead = weights + push * speed[:-1]
         margin = np.bincount(row, x * ahead[col], len(texts)) + bias + push * speed[-1]
         error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic) * importance
-        slope = np.append(np.bincount(col, x * error[row], len(chosen)) / len(texts) * 10
+        slope = np.append(np.bincount(col, x * error[row], len(features)) / len(texts) * 10
                           + strength * ahead / len(texts), error.mean())
-        speed = push * speed - rate * slope * np.append(np.ones(len(chosen)), 1 / rate * 0.1)
+        speed = push * speed - rate * slope * np.append(np.ones(len(features)), 1 / rate * 0.1)
         weights, bias = weights + speed[:-1], bias + speed[-1]
-    scale = x[0] / ratio[chosen][col[0]] if len(x) else 1.0
-    return Classifier(chosen, weights * ratio[chosen] * scale, float(bias))
+    return Classifier(features, weights * ratio * scale, float(bias))
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> Classifier:
     """Fit on at most ``most`` labelled texts, the same ones on every run.
 
-    ``labels`` has ``doc_id`` and ``toxic``; rows with a NULL take no part.
+    ``labels`` has ``doc_id`` and ``toxic``; rows with a NULL take no part.  One task
+    counts the sample's n-grams, text by text.  The fit then gets only the features
+    chosen from these counts, at most ``FEATURES`` for a text of any length.
     """
+    spark = docs.sparkSession
     chosen = (labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
               .select("doc_id", F.col("toxic").cast("int").alias("toxic")))
+    # the sample is bounded, so it is sent to the documents
+    folder = fresh_folder(spark, "toxicity-sample")
+    docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        F.lower(F.coalesce("text", F.lit(""))).alias("text"), "toxic").write.parquet(folder)
+    sample = spark.read.parquet(folder)
+
+    def count(batches):
+        held, texts = np.zeros((2, BUCKETS), np.int32), np.zeros(2)
+        for batch in batches:
+            label = batch.column("toxic").to_numpy()
+            for lo, hi, buf, offsets in text_slices(batch, limit=SLICE):
+                row, feature = distinct_ngrams(buf, offsets)
+                for k in (0, 1):
+                    held[k] += np.bincount(feature[label[lo:hi][row] == k], minlength=BUCKETS
+                                           ).astype(np.int32)
+            texts += np.bincount(label, minlength=2)
+        features, ratio = log_count_ratios(held, texts)
+        yield pa.RecordBatch.from_arrays([pa.array(features), pa.array(ratio)], ["feature", "ratio"])
+
+    told = sample.repartition(1).mapInArrow(count, "feature bigint, ratio double").toArrow()
+    features, ratio = (told.column(c).to_numpy() for c in ("feature", "ratio"))
 
     def extract(batches):
+        place = np.full(BUCKETS, -1, np.int32)
+        place[features] = np.arange(len(features))
         for batch in batches:
             label = batch.column("toxic")
             for lo, hi, buf, offsets in text_slices(batch, limit=SLICE):
-                row, feature = distinct_ngrams(buf, offsets)
+                row, feature = distinct_ngrams(buf, offsets, place >= 0)
                 cut = np.searchsorted(row, np.arange(hi - lo + 1))
-                feature = feature.astype(np.uint32)
+                held = place[feature]
                 yield pa.RecordBatch.from_arrays(
                     [label.slice(lo, hi - lo),
-                     pa.array([feature[a:b].tobytes() for a, b in zip(cut, cut[1:], strict=False)],
+                     pa.array([held[a:b].tobytes() for a, b in zip(cut, cut[1:], strict=False)],
                               pa.binary())], ["toxic", "features"])
 
-    # the sample is bounded, so it is sent to the documents and the result fits the driver
-    rows = (docs.join(F.broadcast(chosen), "doc_id").select(
-        F.lower(F.coalesce("text", F.lit(""))).alias("text"), "toxic")
-        .mapInArrow(extract, "toxic int, features binary").toArrow())
-    return fit([np.frombuffer(f.as_py(), np.uint32) for f in rows.column("features")],
-               rows.column("toxic").to_numpy()) if rows.num_rows else fit([], np.zeros(1))
+    rows = sample.mapInArrow(extract, "toxic int, features binary").toArrow()
+    return fit([np.frombuffer(f.as_py(), np.int32) for f in rows.column("features")],
+               rows.column("toxic").to_numpy(), features, ratio)
 
 
-def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
-    """``docs`` with ``score``, the probability that the text is toxic.
+def score(docs: DataFrame, classifier: Classifier, name: str = "score") -> DataFrame:
+    """``docs`` with the column ``name``, the probability that the text is toxic.
 
     The whole text counts.  A NULL text scores like an empty one.
     """
     others = docs.columns
-    kinds = StructType([*docs.schema.fields]).add("score", DoubleType())
+    kinds = StructType([*docs.schema.fields]).add(name, DoubleType())
     sent = docs.sparkSession.sparkContext.broadcast(
         (classifier.features, classifier.weights, classifier.bias))
 
@@ -162,7 +187,7 @@ def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
                 margins[lo:hi] += np.bincount(row, table[feature], hi - lo)
             result = 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in others] + [pa.array(result)], [*others, "score"])
+                [batch.column(c) for c in others] + [pa.array(result)], [*others, name])
 
     return docs.withColumn("__lower", F.lower(F.coalesce("text", F.lit("")))).mapInArrow(
         rate, kinds)
@@ -176,7 +201,7 @@ def held_out(doc_id: Column) -> Column:
 def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
     """The documents that score below ``limit``, with their own columns."""
     classifier = train(docs, labels.where(~held_out(F.col("doc_id"))))
-    return score(docs, classifier).where(F.col("score") < limit).select(*docs.columns)
+    return score(docs, classifier, "__toxicity").where(F.col("__toxicity") < limit).drop("__toxicity")
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
