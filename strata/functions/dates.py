@@ -48,6 +48,11 @@ class DayWindow:
             d += _dt.timedelta(days=1)
         return out
 
+    def nights(self) -> list["DayWindow"]:
+        """One window for each day, as a nightly job takes them."""
+        edges = [*self.days(), self.end]
+        return [DayWindow(a, b) for a, b in zip(edges, edges[1:], strict=False)]
+
     def months(self) -> list[str]:
         """Every ``yyyyMM`` month touched by the window."""
         seen: list[str] = []
@@ -108,6 +113,16 @@ def local_day_of_epoch_ms(col: str | Column, offset: str = "+08:00") -> Column:
     return F.date_from_unix_date(F.floor(shifted / F.lit(86_400_000)).cast("int"))
 
 
+def wall_clock_of_epoch_ms(col: str | Column, offset: str = "+08:00") -> Column:
+    """An epoch-millisecond stamp as the clock showed it at a fixed UTC offset, without
+    a zone; the session's time zone plays no part."""
+    c = (F.col(col) if isinstance(col, str) else col) + F.lit(parse_offset_ms(offset))
+    day = F.floor(c / F.lit(86_400_000)).cast("int")
+    seconds = (F.pmod(c, F.lit(86_400_000)).cast("decimal(18,6)") / 1000).cast("decimal(18,6)")
+    return (F.date_from_unix_date(day).cast("timestamp_ntz")
+            + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds))
+
+
 def epoch_bounds(window: DayWindow, offset: str = "+08:00") -> tuple[int, int]:
     """The window's first epoch millisecond and the first one after it, at a
     fixed UTC offset; plain numbers, so a filter on them reaches the scan."""

@@ -9,23 +9,31 @@ Everything stays in JVM expressions -- no Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def parse_object(text: Column) -> Column:
-    """VARIANT of a complete JSON object, else NULL.
+def with_object(df: DataFrame, text: Column, name: str = "__v") -> DataFrame:
+    """Add ``name``: the VARIANT of a complete JSON object, NULL for any other text.
 
-    The parser stops after the first value, so text that follows an object
-    would go unnoticed.  It does not inside brackets, and a text that closes
-    them itself fails inside braces.
+    Where an object repeats a name, its last value counts.  Spark refuses such
+    objects unless a setting allows them, which it reads when a column is added.
+
+    The parser stops after the first value, so text that follows an object would go
+    unnoticed.  Only one whole value fits both inside brackets and inside braces.
     """
-    v = F.try_parse_json(text)
-    whole = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
-    return F.when(F.schema_of_variant(v).startswith("OBJECT") & whole, v)
+    conf, key = df.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        inside = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))),
+                                   "$.v", "variant")
+        whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+        return df.withColumn(name, F.when(text.rlike(r"^[ \t\r\n]*\{") & whole, inside))
+    finally:
+        conf.set(key, before)
 
 
 def json_path(*names: str) -> str:

@@ -12,6 +12,14 @@ from pyspark.sql import functions as F
 #: Mobile-phone-like numbers: 1, then 3, 5, 7 or 8, then nine ASCII digits.
 PHONE_PATTERN = "1[3578][0-9]{9}"
 
+#: 3 to 20 letters, digits, '_' or '.', then a host of two or more labels.
+EMAIL_PATTERN = r"^[A-Za-z0-9_.]{3,20}@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+\z"
+
+
+def email_valid(text: Column) -> Column:
+    """Whether the whole text is an e-mail address by ``EMAIL_PATTERN``."""
+    return text.rlike(EMAIL_PATTERN)
+
 
 def split_on_space(text: Column) -> Column:
     """Split on every single U+0020; runs and edges give empty tokens."""

@@ -8,13 +8,14 @@ costs one partial row per task instead of one giant sorted partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.session import scratch_root
 
+
 def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
              values: Sequence[str], name: str = "first",
              where: Column | None = None) -> DataFrame:
@@ -102,36 +103,46 @@ def set_symmetric_difference(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
 HOT_MEMBER_OWNERS = 2_000
 
 
-def co_members(sets: DataFrame, owner: str, member: str, carry: Sequence[str] = (),
-               hot_owners: int = HOT_MEMBER_OWNERS) -> DataFrame:
-    """Rows ``(a, b, member, a_<carry>.., b_<carry>..)`` for every two
-    different owners sharing a member: the self-join that pair overlaps are
-    counted from.
+#: Members of one owner whose overlaps a task counts.
+HOT_OWNER_MEMBERS = 20_000
+
+
+def count_overlaps(sets: DataFrame, owner: str, member: str,
+                   pairs: Callable[[Column, Column], Column] = lambda a, b: a != b,
+                   hot_owners: int = HOT_MEMBER_OWNERS,
+                   hot_members: int = HOT_OWNER_MEMBERS) -> DataFrame:
+    """``a, b, shared`` for owners that share members and for which ``pairs(a, b)``
+    holds: how many of the distinct ``(owner, member)`` rows they have in common.
 
-    A member's pairs form a square of left by right owners.  Both sides are
-    cut into ``ceil(owners / hot_owners)`` parts by owner hash and each cell of
-    the resulting grid is joined on its own, so a cell holds about
-    ``hot_owners`` rows of either side however many owners the member has.
-    Every pair meets in exactly one cell: the result is that of the plain
-    self-join.
+    The owners of a member travel as lists, which are dealt out by ``a`` and only then
+    unfolded and counted, so pairs are never shuffled one by one.  A member with very
+    many owners has several lists, of about ``hot_owners``, and its owners are cut
+    likewise, so a cell of the grid they form is joined on its own.  An owner with very
+    many members is counted in slices of the other owners.
     """
-    owners = sets.groupBy(member).agg(F.count(F.lit(1)).alias("__owners"))
-    parts = F.greatest(F.lit(1), F.ceil(F.col("__owners") / F.lit(hot_owners))).cast("long")
-    tagged = sets.join(owners, member).withColumn("__parts", parts)
-    own = F.pmod(F.xxhash64(F.col(owner)), F.col("__parts"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("__parts") - 1))
-    left = tagged.select(F.col(owner).alias("a"), F.col(member).alias("__m"),
-                         own.alias("__row"), every.alias("__column"),
-                         *[F.col(c).alias(f"a_{c}") for c in carry])
-    right = tagged.select(F.col(owner).alias("b"), F.col(member).alias("__m2"),
-                          every.alias("__row2"), own.alias("__column2"),
-                          *[F.col(c).alias(f"b_{c}") for c in carry])
-    joined = left.join(right, (F.col("__m") == F.col("__m2"))
-                       & (F.col("__row") == F.col("__row2"))
-                       & (F.col("__column") == F.col("__column2"))
-                       & (F.col("a") != F.col("b")), "inner")
-    return joined.select("a", "b", F.col("__m").alias(member),
-                         *[f"a_{c}" for c in carry], *[f"b_{c}" for c in carry])
+    spans = lambda rows, most: F.greatest(F.lit(1), F.ceil(rows / F.lit(most))).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    part = lambda c, n: F.pmod(F.xxhash64(c), F.col(n)).cast("int")
+    held = sets.groupBy(F.col(member).alias("__m")).agg(spans(F.count(F.lit(1)), hot_owners)
+                                                        .alias("__lists"))
+    sizes = sets.groupBy(F.col(owner).alias("__o")).agg(spans(F.count(F.lit(1)), hot_members)
+                                                        .alias("__slices"))
+    tagged = (sets.select(F.col(owner).alias("a"), F.col(member).alias("__member"))
+              .join(held, F.col("__member") == F.col("__m")))
+    lists = (tagged.groupBy("__m", "__lists", part("a", "__lists").alias("__column"))
+             .agg(F.collect_list("a").alias("__owners"))
+             .select(F.col("__m").alias("__m2"), F.col("__column").alias("__column2"), "__owners",
+                     every("__lists").alias("__row2")))
+    rows = (tagged.join(sizes, F.col("a") == F.col("__o"))
+            .select("a", "__m", "__slices", part("a", "__lists").alias("__row"),
+                    every("__lists").alias("__column")))
+    met = rows.join(lists, (F.col("__m") == F.col("__m2")) & (F.col("__row") == F.col("__row2"))
+                    & (F.col("__column") == F.col("__column2")))
+    dealt = (met.select("a", "__slices", "__owners", every("__slices").alias("__slice"))
+             .repartition("a", "__slice").withColumn("b", F.explode("__owners")))
+    return (dealt.where(pairs(F.col("a"), F.col("b"))
+                        & ((F.col("__slices") == 1) | (part("b", "__slices") == F.col("__slice"))))
+            .groupBy("a", "__slice", "b").agg(F.count(F.lit(1)).alias("shared")).drop("__slice"))
 
 
 def number_within(df: DataFrame, key: str, order: Sequence[Column],
@@ -165,6 +176,28 @@ def number_within(df: DataFrame, key: str, order: Sequence[Column],
     return out.drop(pid, "__offset")
 
 
+def greatest_before(df: DataFrame, key: str, order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of the rows of the same ``key`` that come
+    strictly earlier in ``order``, NULL for the first.
+
+    As in :func:`number_within`, a key may span many tasks: each slice of it keeps its
+    own running maximum, and slices before it add one value each.  ``order`` must be
+    unique within a key.
+    """
+    spark = df.sparkSession
+    scratch_root(spark)
+    n, pid = int(spark.conf.get("spark.sql.shuffle.partitions")), "__pid"
+    ranged = (df.repartitionByRange(n, key, order).withColumn(pid, F.spark_partition_id())
+              .checkpoint(eager=True))
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    own = F.max(value).over(earlier(Window.partitionBy(pid, key).orderBy(order)))
+    slices = ranged.groupBy(pid, key).agg(F.max(value).alias("__most"))
+    before = slices.select(pid, key, F.max("__most").over(
+        earlier(Window.partitionBy(key).orderBy(pid))).alias("__before"))
+    return (ranged.withColumn("__own", own).join(before, [pid, key])
+            .withColumn(name, F.greatest("__own", "__before")).drop(pid, "__own", "__before"))
+
+
 def upsert_by_key(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``updates`` replace rows of ``current`` with the same key;
     the rest of both are kept.  A NULL key matches a NULL key."""

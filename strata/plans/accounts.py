@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import compare_item_sets
-from strata.functions.dates import DayWindow, elapsed_seconds, wall_clock
+from strata.functions.dates import (DayWindow, elapsed_seconds, local_day_of_epoch_ms,
+                                    wall_clock, wall_clock_of_epoch_ms)
 from strata.operators import relational as rel
+from strata.session import fresh_folder
+from strata.sources.files import sql_over_global_view
 from strata.sources.tables import Tables
 
 MARCH = DayWindow("20240301", "20240401")
@@ -108,6 +111,64 @@ def room_activation_lag(logins: DataFrame, rooms: DataFrame) -> DataFrame:
             .withColumn("lag_seconds", elapsed_seconds("first_login", "first_room").cast("long")))
 
 
+def calendar_day(date: str) -> F.Column:
+    """A ``yyyyMMdd`` number as a date; NULL if there is no such day."""
+    return wall_clock(F.col(date), F.lit(0)).cast("date")
+
+
+def active_accounts_trend(logins: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Per day with activity, the accounts active that day and in the 7 and 30 days
+    ending with it.
+
+    An active day counts an account until its span ends or its next active day takes
+    over.  These starts and ends are added up by day, so no account is repeated for
+    every day of a span, and the running sums are over one row for each day.
+    """
+    seen = real_accounts(logins).select("uid", "date").union(real_accounts(rooms).select("uid", "date"))
+    days = (seen.select("uid", calendar_day("date").alias("day")).where("day IS NOT NULL").distinct()
+            .withColumn("next", F.lead("day").over(Window.partitionBy("uid").orderBy("day"))))
+    change = lambda at, day, week, month: F.struct(
+        at.alias("at"), *[F.lit(n).cast("long").alias(c) for c, n in
+                          (("day", day), ("week", week), ("month", month))])
+    end = lambda n: F.least(F.date_add("day", n), "next")
+    changes = days.select(F.inline(F.array(change(F.col("day"), 1, 1, 1), change(end(7), 0, -1, 0),
+                                           change(end(30), 0, 0, -1))))
+    daily = changes.groupBy("at").agg(*[F.sum(c).alias(c) for c in ("day", "week", "month")])
+    so_far = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select("at", "day", F.sum("week").over(so_far).alias("weekly"),
+                        F.sum("month").over(so_far).alias("monthly")).where("day > 0").select(
+        F.date_format("at", "yyyyMMdd").cast("int").alias("day"), F.col("day").alias("daily"),
+        "weekly", "monthly", (F.col("day") / F.col("monthly")).alias("stickiness"))
+
+
+def room_reload_horizon(rooms: DataFrame) -> DataFrame:
+    """Per day of entry and days until their last update, how many room entries were
+    updated then, the share settled by then, and the latest update."""
+    entries = rooms.distinct().where("updatets IS NOT NULL").withColumn(
+        "day", calendar_day("date")).where("day IS NOT NULL")
+    late = F.date_diff(local_day_of_epoch_ms("updatets"), "day")
+    counted = entries.groupBy("date", late.alias("days_late")).agg(
+        F.count(F.lit(1)).alias("entries"), F.max("updatets").alias("last"))
+    of_day = Window.partitionBy("date")
+    so_far = of_day.orderBy("days_late").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counted.select("date", "days_late", "entries", (
+        F.sum("entries").over(so_far) / F.sum("entries").over(of_day)).alias("settled"),
+        wall_clock_of_epoch_ms("last").alias("last_update"))
+
+
+def active_accounts_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the trend, publish it as a view of the application, and return the view as
+    another session reads it."""
+    t, folder = Tables(spark, base_dir), fresh_folder(spark, "active-accounts")
+    active_accounts_trend(t.login_detail, t.room_activity).write.parquet(folder)
+    return sql_over_global_view(spark.read.parquet(folder), "active_accounts_trend",
+                                "SELECT * FROM global_temp.active_accounts_trend")
+
+
+def room_reload_horizon_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return room_reload_horizon(Tables(spark, base_dir).room_activity)
+
+
 def account_game_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return account_game_changes(Tables(spark, base_dir).login_detail)
 
@@ -169,3 +230,27 @@ SELECT l.uid, l.instant AS first_login, r.instant AS first_room,
 FROM ({_first_instant_sql("login_detail")}) l
 LEFT JOIN ({_first_instant_sql("room_activity")}) r ON r.uid = l.uid
 """
+
+_DAY = "TRY_CAST(try_strptime(CAST(date AS VARCHAR), '%Y%m%d') AS DATE)"
+
+ACTIVE_ACCOUNTS_TREND_SQL = f"""
+WITH a AS (SELECT DISTINCT uid, {_DAY} AS d FROM
+             (SELECT uid, date FROM login_detail UNION ALL SELECT uid, date FROM room_activity)
+           WHERE uid IS NOT NULL AND uid <> 0 AND length(CAST(date AS VARCHAR)) = 8),
+c AS (SELECT DISTINCT d FROM a WHERE d IS NOT NULL),
+n AS (SELECT c.d, count(DISTINCT uid) FILTER (WHERE a.d = c.d) AS daily,
+             count(DISTINCT uid) FILTER (WHERE a.d > c.d - 7) AS weekly, count(DISTINCT uid) AS monthly
+      FROM c JOIN a ON a.d <= c.d AND a.d > c.d - 30 GROUP BY c.d)
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS day, daily, weekly, monthly,
+       daily / monthly AS stickiness FROM n
+"""
+
+ROOM_RELOAD_HORIZON_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM room_activity
+           WHERE updatets IS NOT NULL AND length(CAST(date AS VARCHAR)) = 8),
+u AS (SELECT date, {_DAY} AS d, make_timestamp((updatets + 28800000) * 1000) AS t FROM e),
+n AS (SELECT date, CAST(CAST(t AS DATE) - d AS INTEGER) AS days_late, count(*) AS entries,
+             max(t) AS last_update FROM u WHERE d IS NOT NULL GROUP BY ALL)
+SELECT date, days_late, entries, sum(entries) OVER (PARTITION BY date ORDER BY days_late)
+       / sum(entries) OVER (PARTITION BY date) AS settled, last_update FROM n
+"""

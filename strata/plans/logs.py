@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import text as tx
 from strata.functions.dates import wall_clock
-from strata.functions.jsonfields import json_path, parse_object, typed_field
+from strata.functions.jsonfields import json_path, typed_field, with_object
 from strata.session import fresh_folder
 from strata.sources.tables import Tables
 
@@ -37,10 +37,14 @@ def topic(messages: DataFrame, name: str) -> DataFrame:
     return messages.where(F.col("topic") == F.lit(name))
 
 
+def with_payload(messages: DataFrame) -> DataFrame:
+    """Messages with their parsed JSON object as ``__v``."""
+    return with_object(messages, F.col("value").cast("string"))
+
+
 def decode_telemetry(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per telemetry message with its 36 flat columns.  A payload
     that is not a complete JSON object gives all 36 NULL."""
-    v = parse_object(F.col("value").cast("string"))
     cols = []
     for f in TELEMETRY_INT_FIELDS:
         kind = "bigint" if f == "uid" else "int"
@@ -49,14 +53,13 @@ def decode_telemetry(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
         cols.append(typed_field(F.col("__v"), json_path(f), "string").alias(column_name(f)))
     cols.append(typed_field(F.col("__v"), json_path("geo", "lat"), "string").alias("lat"))
     cols.append(typed_field(F.col("__v"), json_path("geo", "lon"), "string").alias("lon"))
-    return messages.select(*keep, v.alias("__v")).select(*keep, *cols)
+    return with_payload(messages).select(*keep, *cols)
 
 
 def decode_envelope(messages: DataFrame) -> DataFrame:
     """Client version and coordinates from a search-index envelope."""
-    v = parse_object(F.col("value").cast("string"))
     src = ("_source",)
-    return messages.select(v.alias("__v")).select(
+    return with_payload(messages).select(
         typed_field(F.col("__v"), json_path(*src, "father-vers"), "string").alias("father_vers"),
         typed_field(F.col("__v"), json_path(*src, "geo", "lat"), "string").alias("lat"),
         typed_field(F.col("__v"), json_path(*src, "geo", "lon"), "string").alias("lon"))
@@ -64,9 +67,8 @@ def decode_envelope(messages: DataFrame) -> DataFrame:
 
 def decode_people(messages: DataFrame) -> DataFrame:
     """``key`` as text, ``name`` text and ``age`` 32-bit integer."""
-    v = parse_object(F.col("value").cast("string"))
-    return messages.select(F.col("key").cast("string").alias("key"), v.alias("__v")).select(
-        "key", typed_field(F.col("__v"), json_path("name"), "string").alias("name"),
+    return with_payload(messages).select(
+        F.col("key").cast("string").alias("key"), typed_field(F.col("__v"), json_path("name"), "string").alias("name"),
         typed_field(F.col("__v"), json_path("age"), "int").alias("age"))
 
 
@@ -105,8 +107,7 @@ def percent_ok(field: str) -> F.Column:
 def validate_telemetry(messages: DataFrame) -> DataFrame:
     """Per telemetry message: parsed, percent-field checks and overall
     validity, with the raw value kept for quarantining."""
-    v = parse_object(F.col("value").cast("string"))
-    checked = topic(messages, TELEMETRY_TOPIC).select("offset", "value", v.alias("__v"))
+    checked = with_payload(topic(messages, TELEMETRY_TOPIC))
     parsed = F.col("__v").isNotNull()
     cpu = parsed & percent_ok("cpu-percent")
     mem = parsed & percent_ok("mem-percent")

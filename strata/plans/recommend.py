@@ -1,21 +1,17 @@
 """Co-purchase recommenders.
 
-Customer and basket sets are distinct ``(owner, part)`` rows.  Overlaps come
-from joining the sets with themselves on the part, then counting per owner
-pair, so the work is proportional to the co-purchase pairs the answer is
-made of.  ``(owner, part)`` is deduplicated before the self-join, so
-repeated lines and repeated purchases never multiply pairs.  A part bought
-by very many owners is split over several tasks by
-:func:`strata.operators.relational.co_members`, so no task emits all of a
-hot part's pairs.
+Customer and basket sets are distinct ``(owner, part)`` rows, stored once because
+several steps read them.  :func:`strata.operators.relational.count_overlaps` counts
+what two owners share; a part or an owner with very many rows is split over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.relational import co_members, first_by
+from strata.operators.relational import count_overlaps, first_by, greatest_before
+from strata.session import fresh_folder
 from strata.sources.tables import Tables
 
 #: Part recommended to a basket with no eligible earlier basket.
@@ -31,81 +27,95 @@ def customer_sets(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
             .distinct())
 
 
-def pair_overlap(sets: DataFrame, owner: str = "cust", member: str = "part") -> DataFrame:
-    """Ordered owner pairs ``(a, b)``, ``a != b``, sharing at least one
-    member, with the number of shared members."""
-    pairs = co_members(sets, owner, member)
-    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """Write rows that several parts of a plan read, and read them back."""
+    folder = fresh_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def user_pair_overlap(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
-    ov = pair_overlap(customer_sets(orders, lineitem))
-    return ov.select(F.col("a").alias("cust_a"), F.col("b").alias("cust_b"), "shared")
+    """Ordered customer pairs sharing at least one part, with the number of
+    shared parts."""
+    overlaps = count_overlaps(_stored(customer_sets(orders, lineitem), "customer-sets"), "cust", "part")
+    return overlaps.select(F.col("a").alias("cust_a"), F.col("b").alias("cust_b"), "shared")
 
 
 def recommend_from_neighbour(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     """For each customer, the parts of the most similar other customer that
     the customer lacks.  A candidate shares at least one part and owns one
     more; the most shared parts win, ties to the smaller id."""
-    sets = customer_sets(orders, lineitem)
+    sets = _stored(customer_sets(orders, lineitem), "customer-sets")
     sizes = sets.groupBy(F.col("cust").alias("v")).agg(F.count(F.lit(1)).alias("v_size"))
-    ov = pair_overlap(sets).withColumnRenamed("a", "u").withColumnRenamed("b", "v")
-    eligible = ov.join(sizes, "v").where(F.col("shared") < F.col("v_size"))
-    best = first_by(eligible, ["u"], [F.negative("shared"), "v"], [])
-    nb = best.select(F.col("u").alias("cust"), F.col("first.o1").alias("neighbour"),
+    overlaps = count_overlaps(sets, "cust", "part")
+    # a customer whose parts are all shared offers nothing
+    eligible = (overlaps.join(sizes, F.col("b") == F.col("v")).where(F.col("shared") < F.col("v_size")))
+    best = first_by(eligible, ["a"], [F.negative("shared"), "b"], [])
+    nb = best.select(F.col("a").alias("cust"), F.col("first.o1").alias("neighbour"),
                      F.negative("first.o0").alias("shared"))
     v_parts = sets.select(F.col("cust").alias("neighbour"), "part")
     offered = nb.join(v_parts, "neighbour")
-    owned = sets.select("cust", "part")
-    return (offered.join(owned, ["cust", "part"], "left_anti")
+    return (offered.join(sets, ["cust", "part"], "left_anti")
             .select("cust", "neighbour", F.col("shared").cast("long").alias("shared"), "part"))
 
 
-def _earlier(e_has: Column, e_date: Column, e_key: Column,
-             b_has: Column, b_date: Column, b_key: Column) -> Column:
-    """Basket order: NULL dates first, then date, then order key."""
-    return ((~e_has & b_has)
-            | ((e_has == b_has) & (e_date < b_date))
-            | ((e_has == b_has) & e_date.eqNullSafe(b_date) & (e_key < b_key)))
-
-
 def recommend_one_item(orders: DataFrame, lineitem: DataFrame,
                        default_part: int = DEFAULT_PART) -> DataFrame:
     """Per basket, one part from the strictly earlier baskets overlapping it
     best: the largest part they hold that the basket lacks.  With no such
-    basket, ``default_part`` unless the basket already holds it."""
+    basket, ``default_part`` unless the basket already holds it.
+
+    Most baskets share no more than one part with any earlier one.  All other parts
+    of those earlier baskets are then new to the basket, so a running maximum per
+    part answers them, and only the rest have their best overlaps expanded.
+    """
     baskets = orders.select("o_orderkey", "o_orderdate")
-    bp = (lineitem.where(F.col("l_partkey").isNotNull())
-          .select(F.col("l_orderkey").alias("k"), F.col("l_partkey").alias("part"))
-          .distinct())
-    sizes = bp.groupBy("k").agg(F.count(F.lit(1)).alias("size"))
-    dated = baskets.join(sizes, baskets["o_orderkey"] == sizes["k"], "inner").select(
-        "k", "size", F.col("o_orderdate").isNotNull().alias("has"),
-        F.col("o_orderdate").alias("d"))
-    pairs = co_members(bp.join(dated, "k"), "k", "part", carry=("has", "d", "size"))
-    earlier = _earlier(F.col("b_has"), F.col("b_d"), F.col("b"),
-                       F.col("a_has"), F.col("a_d"), F.col("a"))
-    shared = (pairs.where(earlier)
-              .groupBy(F.col("a").alias("b_k"), F.col("b").alias("e_k"))
-              .agg(F.count(F.lit(1)).alias("shared"), F.max("b_size").alias("e_size")))
-    # An earlier basket is eligible exactly when it holds a part the basket
-    # lacks.  Only the overlaps tied for the best are expanded into parts.
-    eligible = shared.where(F.col("shared") < F.col("e_size")).select("b_k", "e_k", "shared")
-    best = eligible.groupBy("b_k").agg(F.max("shared").alias("shared"))
-    offered = (eligible.join(best, ["b_k", "shared"], "left_semi")
-               .join(bp.select(F.col("k").alias("e_k"), "part"), "e_k"))
-    lacking = offered.join(bp.select(F.col("k").alias("b_k"), "part"), ["b_k", "part"],
-                           "left_anti")
-    picked = lacking.groupBy("b_k").agg(F.max("part").alias("part"))
-    holds_default = (bp.where(F.col("part") == F.lit(default_part))
-                     .select(F.col("k").alias("hk")).distinct())
-    allb = baskets.select(F.col("o_orderkey"))
-    j = (allb.join(picked, allb["o_orderkey"] == picked["b_k"], "left")
-         .join(holds_default, allb["o_orderkey"] == holds_default["hk"], "left"))
-    from_default = F.col("part").isNull()
-    part = F.coalesce(F.col("part"), F.lit(default_part).cast("long"))
-    return (j.where(~(from_default & F.col("hk").isNotNull()))
-            .select("o_orderkey", part.alias("part"), from_default.alias("from_default")))
+    lines = (lineitem.where(F.col("l_partkey").isNotNull())
+             .select("l_orderkey", F.col("l_partkey").alias("part")).distinct())
+    # baskets are named by date (NULL first) and key, which puts them in order
+    sets = _stored(lines.join(baskets, lines["l_orderkey"] == baskets["o_orderkey"]).select(
+        F.struct(F.col("o_orderdate").alias("d"), F.col("o_orderkey").alias("k")).alias("basket"),
+        "part"), "basket-sets")
+    most = sets.groupBy("basket").agg(F.max("part").alias("most"), F.count(F.lit(1)).alias("size"))
+    below = (sets.join(most, "basket").where("part < most").groupBy("basket")
+             .agg(F.max("part").alias("second")))
+    # with each part, the largest other part of its basket
+    others = _stored(sets.join(most, "basket").join(below, "basket", "left").select(
+        "basket", "part", F.when(F.col("part") < F.col("most"), F.col("most"))
+        .otherwise(F.col("second")).alias("other")), "basket-parts")
+
+    overlaps = _stored(count_overlaps(sets, "basket", "part", lambda a, b: b < a)
+                       .where("shared > 1"), "basket-overlaps")
+    several = overlaps.select(F.col("a").alias("basket")).distinct()
+    picked = [greatest_before(others, "part", "basket", "other", "offer")
+              .groupBy("basket").agg(F.max("offer").alias("part"))
+              .join(several, "basket", "left_anti")]
+
+    # an earlier basket is eligible when it holds a part that the basket lacks
+    eligible = overlaps.join(most, F.col("b") == F.col("basket")).where("shared < size").select(
+        F.col("a").alias("basket"), "b", "shared")
+    best = eligible.groupBy("basket").agg(F.max("shared").alias("shared"))
+    offered = (eligible.join(best, ["basket", "shared"], "left_semi")
+               .join(sets.select(F.col("basket").alias("b"), "part"), "b"))
+    picked.append(offered.join(sets, ["basket", "part"], "left_anti")
+                  .groupBy("basket").agg(F.max("part").alias("part")))
+
+    # some hold all of every basket they share several parts with; one shared part counts then
+    rest = several.join(best, "basket", "left_anti").join(sets, "basket")
+    earlier = others.select(F.col("basket").alias("b"), F.col("part").alias("p"), "other")
+    met = rest.join(earlier, (F.col("part") == F.col("p")) & (F.col("b") < F.col("basket")))
+    picked.append(met.groupBy("basket", "b").agg(F.count(F.lit(1)).alias("shared"),
+                                                 F.max("other").alias("other"))
+                  .where("shared = 1").groupBy("basket").agg(F.max("other").alias("part")))
+
+    chosen = picked[0].unionByName(picked[1]).unionByName(picked[2]).where(
+        "part IS NOT NULL").select(F.col("basket.k").alias("chosen"), "part")
+    holds_default = sets.where(F.col("part") == default_part).select(F.col("basket.k").alias("holds"))
+    found = (baskets.select("o_orderkey").join(chosen, F.col("o_orderkey") == F.col("chosen"), "left")
+             .join(holds_default, F.col("o_orderkey") == F.col("holds"), "left"))
+    return found.where("part IS NOT NULL OR holds IS NULL").select(
+        "o_orderkey", F.coalesce("part", F.lit(default_part).cast("long")).alias("part"),
+        F.col("part").isNull().alias("from_default"))
 
 
 def user_pair_overlap_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -125,14 +125,16 @@ MEMBER_RATE = "0.90"
 def exact_cents(price: F.Column) -> F.Column:
     """A price rounded half up to cents from the exact value of its double.
 
-    2.675 is stored as slightly less and gives 2.67.  The part after the point
-    is an exact multiple of 2 to the power -52, so whole numbers decide.
+    2.675 is stored as slightly less and gives 2.67.  What follows the point is a whole
+    multiple of 2 to the power -60 for any price near a half cent.  That multiple,
+    in two halves of 30 bits so that products fit, decides.
     """
     size = F.abs(price)
-    scale = 1 << 52
-    part = ((size - F.floor(size)) * F.lit(float(scale))).cast("long")
-    cents = (F.floor(size).cast("decimal(20,0)") * 100
-             + F.shiftright(part * 200 + F.lit(scale), 53))  # divides by 2 * scale
+    part = ((size - F.floor(size)) * F.lit(float(1 << 60))).cast("long")
+    high, low = F.shiftright(part, 30), part.bitwiseAND(F.lit((1 << 30) - 1))
+    # (200 * part + 2^60) / 2^61, rounded down
+    rest = F.shiftright(high * 200 + F.shiftright(low * 200 + F.lit(1 << 60), 30), 31)
+    cents = F.floor(size).cast("decimal(20,0)") * 100 + rest
     return (F.when(price < 0, -cents).otherwise(cents) / 100).cast("decimal(20,2)")
 
 
@@ -196,11 +198,9 @@ def write_basket_log(records: DataFrame, path: str) -> None:
 
 def read_basket_log(spark: SparkSession, path: str, month: str | None = None) -> DataFrame:
     """Read basket files back, each record dated by its folder.  With
-    ``month`` only that month's folders are read.  Items are never NULL,
-    so an empty field reads back as ''."""
-    df = spark.read.schema(BASKET_SCHEMA).option("header", False).csv(path)
-    if month:
-        df = df.where(F.col("dt").startswith(month))
+    ``month`` only that month's folders are listed and read.  Items are
+    never NULL, so an empty field reads back as ''."""
+    df = files.read_csv(spark, path, BASKET_SCHEMA, folders=f"dt={month}*" if month else "")
     return df.withColumn("items", F.coalesce(F.col("items"), F.lit("")))
 
 

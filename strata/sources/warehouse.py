@@ -7,10 +7,11 @@ dropped; this library never removes files by path.
 
 Load patterns offered here:
 
-* :meth:`Warehouse.replace_partition_range` -- a re-runnable window load: drop
-  every day of the window (missing days are fine), then append by ``dt``.
-  Dropping first also clears days that receive no new rows, which dynamic
-  partition overwrite alone would leave behind.
+* :meth:`Warehouse.replace_partition_range` -- a re-runnable window load: write
+  the new rows, then point each day's partition to them.  Days of the window that
+  receive no new rows are cleared, which dynamic partition overwrite would not do.
+* :meth:`Warehouse.merge_by_key` -- put changed rows into a table with one row for
+  each key, writing only the partitions they touch.
 * :meth:`Warehouse.stage` -- write an intermediate result and read it back.
   A job that reads its own target stages first, which also cuts lineage.
 * :meth:`Warehouse.compact_partitions` -- rewrite chosen partitions into one
@@ -119,19 +120,71 @@ class Warehouse:
                           for v in values)
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {specs}")
 
+    def _new_files(self, df: DataFrame, table: str, column: str) -> tuple[DataFrame, str]:
+        """Write rows below the table's folder, where no partition refers to them yet."""
+        where = self.spark.sql(f"DESCRIBE FORMATTED {self.qualified(table)}").where(
+            "col_name = 'Location'").first()["data_type"]
+        folder = f"{where.rstrip('/')}/_load-{uuid.uuid4().hex[:12]}"
+        df = df.select(*self.read(table).columns)
+        self._balanced(df, [column]).write.format(self.fmt).partitionBy(column).save(folder)
+        return self.spark.read.format(self.fmt).schema(df.schema).load(folder), folder
+
+    def _point_partitions(self, table: str, column: str, values: Sequence[str],
+                          folder: str) -> None:
+        """Let each partition refer to its part of ``folder``, from one moment to the next."""
+        known = set(self.partition_values(table))
+        spec = lambda v: f"PARTITION ({_quote(column)} = {_literal(v)})"
+        place = lambda v: f"LOCATION {_literal(f'{folder}/{column}={v}')}"
+        for v in values:
+            if v in known:
+                self.spark.sql(f"ALTER TABLE {self.qualified(table)} {spec(v)} SET {place(v)}")
+        if new := " ".join(f"{spec(v)} {place(v)}" for v in values if v not in known):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD {new}")
+
     def replace_partition_range(self, df: DataFrame, table: str,
                                 window: DayWindow, column: str = "dt") -> DataFrame:
         """Re-runnable window load into a day-partitioned table.
 
-        Computes the new rows first, so a load that fails leaves the old ones.
-        Then drops every day of the window, whether or not new rows arrive for
-        it, and appends ``df`` by ``column``.  Rows dated outside the window are
-        appended into their own partitions.  Returns the table.
+        The new rows are written first, so a load that fails leaves the old ones.
+        Then each day's partition is pointed to its new files.  A reader finds a day's
+        old rows or its new ones, and one that began with the old files can finish, as
+        they stay in the table's folder until the table is dropped.  Days of the window
+        without new rows are dropped.  Rows dated outside the window are appended to
+        their own partitions.  Returns the table.
         """
         self.create_empty(table, df, [column])
-        staged = self.stage(df, f"{table}__incoming")
-        self.drop_partitions(table, column, window.days())
-        self.append(staged, table, [column])
+        rows, folder = self._new_files(df, table, column)
+        days = list(window.days())
+        found = {r[0] for r in rows.select(column).distinct().collect()}  # one for each partition
+        self._point_partitions(table, column, sorted(found & set(days)), folder)
+        self.drop_partitions(table, column, [d for d in days if d not in found])
+        if found - set(days):
+            outside = F.coalesce(~F.col(column).isin(days), F.lit(True))
+            self.append(rows.where(outside), table, [column])
+        return self.read(table)
+
+    def merge_by_key(self, df: DataFrame, table: str, keys: Sequence[str],
+                     column: str = "dt") -> DataFrame:
+        """Put changed rows into a partitioned table that holds one row for each key.
+
+        A changed row replaces that with its key, also where that is in another
+        partition.  Only partitions that gain or lose a row are written again; to find
+        them, the table's keys are read but no other column.  ``df`` has one row for
+        each key, and ``column`` is not NULL.  Returns the table.
+        """
+        self.create_empty(table, df, [column])
+        changes = self.stage(df, f"{table}__changes")
+        target = self.read(table)
+        keyed = changes.select(*keys)
+        before = target.select(*keys, column).join(keyed, list(keys), "left_semi").select(column)
+        touched = sorted(r[0] for r in changes.select(column).union(before).distinct().collect())
+        if not touched:
+            return target
+        kept = target.where(F.col(column).isin(touched)).join(keyed, list(keys), "left_anti")
+        rows, folder = self._new_files(kept.unionByName(changes), table, column)
+        filled = {r[0] for r in rows.select(column).distinct().collect()}
+        self._point_partitions(table, column, sorted(filled), folder)
+        self.drop_partitions(table, column, [v for v in touched if v not in filled])
         return self.read(table)
 
     def load_static_partition(self, df: DataFrame, table: str, column: str,

@@ -26,6 +26,32 @@ PEOPLE_QUERY = "SELECT key, name, age FROM people"
 PEOPLE_DAY = "20240401"
 
 
+#: State on local disk with changes logged to the checkpoint, instead of in memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def run_stateful(spark: SparkSession, writer: DataStreamWriter,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """:func:`run_until_caught_up` with ``STATE_ON_DISK``.
+
+    An executor then holds only a cache of the state, so counts of ever more words fit,
+    and a micro-batch saves what it changed rather than the whole state.  A query takes
+    these settings when it starts; other queries of the session keep theirs.
+    """
+    before = {k: spark.conf.get(k, None) for k in STATE_ON_DISK}
+    for key, value in STATE_ON_DISK.items():
+        spark.conf.set(key, value)
+    try:
+        return run_until_caught_up(writer, trigger)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def run_until_caught_up(writer: DataStreamWriter, trigger: dict | None = None) -> StreamingQuery:
     """Start ``writer`` with ``trigger`` (default: everything available,
     then stop) and wait for it."""
@@ -112,7 +138,7 @@ def running_word_count(stream: DataFrame, path: str | None, checkpoint: str,
     if sink == "console":
         w = (running_counts(stream).writeStream.outputMode("complete").format("console")
              .option("checkpointLocation", checkpoint).option("truncate", False))
-        return run_until_caught_up(w, trigger)
+        return run_stateful(stream.sparkSession, w, trigger)
     return _emit_complete(running_counts(stream), path, checkpoint, trigger)
 
 
@@ -125,7 +151,7 @@ def _emit_complete(counts: DataFrame, path: str, checkpoint: str,
 
     w = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
          .foreachBatch(emit))
-    return run_until_caught_up(w, trigger)
+    return run_stateful(counts.sparkSession, w, trigger)
 
 
 def crash_rate_watch(stream: DataFrame, path: str, checkpoint: str,
@@ -153,7 +179,7 @@ def running_word_count_table(stream: DataFrame, table_path: str, checkpoint: str
 
     w = (running_counts(stream).writeStream.outputMode("complete")
          .option("checkpointLocation", checkpoint).foreachBatch(replace))
-    return run_until_caught_up(w, trigger)
+    return run_stateful(stream.sparkSession, w, trigger)
 
 
 def micro_batch_word_count(stream: DataFrame, path: str, checkpoint: str,

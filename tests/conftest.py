@@ -20,7 +20,7 @@ from strata.session import build_session  # noqa: E402
 TABLES = ["login_detail", "room_activity", "mall_sales", "pay_orders", "reward_grants",
           "coupon_ops", "voucher_issues", "silver_ledger", "log_messages", "game_catalog",
           "enum_dict", "catalog_pages", "customer", "orders", "lineitem", "part", "nation",
-          "region", "supplier", "events", "documents"]
+          "region", "supplier", "events", "documents", "source_topics", "pages"]
 
 
 @pytest.fixture(scope="session")

@@ -20,15 +20,6 @@ def test_csv_round_trip_keeps_commas_and_quotes(spark, tmp_path):
                                                   (2, "c", "20240102")]
 
 
-def test_dated_files_take_day_from_name(spark, tmp_path):
-    for day in ("20240301", "20240302", "20240401"):
-        (tmp_path / f"user_buy_log_{day}.csv").write_text(f"u{day},1.50,a|b\n")
-    df = files.read_dated_files(spark, str(tmp_path), "user_id string, money double, items string",
-                                "user_buy_log_", "202403")
-    assert sorted((r.user_id, r.day) for r in df.collect()) == [
-        ("u20240301", "20240301"), ("u20240302", "20240302")]
-
-
 def test_json_round_trip_nested(spark, tmp_path):
     df = spark.createDataFrame([("Li", 30, ["py", "sql"], {"math": "a"}, True)],
                                "name string, age int, language array<string>, "

@@ -290,14 +290,22 @@ def test_calendar_spine_empty_when_backwards(spark):
     assert dates.calendar_spine(spark, DayWindow("20240101", "20240105")).count() == 4
 
 
-def test_hot_member_split_gives_same_pairs(spark):
+def test_hot_member_split_gives_same_overlaps(spark):
     sets = spark.createDataFrame([(c, 1) for c in range(30)] + [(c, 2) for c in range(3)],
                                  "cust bigint, part bigint")
-    plain = rel.co_members(sets, "cust", "part", hot_owners=10_000)
-    split = rel.co_members(sets, "cust", "part", hot_owners=4)
-    rows = sorted(map(tuple, plain.collect()))
-    assert rows == sorted(map(tuple, split.collect()))
-    assert len(rows) == 30 * 29 + 3 * 2
+    rows = sorted(map(tuple, rel.count_overlaps(sets, "cust", "part").select("a", "b", "shared").collect()))
+    assert rows == [(a, b, 1 + (a < 3 and b < 3)) for a in range(30) for b in range(30) if a != b]
+    for hot in ({"hot_owners": 4}, {"hot_members": 1}, {"hot_owners": 3, "hot_members": 1}):
+        split = rel.count_overlaps(sets, "cust", "part", **hot).select("a", "b", "shared")
+        assert sorted(map(tuple, split.collect())) == rows
+
+
+def test_greatest_before_across_tasks(spark):
+    rows = [(k % 2, k, (k * 7) % 31 if k % 5 else None) for k in range(60)]
+    df = spark.createDataFrame(rows, "key int, place int, n int")
+    got = {r["place"]: r["m"] for r in rel.greatest_before(df, "key", "place", "n", "m").collect()}
+    earlier = lambda key, place: [n for k, p, n in rows if k == key and p < place and n is not None]
+    assert got == {p: max(earlier(k, p), default=None) for k, p, _ in rows}
 
 
 def test_numbering_spreads_a_hot_key(spark):

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from decimal import ROUND_HALF_UP, Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.dates import DayWindow
-from strata.functions.jsonfields import parse_object
+from strata.functions.jsonfields import json_path, typed_field, with_object
 from strata.plans import marts, reconcile, retail
 from strata.sources.warehouse import Warehouse
 
@@ -15,10 +18,14 @@ def test_only_complete_objects_are_parsed(spark):
     # payloads are broken on purpose
     cases = {'{"a":1}': True, ' {"a":{"b":[1]}} ': True, "{}": True, '{"a":1} x': False,
              '{"a":1}{"b":2}': False, '{"a":1},{"b":2}': False, '{"a":1': False, "[1]": False,
+             '{"a":1,"a":2}': True, '{"b":{"c":1,"c":"x"}}': True, '{"a":1}}{': False, "3": False,
              '{"a":1}],[{"b":2}': False, '{"a":1},"v":{"b":2}': False, "": False, None: False}
     rows = spark.createDataFrame([(c,) for c in cases], "text string")
-    got = {r[0]: r[1] for r in rows.select("text", parse_object(F.col("text")).isNotNull()).collect()}
+    parsed = with_object(rows, F.col("text"), "v")
+    got = {r[0]: r[1] for r in parsed.select("text", F.col("v").isNotNull()).collect()}
     assert got == cases
+    last = parsed.where("text = '{\"a\":1,\"a\":2}'").select(typed_field(F.col("v"), json_path("a"), "int"))
+    assert last.first()[0] == 2
 
 
 def test_prices_round_from_their_exact_value(spark):
@@ -27,6 +34,12 @@ def test_prices_round_from_their_exact_value(spark):
     rows = spark.createDataFrame([(p,) for p in prices], "p double")
     got = {r[0]: str(r[1]) for r in rows.select("p", retail.exact_cents(F.col("p"))).collect()}
     assert got == prices
+    # every half cent below 10, and the doubles next to it
+    near = [x for k in range(1, 2000, 2) for x in (k / 200, math.nextafter(k / 200, 0),
+                                                   math.nextafter(k / 200, 11))]
+    rows = spark.createDataFrame([(p,) for p in near], "p double")
+    got = {r[0]: r[1] for r in rows.select("p", retail.exact_cents(F.col("p"))).collect()}
+    assert got == {p: Decimal(p).quantize(Decimal("0.01"), ROUND_HALF_UP) for p in near}
 
 
 def test_impossible_business_dates_count_nowhere(spark):
