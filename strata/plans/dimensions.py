@@ -278,29 +278,20 @@ FROM e WHERE t.ItemTypeID IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY t.ItemTypeID ORDER BY fetched_at DESC, page_no DESC) = 1
 """
 
+#: Every type walks up to its root; an item takes the stations of its type's walk.
 ITEM_HIERARCHY_SQL = f"""
-WITH items AS ({ITEMS_DIMENSION_SQL}), types AS ({ITEM_TYPES_DIMENSION_SQL}),
-l3 AS (SELECT * FROM types WHERE item_type_level = 3),
-l2 AS (SELECT * FROM types WHERE item_type_level = 2),
-l1 AS (SELECT * FROM types WHERE item_type_level = 1),
-steps AS (
-  SELECT i.*, a3.item_type_id AS id3, a3.item_type_name AS name3,
-         coalesce(a2.item_type_id, p2.item_type_id) AS id2
-  FROM items i
-  LEFT JOIN l3 a3 ON a3.item_type_id = i.item_type_id
-  LEFT JOIN l2 a2 ON a2.item_type_id = i.item_type_id
-  LEFT JOIN l2 p2 ON p2.item_type_id = a3.parent_type_id
-)
-SELECT s.item_id, s.item_name, s.item_code, s.item_type_id, s.expiry_days,
-       s.expiry_timestamp, s.item_vale, s.platform_id, s.is_stop, s.app_id, s.is_common,
-       s.id3 AS item_type_id_level_3, s.name3 AS item_type_name_level_3,
-       s.id2 AS item_type_id_level_2, n2.item_type_name AS item_type_name_level_2,
-       coalesce(a1.item_type_id, p1.item_type_id) AS item_type_id_level_1,
-       coalesce(a1.item_type_name, p1.item_type_name) AS item_type_name_level_1
-FROM steps s
-LEFT JOIN l2 n2 ON n2.item_type_id = s.id2
-LEFT JOIN l1 a1 ON a1.item_type_id = s.item_type_id
-LEFT JOIN l1 p1 ON p1.item_type_id = n2.parent_type_id
+WITH RECURSIVE kinds AS ({ITEM_TYPES_DIMENSION_SQL}),
+walk(start, level, id, name, above) AS (
+  SELECT item_type_id, item_type_level, item_type_id, item_type_name, parent_type_id FROM kinds
+  UNION
+  SELECT w.start, k.item_type_level, k.item_type_id, k.item_type_name, k.parent_type_id
+  FROM walk w JOIN kinds k ON k.item_type_id = w.above AND k.item_type_level = w.level - 1
+),
+paths AS (PIVOT walk ON level IN (3, 2, 1) USING max(id) AS id, max(name) AS name GROUP BY start)
+SELECT i.*, p."3_id" AS item_type_id_level_3, p."3_name" AS item_type_name_level_3,
+       p."2_id" AS item_type_id_level_2, p."2_name" AS item_type_name_level_2,
+       p."1_id" AS item_type_id_level_1, p."1_name" AS item_type_name_level_1
+FROM ({ITEMS_DIMENSION_SQL}) i LEFT JOIN paths p ON p.start = i.item_type_id
 """
 
 EXPORT_ITEMS_JSON_SQL = f"""

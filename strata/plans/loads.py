@@ -25,7 +25,7 @@ def compact_day_partitions(warehouse: Warehouse, table: str, window: DayWindow)
 
 
 def split_record(lines: DataFrame, fields: list[tuple[str, str]],
-                 column: str = "line") -> DataFrame:
+                 column: str = "value") -> DataFrame:
     """Trim each line, split it on runs of white space and type the tokens:
     field ``i`` is token ``i`` cast to its type, NULL when absent or not of
     that type."""

@@ -115,3 +115,37 @@ def test_repeated_batch_is_counted_once(spark, tmp_path):
     for name in ("1", ".1.crc"):
         os.remove(f"{ck}/commits/{name}")
     assert run() == before
+
+
+@pytest.mark.parametrize("job, topic, payload", [
+    (jobs.telemetry_ingest, "pc_client_log", {"uid": 5, "event": "start"}),
+    (jobs.envelope_ingest, "client_log_es", {"_source": {"father-vers": "7"}}),
+])
+def test_restarted_ingestion_takes_only_new_messages(spark, tmp_path, job, topic, payload):
+    import datetime as dt
+    import json
+    src, out, ck = (str(tmp_path / name) for name in ("bus", "out", "ck"))
+    for offset in range(2):
+        # client messages made up for the test
+        row = (topic, 0, offset, dt.datetime(2024, 3, 1), None, bytearray(json.dumps(payload).encode()))
+        spark.createDataFrame([row], BUS_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        job(landed_stream(spark, src), out, ck)
+    rows = spark.read.orc(out).collect()
+    assert len(rows) == 2 and {r[0] for r in rows if job is jobs.envelope_ingest} <= {"7"}
+
+
+def test_restarted_crash_rates_count_on(spark, tmp_path):
+    import datetime as dt
+    import json
+    src, out, ck = (str(tmp_path / name) for name in ("bus", "out", "ck"))
+    for offset, event in enumerate(("crash", "start", "crash")):
+        # client messages made up for the test; their names include a repeated one
+        text = json.dumps({"date": 20240301, "time": 90500 + offset, "event": event})
+        text = text.replace("{", '{"event": "old", "os-factory": "x", ')
+        row = ("pc_client_log", 0, offset, dt.datetime(2024, 3, 1), None, bytearray(text.encode()))
+        spark.createDataFrame([row], BUS_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        jobs.crash_rate_watch(landed_stream(spark, src), out, ck)
+    rates = jobs.latest_emitted(spark, out).collect()
+    assert [tuple(r) for r in rates] == [(dt.datetime(2024, 3, 1, 9), "x", 3, 2, 2 / 3)]
+    # the state is a log of changes, kept in the checkpoint
+    assert list((tmp_path / "ck" / "state").rglob("*.changelog"))
