@@ -332,6 +332,11 @@ def first_login_base_job(spark: SparkSession, base_dir: str,
     return result
 
 
+def first_login_base_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Base table built night by night over April, as the scheduled job does."""
+    return first_login_base_job(spark, base_dir, tuple(DayWindow("20240401", "20240501").nights()))
+
+
 def _history(spark: SparkSession, base_dir: str) -> tuple[Tables, DataFrame]:
     t = Tables(spark, base_dir)
     return t, login_base(t.login_detail, HISTORY_WINDOW)

@@ -8,6 +8,7 @@ the rows the target holds afterwards.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.functions.dates import DayWindow
 from strata.plans import marts
@@ -171,3 +172,24 @@ def game_daily_balance(spark: SparkSession, base_dir: str,
     names = {mart for mart, _ in marts.BALANCE_AMOUNTS.values()}
     return marts.game_daily_balance({n: marts.build_detail(n, t, window) for n in names},
                                     t.game_catalog)
+
+
+BRIEF_DOCUMENT = (
+    "collection string, gameId int, gameCode string, date int, propId int, propName string, "
+    "operateId int, operateName string, type string, itemId int, itemName string, packageTypeId int, "
+    "packageTypeName string, fromAppId int, fromAppCode string, osType int, recommendRelation int, "
+    "money bigint, silvers bigint, value bigint, count bigint, dt string")
+
+
+def mart_brief_documents(spark: SparkSession, base_dir: str,
+                         window: DayWindow = MART_WINDOW) -> DataFrame:
+    """The brief documents of all six marts for the window, read back from the serving
+    store and put side by side; fields that a collection lacks are NULL."""
+    tables, warehouse, store = Tables(spark, base_dir), Warehouse(spark), DocumentStore(spark)
+    documents = spark.createDataFrame([], BRIEF_DOCUMENT)
+    for name, spec in marts.MARTS.items():
+        marts.run_mart(name, tables, window, warehouse, store)
+        brief = store.read(f"{spec.collection}.brief").where(window.has_text("dt"))
+        documents = documents.unionByName(
+            brief.withColumn("collection", F.lit(f"{spec.collection}.brief")), allowMissingColumns=True)
+    return documents
