@@ -55,15 +55,18 @@ CLASSES = (
 )
 
 #: Random-looking strings that are no secrets: numbers, words without a digit in
-#: one case, UUIDs, documentation examples, and paths of words.
+#: one case, UUIDs, and paths of words.
 ALLOWED = (
     r"^[0-9_=-]+$",
     r"^[A-Z]?[a-z]+$|^[A-Z]+$",
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    r"(?i)example|placeholder|changeme|xxxx",
     r"^[a-z]*([/_=+-][a-z]*)+$",
 )
 
+#: Words of documentation examples.  No window reaches into one, but what stands beside
+#: it is still looked at.
+HARMLESS = ("example", "placeholder", "changeme", "xxxx")
+
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
@@ -77,19 +80,20 @@ def located(text: Column, pattern: str, group: int = 0) -> Column:
     found = F.arrays_zip(between.alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("part"))
-    item = "struct<start:int,end:int,match:string,part:string>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{item}>").alias("items"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
 
     def step(state: Column, x: Column) -> Column:
         at = state["at"] + x["gap"]
-        end = at + F.length(x["match"])
-        return F.struct(end.alias("at"), F.concat(state["items"], F.array(F.struct(
-            at.alias("start"), end.alias("end"), x["match"].alias("match"),
-            x["part"].alias("part")))).alias("items"))
+        return F.struct((at + F.length(x["match"])).alias("at"),
+                        F.concat(state["starts"], F.array(at)).alias("starts"))
 
-    walked = F.aggregate(F.filter(found, lambda x: x["match"].isNotNull()), start, step)
-    return F.when(text.rlike(pattern), walked["items"]).otherwise(
-        F.array().cast(f"array<{item}>"))
+    matches = F.filter(found, lambda x: x["match"].isNotNull())
+    starts = F.aggregate(matches, start, step, lambda s: s["starts"])
+    placed = F.zip_with(starts, matches, lambda at, x: F.struct(
+        at.alias("start"), (at + F.length(x["match"])).alias("end"), x["match"].alias("match"),
+        x["part"].alias("part")))
+    return F.when(text.rlike(pattern), placed).otherwise(
+        F.array().cast("array<struct<start:int,end:int,match:string,part:string>>"))
 
 
 def _gain(n: Column) -> Column:
@@ -103,29 +107,45 @@ def _place(kind: CharacterClass, character: Column) -> Column:
     return F.position(character, F.lit(kind.characters))
 
 
+def without_harmless(text: Column) -> Column:
+    """``text`` with blanks in place of the ``HARMLESS`` words."""
+    for word in HARMLESS:
+        text = F.regexp_replace(text, f"(?i){word}", " " * len(word))
+    return text
+
+
 def random_stretch(text: Column, kind: CharacterClass, window: int = WINDOW) -> Column:
     """``first, last`` character (from 1) of the windows in ``text`` whose
-    entropy reaches the limit of ``kind``; 0 where none does."""
+    entropy reaches the limit of ``kind``; 0 where none does.
+
+    The text is taken apart once, so the time grows with its length.  A window has
+    characters of ``kind`` only.
+    """
     size = len(kind.characters)
     start = F.struct(F.array_repeat(F.lit(0), size).alias("counts"), F.lit(0.0).alias("total"),
-                     F.lit(0).alias("first"), F.lit(0).alias("last"))
-
-    def step(s: Column, i: Column) -> Column:
-        enters = _place(kind, F.substring(text, i, F.lit(1)))
-        leaves = F.when(i > window, _place(
-            kind, F.substring(text, i - window, F.lit(1)))).otherwise(F.lit(0))
+                     F.lit(0).alias("at"), F.lit(0).alias("run"), F.lit(0).alias("first"),
+                     F.lit(0).alias("last"))
+    characters = F.split(text, "")
+    # each character with the one that leaves the window when it enters
+    steps = F.slice(F.arrays_zip(characters.alias("into"), F.concat(
+        F.array_repeat(F.lit(""), window), characters).alias("out")), F.lit(1), F.length(text))
+
+    def step(s: Column, x: Column) -> Column:
+        enters = _place(kind, x["into"])
+        leaves = F.when(x["out"] == "", 0).otherwise(_place(kind, x["out"]))
         out = F.when(leaves > 0, F.get(s["counts"], leaves - 1)).otherwise(F.lit(0))
-        into = F.get(s["counts"], enters - 1) - (enters == leaves).cast("int") + 1
+        into = F.when(enters > 0, F.get(s["counts"], enters - 1) - (enters == leaves).cast("int")
+                      + 1).otherwise(F.lit(0))
         total = s["total"] - _gain(out) + _gain(into)
-        counts = F.transform(s["counts"], lambda n, k: n + (k == enters - 1).cast("int")
-                             - (k == leaves - 1).cast("int"))
-        high = (i >= window) & (F.lit(math.log2(window)) - total / window >= kind.bits)
-        return F.struct(counts.alias("counts"), total.alias("total"),
-                        F.when(high & (s["first"] == 0), i - window + 1).otherwise(s["first"])
-                        .alias("first"), F.when(high, i).otherwise(s["last"]).alias("last"))
+        counts = F.when(enters == leaves, s["counts"]).otherwise(F.transform(
+            s["counts"], lambda n, k: n + (k == enters - 1).cast("int") - (k == leaves - 1).cast("int")))
+        at, run = s["at"] + 1, F.when(enters > 0, s["run"] + 1).otherwise(0)
+        high = (run >= window) & (F.lit(math.log2(window)) - total / window >= kind.bits)
+        return F.struct(counts.alias("counts"), total.alias("total"), at.alias("at"), run.alias("run"),
+                        F.when(high & (s["first"] == 0), at - window + 1).otherwise(s["first"])
+                        .alias("first"), F.when(high, at).otherwise(s["last"]).alias("last"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(text)), start, step,
-                       lambda s: F.struct(s["first"], s["last"]))
+    return F.aggregate(steps, start, step, lambda s: F.struct(s["first"], s["last"]))
 
 
 def _span(start: Column, rank: int, end: Column, kind: str) -> Column:
@@ -144,7 +164,7 @@ def _random(text: Column, kind: CharacterClass) -> Column:
     strings = F.filter(located(text, kind.pattern), lambda x: ~F.array_contains(
         F.array(*[x["match"].rlike(p) for p in ALLOWED]), True))
     spans = F.transform(strings, lambda x: F.struct(
-        x["start"].alias("at"), random_stretch(x["match"], kind).alias("hit")))
+        x["start"].alias("at"), random_stretch(without_harmless(x["match"]), kind).alias("hit")))
     return F.transform(
         F.filter(spans, lambda x: x["hit"]["last"] > 0),
         lambda x: _span(x["at"] + x["hit"]["first"] - 1, len(RULES),
