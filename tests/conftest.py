@@ -15,8 +15,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from strata.session import build_session  # noqa: E402
-
 TABLES = ["login_detail", "room_activity", "mall_sales", "pay_orders", "reward_grants",
           "coupon_ops", "voucher_issues", "silver_ledger", "log_messages", "game_catalog",
           "enum_dict", "catalog_pages", "customer", "orders", "lineitem", "part", "nation",
@@ -35,6 +33,7 @@ def sf_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from strata.session import build_session
     session = build_session("local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     yield session
