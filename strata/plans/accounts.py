@@ -15,6 +15,7 @@ from strata.functions.columns import compare_item_sets
 from strata.functions.dates import (DayWindow, elapsed_seconds, local_day_of_epoch_ms,
                                     wall_clock, wall_clock_of_epoch_ms)
 from strata.operators import relational as rel
+from strata.operators.graphs import connected
 from strata.session import fresh_folder
 from strata.sources.files import sql_over_global_view
 from strata.sources.tables import Tables
@@ -23,6 +24,8 @@ MARCH = DayWindow("20240301", "20240401")
 APRIL = DayWindow("20240401", "20240501")
 #: Days after its first one on which an account's return is looked at.
 RETENTION_DAYS = 30
+#: What clients that can't read their device's id send.
+NO_DEVICE = "000000000000"
 
 
 def window_uids(df: DataFrame, window: DayWindow) -> DataFrame:
@@ -156,6 +159,30 @@ def room_reload_horizon(rooms: DataFrame) -> DataFrame:
         wall_clock_of_epoch_ms("last").alias("last_update"))
 
 
+def linked_accounts(logins: DataFrame) -> DataFrame:
+    """``uid, group_id, accounts`` for each account that shared a device with another.
+
+    Two accounts are linked by a login from one device on one day, and all accounts that a
+    chain of links joins are one group, named for its least account.  Each account of a
+    device's day is linked to the least one only, so a device in a hall with thousands of
+    accounts costs a row for each, not for each pair.
+    """
+    device = F.when(~F.col("hardid").isin("", NO_DEVICE), F.concat_ws(":", "date", "hardid"))
+    seen = (real_accounts(logins).where("date IS NOT NULL").select("uid", device.alias("device"))
+            .where("device IS NOT NULL").distinct())
+    least = seen.groupBy("device").agg(F.min("uid").alias("least"))
+    links = rel.join_summary(seen, least, "device", "inner").select(
+        F.col("uid").alias("a"), F.col("least").alias("b"))
+    groups = connected(links)
+    sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("accounts"))
+    return rel.join_summary(groups, sizes, "root", "inner").select(
+        F.col("id").alias("uid"), F.col("root").alias("group_id"), "accounts")
+
+
+def linked_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return linked_accounts(Tables(spark, base_dir).login_detail)
+
+
 def active_accounts_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the trend, publish it as a view of the application, and return the view as
     another session reads it."""
