@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from conftest import assert_same_rows
 
-from strata.operators.graphs import influence
+from strata.operators.graphs import connected, influence
 from strata.plans import accounts, forecast, partners
 from strata.sources.files import read_text_table, write_text_table
 
@@ -54,6 +54,16 @@ def test_links_need_one_device_on_one_day(spark):
     assert accounts.linked_accounts(logins.limit(0)).count() == 0
 
 
+def test_components_of_long_chains(spark):
+    edges = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 99), (7, 7)], "a long, b long")
+    roots = {r["id"]: r["root"] for r in connected(edges).collect()}
+    assert roots == {**dict.fromkeys(range(61), 0), 99: 99, 100: 99}
+    order = np.random.default_rng(8).permutation(10_000).tolist()  # ids in random order
+    links = spark.createDataFrame(list(zip(order, order[1:], strict=False)), "a long, b long")
+    found = connected(links)
+    assert found.count() == 10_000 and found.where("root <> 0").isEmpty()
+
+
 def solved(weights: dict[tuple[int, int], int]) -> dict[int, float]:
     """The influence scores as the solution of their equations."""
     ids = sorted({i for pair in weights for i in pair})
