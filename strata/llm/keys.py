@@ -1,5 +1,4 @@
-"""Joins on keys of which one may hold a large part of all rows, and a
-fixed-size filter that keeps long texts out of shuffles."""
+"""A fixed-size filter of ids that keeps long texts out of shuffles."""
 
 from __future__ import annotations
 
@@ -10,21 +9,6 @@ from pyspark.sql import functions as F
 FILTER_SLOTS = 1 << 18
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``summary`` that has one row for each ``key``.
-
-    A summary made by grouping is already partitioned by the key, and Spark
-    then can't split the partition of a hot key.  Deriving the key anew makes
-    both sides exchange their rows for the join, which lets adaptive execution
-    split the side that is skewed.
-    """
-    kind = dict(summary.dtypes)[key]
-    fresh = (F.concat(F.col(key), F.lit("").cast(kind)) if kind in ("string", "binary")
-             else F.col(key).bitwiseXOR(F.lit(0).cast(kind)))
-    right = summary.select(fresh.alias("__key"), *[c for c in summary.columns if c != key])
-    return rows.join(right, F.col(key) == F.col("__key"), how).drop("__key")
-
-
 def _slot_and_bit(key: Column) -> tuple[Column, Column]:
     h = F.xxhash64(key)
     return (F.pmod(h, F.lit(FILTER_SLOTS)).cast("int"),
