@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -39,17 +40,37 @@ def _windows(buf: np.ndarray, offsets: np.ndarray, n: int):
     return starts, ends, first, hashes, at
 
 
+def _outer_holders(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which windows to keep so that each hash has its least and its greatest document."""
+    order = np.argsort(hashes, kind="stable")
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    several = order[(np.append(same, False) | np.append(False, same))[:len(order)]]
+    several = several[np.lexsort([ids[several], hashes[several]])]
+    keep = np.ones(len(hashes), bool)
+    if len(several):
+        new = hashes[several[1:]] != hashes[several[:-1]]
+        keep[several[~(np.append(True, new) | np.append(new, True))]] = False
+    return keep
+
+
 def _spread_windows(shards: int, n: int):
-    def spread(batches):
-        """Send the hash of every window, and its document, to the hash's shard."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send the hashes of a bucket's windows, and their documents, to the hashes' shards.
+
+        Of a window's documents in one bucket, the least may be the earliest of all, and
+        the greatest tells whether the bucket has a later one.  The others stay here, so
+        a window that very many documents hold costs its shard two rows for each slice.
+        """
         for batch in batches:
             ids = batch.column("id").to_numpy()
             for lo, hi, buf, offsets in text_slices(batch, limit=SLICE):
                 _, _, first, hashes, at = _windows(buf, offsets, n)
-                row = np.searchsorted(first, at, "right") - 1
+                holders = ids[lo:hi][np.searchsorted(first, at, "right") - 1]
+                keep = _outer_holders(hashes, holders)
+                hashes, holders = hashes[keep], holders[keep]
                 shard = ((hashes >> np.uint64(32)) % np.uint64(shards)).astype(np.int32)
-                yield from packed(shard, {"keys": hashes.astype("<u8"),
-                                          "ids": ids[lo:hi][row]}, "shard").to_batches()
+                yield from packed(shard, {"keys": hashes.astype("<u8"), "ids": holders},
+                                  "shard").to_batches()
     return spread
 
 
@@ -197,10 +218,10 @@ def without_repeated_passages(docs: DataFrame, n: int = WINDOW) -> DataFrame:
     on the input.  A NULL text has no words, a NULL ``doc_id`` comes after all
     others, and rows with the same ``doc_id`` don't remove each other's words.
     """
-    buckets, shards = bucket_count(docs, 4), bucket_count(docs, 1)
+    buckets, shards = bucket_count(docs, 4), bucket_count(docs, 2)
     texts = in_buckets(docs, buckets)
-    wanted = (texts.select("id", "text")
-              .mapInArrow(_spread_windows(shards, n), "shard int, keys binary, ids binary")
+    wanted = (texts.groupBy("bucket")
+              .applyInArrow(_spread_windows(shards, n), "shard int, keys binary, ids binary")
               .groupBy("shard").applyInArrow(
                   _recurring(buckets), "bucket int, owners binary, keys binary, dests binary"))
     passages = wanted.groupBy("bucket").cogroup(texts.groupBy("bucket")).applyInArrow(
