@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.arrays import mix, span_hashes, text_slices, window_hashes, words
-from strata.llm.keys import likely_in
 from strata.operators.graphs import connected
+from strata.operators.keys import likely_in
 from strata.operators.relational import join_summary
 from strata.session import fresh_folder
 from strata.sources.tables import read_table

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import (DayWindow, instant_date, instant_text,
                                     instant_time, pack_instant, padded_instant)
+from strata.operators.keys import likely_in
 from strata.operators.relational import first_by, null_safe_anti, rank_grouped
 from strata.sources.documents import DocumentStore
 from strata.sources.tables import Tables
@@ -79,9 +80,13 @@ def _matching_key() -> list[Column]:
 
 def new_base_rows(candidates: DataFrame, history: DataFrame) -> DataFrame:
     """Candidates to append: the key is unseen in ``history``, or history's
-    least instant for it is later than the candidate's."""
-    seen = (history.select(*_matching_key(),
-                           F.col("datetimes").cast("long").alias("seen_instant"))
+    least instant for it is later than the candidate's.
+
+    A filter of the candidates' keys goes over the history first, so that a night's
+    run moves the rows that may matter to it and not the whole table."""
+    hashed = lambda df: df.withColumn("key_hash", F.xxhash64(*_matching_key()))
+    seen = (likely_in(hashed(history), hashed(candidates), "key_hash")
+            .select(*_matching_key(), F.col("datetimes").cast("long").alias("seen_instant"))
             .groupBy(*LOGIN_KEY)
             .agg(F.min("seen_instant").alias("seen_instant"))
             .withColumn("seen", F.lit(True)))

@@ -65,3 +65,11 @@ def test_base_day_by_day_equals_one_window(spark, sf_dir):
                           .agg(F.min("datetimes")).collect()))
 
     assert least(by_day) == least(at_once)
+
+
+def test_history_is_filtered_before_it_is_moved(spark, sf_dir, capsys):
+    t = Tables(spark, sf_dir)
+    night = first_seen.first_login_candidates(t.login_detail, DayWindow("20240410", "20240411"))
+    history = first_seen.login_base(t.login_detail, DayWindow("20240401", "20240410"))
+    first_seen.new_base_rows(night, history).explain()
+    assert "bit_or" in capsys.readouterr().out
