@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.packing import packed, unpacked
 from strata.llm.arrays import span_hashes, text_slices
-from strata.llm.exchange import (NO_ID, bucket_count, bucket_of, in_buckets, packed,
-                                 unpacked)
+from strata.llm.exchange import NO_ID, bucket_count, bucket_of, in_buckets
 from strata.llm.suffixes import repeated_starts
 from strata.session import fresh_folder
 from strata.sources.tables import read_table

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.relational import count_overlaps, first_by, greatest_before
-from strata.session import fresh_folder
+from strata.operators.relational import count_overlaps, first_by, greatest_before, number_within
+from strata.session import stored
 from strata.sources.tables import Tables
 
 #: Part recommended to a basket with no eligible earlier basket.
@@ -27,17 +27,10 @@ def customer_sets(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    """Write rows that several parts of a plan read, and read them back."""
-    folder = fresh_folder(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
 def user_pair_overlap(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     """Ordered customer pairs sharing at least one part, with the number of
     shared parts."""
-    overlaps = count_overlaps(_stored(customer_sets(orders, lineitem), "customer-sets"), "cust", "part")
+    overlaps = count_overlaps(stored(customer_sets(orders, lineitem), "customer-sets"), "cust", "part")
     return overlaps.select(F.col("a").alias("cust_a"), F.col("b").alias("cust_b"), "shared")
 
 
@@ -45,7 +38,7 @@ def recommend_from_neighbour(orders: DataFrame, lineitem: DataFrame) -> DataFram
     """For each customer, the parts of the most similar other customer that
     the customer lacks.  A candidate shares at least one part and owns one
     more; the most shared parts win, ties to the smaller id."""
-    sets = _stored(customer_sets(orders, lineitem), "customer-sets")
+    sets = stored(customer_sets(orders, lineitem), "customer-sets")
     sizes = sets.groupBy(F.col("cust").alias("v")).agg(F.count(F.lit(1)).alias("v_size"))
     overlaps = count_overlaps(sets, "cust", "part")
     # a customer whose parts are all shared offers nothing
@@ -69,23 +62,28 @@ def recommend_one_item(orders: DataFrame, lineitem: DataFrame,
     of those earlier baskets are then new to the basket, so a running maximum per
     part answers them, and only the rest have their best overlaps expanded.
     """
-    baskets = orders.select("o_orderkey", "o_orderdate")
-    lines = (lineitem.where(F.col("l_partkey").isNotNull())
-             .select("l_orderkey", F.col("l_partkey").alias("part")).distinct())
-    # baskets are named by date (NULL first) and key, which puts them in order
-    sets = _stored(lines.join(baskets, lines["l_orderkey"] == baskets["o_orderkey"]).select(
-        F.struct(F.col("o_orderdate").alias("d"), F.col("o_orderkey").alias("k")).alias("basket"),
-        "part"), "basket-sets")
+    # baskets are named by their place in the order of date (NULL first) and key; an order
+    # that is listed several times keeps its copies, in one place
+    listed = orders.groupBy("o_orderkey", "o_orderdate").agg(F.count(F.lit(1)).alias("copies"))
+    baskets = stored(number_within(
+        listed.withColumn("all", F.lit(0)), "all",
+        [F.col("o_orderdate").asc_nulls_first(), F.col("o_orderkey")], "basket")
+        .select("o_orderkey", F.col("basket").cast("long").alias("basket"),
+                F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")), "baskets")
+    lines = lineitem.where(F.col("l_partkey").isNotNull()).select(
+        "l_orderkey", F.col("l_partkey").alias("part"))
+    sets = stored(lines.join(baskets, lines["l_orderkey"] == baskets["o_orderkey"])
+                  .select("o_orderkey", "basket", "copy", "part").distinct()
+                  .select("basket", "part"), "basket-sets")
     most = sets.groupBy("basket").agg(F.max("part").alias("most"), F.count(F.lit(1)).alias("size"))
     below = (sets.join(most, "basket").where("part < most").groupBy("basket")
              .agg(F.max("part").alias("second")))
     # with each part, the largest other part of its basket
-    others = _stored(sets.join(most, "basket").join(below, "basket", "left").select(
+    others = stored(sets.join(most, "basket").join(below, "basket", "left").select(
         "basket", "part", F.when(F.col("part") < F.col("most"), F.col("most"))
         .otherwise(F.col("second")).alias("other")), "basket-parts")
 
-    overlaps = _stored(count_overlaps(sets, "basket", "part", lambda a, b: b < a)
-                       .where("shared > 1"), "basket-overlaps")
+    overlaps = stored(count_overlaps(sets, "basket", "part", both=False, least=2), "basket-overlaps")
     several = overlaps.select(F.col("a").alias("basket")).distinct()
     picked = [greatest_before(others, "part", "basket", "other", "offer")
               .groupBy("basket").agg(F.max("offer").alias("part"))
@@ -108,11 +106,9 @@ def recommend_one_item(orders: DataFrame, lineitem: DataFrame,
                                                  F.max("other").alias("other"))
                   .where("shared = 1").groupBy("basket").agg(F.max("other").alias("part")))
 
-    chosen = picked[0].unionByName(picked[1]).unionByName(picked[2]).where(
-        "part IS NOT NULL").select(F.col("basket.k").alias("chosen"), "part")
-    holds_default = sets.where(F.col("part") == default_part).select(F.col("basket.k").alias("holds"))
-    found = (baskets.select("o_orderkey").join(chosen, F.col("o_orderkey") == F.col("chosen"), "left")
-             .join(holds_default, F.col("o_orderkey") == F.col("holds"), "left"))
+    chosen = picked[0].unionByName(picked[1]).unionByName(picked[2]).where("part IS NOT NULL")
+    holds_default = sets.where(F.col("part") == default_part).select("basket", F.lit(True).alias("holds"))
+    found = baskets.join(chosen, "basket", "left").join(holds_default, "basket", "left")
     return found.where("part IS NOT NULL OR holds IS NULL").select(
         "o_orderkey", F.coalesce("part", F.lit(default_part).cast("long")).alias("part"),
         F.col("part").isNull().alias("from_default"))

@@ -300,6 +300,27 @@ def test_hot_member_split_gives_same_overlaps(spark):
         assert sorted(map(tuple, split.collect())) == rows
 
 
+def _small_sets(spark):
+    rows = {(c * 1_000_003, (c * k * k + k) % 23) for c in range(40) for k in range(1 + c % 6)}
+    sets = {}
+    for c, p in rows:
+        sets.setdefault(c, set()).add(p)
+    return spark.createDataFrame(sorted(rows), "cust bigint, part bigint"), sets
+
+
+HOT = ({}, {"hot_owners": 4}, {"hot_members": 1}, {"hot_owners": 3, "hot_members": 2})
+
+
+def test_each_pair_is_counted_once_and_from_the_least_number_on(spark):
+    df, sets = _small_sets(spark)
+    want = sorted((a, b, len(sets[a] & sets[b])) for a in sets for b in sets
+                  if a > b and len(sets[a] & sets[b]) >= 2)
+    assert want
+    for hot in HOT:
+        got = rel.count_overlaps(df, "cust", "part", both=False, least=2, **hot)
+        assert sorted(map(tuple, got.collect())) == want
+
+
 def test_greatest_before_across_tasks(spark):
     rows = [(k % 2, k, (k * 7) % 31 if k % 5 else None) for k in range(60)]
     df = spark.createDataFrame(rows, "key int, place int, n int")
