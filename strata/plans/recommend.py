@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.relational import count_overlaps, first_by, greatest_before, number_within
+from strata.operators.relational import (closest_overlap, count_overlaps, greatest_before,
+                                         number_within)
 from strata.session import stored
 from strata.sources.tables import Tables
 
@@ -39,17 +40,12 @@ def recommend_from_neighbour(orders: DataFrame, lineitem: DataFrame) -> DataFram
     the customer lacks.  A candidate shares at least one part and owns one
     more; the most shared parts win, ties to the smaller id."""
     sets = stored(customer_sets(orders, lineitem), "customer-sets")
-    sizes = sets.groupBy(F.col("cust").alias("v")).agg(F.count(F.lit(1)).alias("v_size"))
-    overlaps = count_overlaps(sets, "cust", "part")
-    # a customer whose parts are all shared offers nothing
-    eligible = (overlaps.join(sizes, F.col("b") == F.col("v")).where(F.col("shared") < F.col("v_size")))
-    best = first_by(eligible, ["a"], [F.negative("shared"), "b"], [])
-    nb = best.select(F.col("a").alias("cust"), F.col("first.o1").alias("neighbour"),
-                     F.negative("first.o0").alias("shared"))
+    nb = closest_overlap(sets, "cust", "part").select(
+        F.col("a").alias("cust"), F.col("b").alias("neighbour"), "shared")
     v_parts = sets.select(F.col("cust").alias("neighbour"), "part")
     offered = nb.join(v_parts, "neighbour")
     return (offered.join(sets, ["cust", "part"], "left_anti")
-            .select("cust", "neighbour", F.col("shared").cast("long").alias("shared"), "part"))
+            .select("cust", "neighbour", "shared", "part"))
 
 
 def recommend_one_item(orders: DataFrame, lineitem: DataFrame,

@@ -321,6 +321,18 @@ def test_each_pair_is_counted_once_and_from_the_least_number_on(spark):
         assert sorted(map(tuple, got.collect())) == want
 
 
+def test_closest_overlap_leaves_out_owners_with_nothing_to_offer(spark):
+    df, sets = _small_sets(spark)
+    want = {}
+    for a in sets:
+        able = [(-len(sets[a] & sets[b]), b) for b in sets if b != a and sets[a] & sets[b] and sets[b] - sets[a]]
+        if able:
+            want[a] = (min(able)[1], -min(able)[0])
+    for hot in HOT:
+        got = rel.closest_overlap(df, "cust", "part", **hot).collect()
+        assert {r["a"]: (r["b"], r["shared"]) for r in got} == want and len(got) == len(want)
+
+
 def test_greatest_before_across_tasks(spark):
     rows = [(k % 2, k, (k * 7) % 31 if k % 5 else None) for k in range(60)]
     df = spark.createDataFrame(rows, "key int, place int, n int")
