@@ -41,33 +41,39 @@ def _windows(buf: np.ndarray, offsets: np.ndarray, n: int):
     return starts, ends, first, hashes, at
 
 
-def _outer_holders(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Which windows to keep so that each hash has its least and its greatest document."""
+def _outer_holders(hashes: np.ndarray, ids: np.ndarray,
+                   places: np.ndarray | None = None) -> np.ndarray:
+    """Which windows to keep so that each hash has its least and its greatest document,
+    in each of the documents' ``places`` if given."""
+    places = np.zeros(len(ids), np.int32) if places is None else places
     order = np.argsort(hashes, kind="stable")
     same = hashes[order[1:]] == hashes[order[:-1]]
     several = order[(np.append(same, False) | np.append(False, same))[:len(order)]]
-    several = several[np.lexsort([ids[several], hashes[several]])]
+    several = several[np.lexsort([ids[several], places[several], hashes[several]])]
     keep = np.ones(len(hashes), bool)
     if len(several):
-        new = hashes[several[1:]] != hashes[several[:-1]]
+        new = ((hashes[several[1:]] != hashes[several[:-1]])
+               | (places[several[1:]] != places[several[:-1]]))
         keep[several[~(np.append(True, new) | np.append(new, True))]] = False
     return keep
 
 
 def _spread_windows(shards: int, n: int):
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send the hashes of a bucket's windows, and their documents, to the hashes' shards.
+        """Send the hashes of a partition's windows, and their documents, to the hashes' shards.
 
         Of a window's documents in one bucket, the least may be the earliest of all, and
         the greatest tells whether the bucket has a later one.  The others stay here, so
-        a window that very many documents hold costs its shard two rows for each slice.
+        a window that very many documents hold costs its shard two entries for each bucket
+        of a slice.  The buckets of a slice share one row for each shard.
         """
         for batch in batches:
-            ids = batch.column("id").to_numpy()
+            ids, places = batch.column("id").to_numpy(), batch.column("bucket").to_numpy()
             for lo, hi, buf, offsets in text_slices(batch, limit=SLICE):
                 _, _, first, hashes, at = _windows(buf, offsets, n)
-                holders = ids[lo:hi][np.searchsorted(first, at, "right") - 1]
-                keep = _outer_holders(hashes, holders)
+                row = lo + np.searchsorted(first, at, "right") - 1
+                holders = ids[row]
+                keep = _outer_holders(hashes, holders, places[row])
                 hashes, holders = hashes[keep], holders[keep]
                 shard = ((hashes >> np.uint64(32)) % np.uint64(shards)).astype(np.int32)
                 yield from packed(shard, {"keys": hashes.astype("<u8"), "ids": holders},
@@ -210,6 +216,15 @@ def _remove(n: int):
     return remove
 
 
+def spread_windows(texts: DataFrame, shards: int, n: int = WINDOW) -> DataFrame:
+    """The hashes of all windows, packed in one row for each shard and slice of a partition.
+
+    ``texts`` are dealt by ``bucket``.  Rows follow the text and the partitions, and not
+    the buckets, of which a partition has several.
+    """
+    return texts.mapInArrow(_spread_windows(shards, n), "shard int, keys binary, ids binary")
+
+
 def without_repeated_passages(docs: DataFrame, n: int = WINDOW) -> DataFrame:
     """``doc_id, n_words, n_removed, kept`` for each row of ``docs``.
 
@@ -220,14 +235,12 @@ def without_repeated_passages(docs: DataFrame, n: int = WINDOW) -> DataFrame:
     others, and rows with the same ``doc_id`` don't remove each other's words.
     """
     buckets, shards = bucket_count(docs, 4), bucket_count(docs, 2)
-    texts = in_buckets(docs, buckets)
-    wanted = (texts.groupBy("bucket")
-              .applyInArrow(_spread_windows(shards, n), "shard int, keys binary, ids binary")
-              .groupBy("shard").applyInArrow(
-                  _recurring(buckets), "bucket int, owners binary, keys binary, dests binary"))
+    texts = in_buckets(docs, buckets).repartition("bucket")
+    wanted = spread_windows(texts, shards, n).groupBy("shard").applyInArrow(
+        _recurring(buckets), "bucket int, owners binary, keys binary, dests binary")
     passages = wanted.groupBy("bucket").cogroup(texts.groupBy("bucket")).applyInArrow(
         _passages(n), "bucket int, owner bigint, passage binary")
-    again = in_buckets(docs, buckets).withColumnRenamed("bucket", "place")
+    again = in_buckets(docs, buckets).repartition("bucket").withColumnRenamed("bucket", "place")
     return (passages.groupBy("bucket").cogroup(again.groupBy("place"))
             .applyInArrow(_remove(n), "id bigint, n_words bigint, n_removed bigint, kept string")
             .select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_words", "n_removed", "kept"))
