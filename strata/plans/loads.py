@@ -41,7 +41,8 @@ PEOPLE_FIELDS = [("name", "string"), ("age", "int")]
 
 def load_people_lines(warehouse: Warehouse, lines: DataFrame, table: str,
                       partition_column: str, value: str) -> DataFrame:
-    """Insert typed person records into the one named partition."""
-    rows = split_record(lines, PEOPLE_FIELDS)
+    """Insert typed person records into the one named partition.  The first column of
+    ``lines`` holds the text."""
+    rows = split_record(lines, PEOPLE_FIELDS, lines.columns[0])
     return warehouse.load_static_partition(rows, table, partition_column, value)
 
