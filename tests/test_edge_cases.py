@@ -300,6 +300,31 @@ def test_hot_member_split_gives_same_overlaps(spark):
         assert sorted(map(tuple, split.collect())) == rows
 
 
+def _most_rows(plan) -> int:
+    """The most rows that any operator below ``plan`` passed on."""
+    made = plan.metrics().get("numOutputRows")
+    below = [_most_rows(plan.children().apply(i)) for i in range(plan.children().size())]
+    return max([made.get().value() if made.isDefined() else 0, *below])
+
+
+def test_pairs_that_meet_often_are_not_rows_before_they_are_counted(spark):
+    owners, members = 40, 60
+    sets = spark.createDataFrame([(c, p) for c in range(owners) for p in range(members)],
+                                 "cust bigint, part bigint")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        overlaps = rel.count_overlaps(sets, "cust", "part")
+        got = overlaps.collect()
+        most = _most_rows(overlaps._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sorted(map(tuple, got)) == [(a, b, members) for a in range(owners)
+                                       for b in range(owners) if a != b]
+    # they meet 93,600 times; a row for each would fill the memory of the tasks that count
+    assert 0 < most <= owners * members
+
+
 def _small_sets(spark):
     rows = {(c * 1_000_003, (c * k * k + k) % 23) for c in range(40) for k in range(1 + c % 6)}
     sets = {}
