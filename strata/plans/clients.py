crashes_by_game: decode crash messages once, before filtering on their fields

Symptom: crashes_by_game spent 2593 CPU seconds per GB of input, nearly all of it in two scans of the client messages.
Evidence: Spark pushed the filters on uid, date, time and event below the JSON decoding, so the filter parsed each message again for every mention of a field. The crashes are read twice, which did all of that twice: 84 and 77 CPU seconds for 131,300 messages each.
Fix: Only messages that mention a crash, plainly or in JSON escapes, are decoded. The decoded rows are stored and then filtered, so each of those messages is decoded once.
Effect: at 1 GB of input CPU 2851 -> 398 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.34 GB, longest task 141 -> 8 s, peak JVM execution memory of a task 155 -> 155 MB; at 6 GB of input CPU 14640 -> 1118 s, shuffle 3.29 -> 3.28 GB, spill 0.20 -> 0.26 GB, read 2.64 -> 2.04 GB, longest task 399 -> 24 s, peak JVM execution memory of a task 1980 -> 1980 MB; with hot keys, at 1 GB of input CPU 2382 -> 450 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.33 GB, longest task 109 -> 10 s, peak JVM execution memory of a task 155 -> 155 MB.

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from strata.functions.dates import wall_clock
 from strata.operators.relational import greatest_before
 from strata.plans.logs import (CLIENT_LOG_INGEST_SQL, TELEMETRY_TOPIC, decode_telemetry, topic)
+from strata.session import stored
 from strata.sources.tables import Tables
 
 
-def _telemetry(messages: DataFrame) -> DataFrame:
-    """Telemetry of real accounts with a valid ``instant``."""
-    return (decode_telemetry(topic(messages, TELEMETRY_TOPIC)).where("uid IS NOT NULL AND uid <> 0")
+def _telemetry(decoded: DataFrame) -> DataFrame:
+    """Decoded telemetry of real accounts with a valid ``instant``."""
+    return (decoded.where("uid IS NOT NULL AND uid <> 0")
             .withColumn("instant", wall_clock(F.col("date"), F.col("time")))
             .where("instant IS NOT NULL"))
 
@@ -42,8 +43,15 @@ def crashes_by_game(messages: DataFrame, logins: DataFrame, games: DataFrame) ->
 
     Redelivered messages count once.  Crashes without a login, or whose login names no
     game, share a row with a NULL game.
+
+    Only messages that mention a crash are decoded, and the decoded rows are stored:
+    a filter on fields still to be decoded would parse the message for each mention of one.
     """
-    crashes = _telemetry(messages).where("event = 'crash'").distinct().select("uid", "instant")
+    text = F.col("value").cast("string")
+    # JSON may also write the letters of the event as escapes, such as \u0063 for c
+    mentioned = topic(messages, TELEMETRY_TOPIC).where(text.contains("crash") | text.contains("\\u00"))
+    decoded = stored(decode_telemetry(mentioned), "crash-messages")
+    crashes = _telemetry(decoded).where("event = 'crash'").distinct().select("uid", "instant")
     counted = latest_login(crashes, logins).groupBy(F.col("game").alias("game_id")).agg(
         F.count(F.lit(1)).alias("crashes"), F.count_distinct("uid").alias("accounts"))
     names = games.groupBy(F.col("game_id").alias("id")).agg(F.min("game_name").alias("game_name"))
@@ -60,7 +68,7 @@ def peak_online_accounts(messages: DataFrame) -> DataFrame:
     86,401 rows to go through.
     """
     length = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("duration"))
-    runs = (_telemetry(messages).where("duration > 0")
+    runs = (_telemetry(decode_telemetry(topic(messages, TELEMETRY_TOPIC))).where("duration > 0")
             .select("uid", F.struct((F.col("instant") - length).alias("start"), F.col("instant")
                                     .alias("end")).alias("run")).distinct()
             .withColumn("end", F.col("run.end")))

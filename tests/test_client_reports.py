@@ -40,6 +40,23 @@ def test_a_crash_belongs_to_the_latest_login(spark):
     assert got == {(7, "Seven", 3, 1), (None, None, 2, 2)}
 
 
+def test_crash_messages_are_decoded_before_their_fields_are_filtered(spark, monkeypatch):
+    crash = '{"uid": %d, "date": 20240301, "time": 100, "event": "%s"}'
+    texts = [crash % (1, "crash"), crash % (2, r"\u0063rash"), crash % (3, r"cra\u0073\u0068"), crash % (4, "crashed"),
+             crash % (5, "start"), crash % (6, "Crash"), "crash", None, '{"uid": 7, "event": "crash"}',
+             '{"uid": null, "date": 20240301, "time": 100, "event": "crash"}']  # made up for the test
+    messages = spark.createDataFrame([("pc_client_log", t and bytearray(t.encode())) for t in texts]
+                                     + [("other", bytearray(texts[0].encode()))], BUS)
+    found, latest_login = [], clients.latest_login
+    monkeypatch.setattr(clients, "latest_login", lambda events, logins: (
+        found.append(events), latest_login(events, logins))[1])
+    logins = spark.createDataFrame([(1, 20240301, 100, 9)], "uid long, date int, time int, game int")
+    games = spark.createDataFrame([], "game_id int, game_name string")
+    got = {tuple(r) for r in clients.crashes_by_game(messages, logins, games).collect()}
+    assert got == {(9, None, 1, 1), (None, None, 2, 2)}
+    assert "parseJson" not in found[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_peak_of_overlapping_runs(spark):
     run = lambda uid, date, time, seconds: {"uid": uid, "date": date, "time": time, "duration": seconds}
     messages = telemetry(spark, [
