first_login_base_daily: read the month's logins once, not once a night

Symptom: Building the first-login base table night by night read 88.5 million rows for an input of 2.4 million.
Evidence: Spark's event log has 30 full scans of the logins, one for each night, as the raw table is not partitioned by day. They are 73 of the 88 million rows.
Fix: The candidates of all nights are grouped in one pass and stored by night. Each night's run reads its own part, then drops and appends its partitions as before.
Effect: at 1 GB of input CPU 1372 -> 1037 s, shuffle 3.24 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 20.57 -> 5.34 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 75 -> 570 MB; at 6 GB of input CPU 5138 -> 3839 s, shuffle 29.38 -> 29.28 GB, spill 0.00 -> 0.00 GB, read 121.51 -> 30.43 GB, longest task 15 -> 23 s, peak JVM execution memory of a task 185 -> 503 MB; with hot keys, at 1 GB of input CPU 1251 -> 1049 s, shuffle 3.27 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 20.28 -> 5.28 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 75 -> 587 MB.

@@ -15,6 +15,8 @@ of all logins never lands in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from strata.functions.dates import (DayWindow, instant_date, instant_text,
                                     instant_time, pack_instant, padded_instant)
 from strata.operators.keys import likely_in
 from strata.operators.relational import first_by, null_safe_anti, rank_grouped
+from strata.session import fresh_folder
 from strata.sources.documents import DocumentStore
 from strata.sources.tables import Tables
 from strata.sources.warehouse import Warehouse
@@ -53,16 +56,35 @@ SECOND_RUN = DayWindow("20240325", "20240415")
 # ---------------------------------------------------------------------------
 # base table
 # ---------------------------------------------------------------------------
-def first_login_candidates(logins: DataFrame, window: DayWindow) -> DataFrame:
-    """Per distinct login key in the window, its least instant (packed).
+def first_login_candidates(logins: DataFrame, window: DayWindow,
+                           within: Sequence[str] = ()) -> DataFrame:
+    """Per distinct login key in the window, its least instant (packed); with ``within``,
+    for each value of those columns.
 
     Rows with NULL or 0 ``uid`` are junk.  NULL and '' are different key
     values here.  Repeated rows change nothing.
     """
     rows = logins.where(window.has_text("dt") & F.col("uid").isNotNull()
                         & (F.col("uid") != 0))
-    return (rows.select(*LOGIN_KEY, pack_instant("date", "time").alias("instant"))
-            .groupBy(*LOGIN_KEY).agg(F.min("instant").alias("instant")))
+    return (rows.select(*within, *LOGIN_KEY, pack_instant("date", "time").alias("instant"))
+            .groupBy(*within, *LOGIN_KEY).agg(F.min("instant").alias("instant")))
+
+
+def nightly_candidates(logins: DataFrame, window: DayWindow) -> DataFrame:
+    """:func:`first_login_candidates` of the run of each ``night`` in the window, stored by
+    night: the logins are read once for all nights, and each run reads its own part.
+
+    Dealing the logins by night and key lets one shuffle serve the grouping and the files.
+    """
+    days, dt = window.days(), F.col("dt")
+    # a text between two days belongs to the earlier one's window
+    night = F.when(dt.isin(days), dt).otherwise(F.array_max(F.filter(F.lit(days), lambda d: d <= dt)))
+    dealt = (logins.where(window.has_text("dt")).withColumn("night", night)
+             .repartitionByRange("night", *LOGIN_KEY))
+    candidates = first_login_candidates(dealt, window, ["night"])
+    folder = fresh_folder(logins.sparkSession, "nightly-candidates")
+    candidates.write.partitionBy("night").parquet(folder)
+    return logins.sparkSession.read.schema(candidates.schema).parquet(folder)
 
 
 def base_rows(candidates: DataFrame) -> DataFrame:
@@ -104,11 +126,17 @@ def new_base_rows(candidates: DataFrame, history: DataFrame) -> DataFrame:
 BASE_TABLE = "first_login_base"
 
 
-def run_first_login_base(logins: DataFrame, window: DayWindow,
-                         warehouse: Warehouse) -> DataFrame:
-    """One incremental window run of the base table; returns the table."""
-    staged = warehouse.stage(first_login_candidates(logins, window),
-                             "first_login_base_stage")
+def run_first_login_base(logins: DataFrame, window: DayWindow, warehouse: Warehouse,
+                         nightly: DataFrame | None = None) -> DataFrame:
+    """One incremental window run of the base table; returns the table.
+
+    A night's run takes its candidates from ``nightly``, if :func:`nightly_candidates`
+    has stored them."""
+    if nightly is None:
+        staged = warehouse.stage(first_login_candidates(logins, window),
+                                 "first_login_base_stage")
+    else:
+        staged = nightly.where(F.col("night") == window.start).drop("night")
     empty = base_rows(staged.limit(0))
     warehouse.create_empty(BASE_TABLE, empty, ["dt"])
     warehouse.drop_partitions(BASE_TABLE, "dt", window.days())
@@ -327,19 +355,23 @@ def run_full(rows: DataFrame, table: str, warehouse: Warehouse,
 # runnable jobs over a folder of raw tables
 # ---------------------------------------------------------------------------
 def first_login_base_job(spark: SparkSession, base_dir: str,
-                         windows: tuple[DayWindow, ...] = (FIRST_RUN, SECOND_RUN)) -> DataFrame:
-    """Base table after running each window in turn on an empty target."""
+                         windows: tuple[DayWindow, ...] = (FIRST_RUN, SECOND_RUN),
+                         nightly: DayWindow | None = None) -> DataFrame:
+    """Base table after running each window in turn on an empty target; ``nightly`` is
+    run night by night instead."""
     t = Tables(spark, base_dir)
     warehouse = Warehouse(spark)
-    result = None
+    result = candidates = None
+    if nightly:
+        windows, candidates = nightly.nights(), nightly_candidates(t.login_detail, nightly)
     for w in windows:
-        result = run_first_login_base(t.login_detail, w, warehouse)
+        result = run_first_login_base(t.login_detail, w, warehouse, candidates)
     return result
 
 
 def first_login_base_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Base table built night by night over April, as the scheduled job does."""
-    return first_login_base_job(spark, base_dir, tuple(DayWindow("20240401", "20240501").nights()))
+    return first_login_base_job(spark, base_dir, nightly=DayWindow("20240401", "20240501"))
 
 
 def _history(spark: SparkSession, base_dir: str) -> tuple[Tables, DataFrame]:

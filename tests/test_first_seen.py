@@ -73,3 +73,34 @@ def test_history_is_filtered_before_it_is_moved(spark, sf_dir, capsys):
     history = first_seen.login_base(t.login_detail, DayWindow("20240401", "20240410"))
     first_seen.new_base_rows(night, history).explain()
     assert "bit_or" in capsys.readouterr().out
+
+
+def test_nights_read_their_own_logins(spark):
+    """Repeated, NULL and misspelt rows give the same table when the logins are read once."""
+    row = lambda dt, time=1, uid=1, hardid="a", date=20240402: {
+        **dict.fromkeys(first_seen.LOGIN_KEY), "uid": uid, "hardid": hardid, "date": date, "time": time, "dt": dt}
+    rows = [row("20240401", 5), row("20240401", 5), row("20240401x", 3), row("20240401", 9_999_999, 2), row("20240402", 2),
+            row("20240402", 4, 3, None), row("20240403", 3, 3, ""), row("20240403", 7, None), row("20240403", 7, 0), row(None, 7, 4),
+            row("20240404", 7, 5), row("20240403", None, 6), row("20240403", 8, 1, "b", 20240331)]
+    numbers = {c: "string" if c in first_seen.LOGIN_TEXT_KEY else "long" if c == "uid" else "int" for c in first_seen.LOGIN_KEY}
+    schema = ", ".join(f"`{c}` {t}" for c, t in (numbers | {"date": "int", "time": "int", "dt": "string"}).items())
+    logins, window = spark.createDataFrame(rows, schema), DayWindow("20240401", "20240404")
+    stored = first_seen.nightly_candidates(logins, window)
+    apart, at_once = Warehouse(spark), Warehouse(spark)
+    for night in window.nights():
+        want = first_seen.run_first_login_base(logins, night, apart)
+        got = first_seen.run_first_login_base(logins, night, at_once, stored)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert got.count() == 6
+    files = stored.where("night = '20240402'").select("uid")
+    assert {f.split("night=")[1][:8] for f in files.inputFiles()} == {"20240401", "20240402", "20240403"}
+    plan = files._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(night" in plan
+
+
+def test_a_month_of_nights_reads_the_logins_once(spark, sf_dir, monkeypatch):
+    read, candidates = [], first_seen.first_login_candidates
+    monkeypatch.setattr(first_seen, "first_login_candidates",
+                        lambda *given: read.append(given[1]) or candidates(*given))
+    first_seen.first_login_base_job(spark, sf_dir, nightly=DayWindow("20240401", "20240404"))
+    assert read == [DayWindow("20240401", "20240404")]
